@@ -32,11 +32,9 @@ def decoded_records(records: DataFrame, registry: Registry, keep_payload: bool =
 
     The JSON parse happens before de-duplication, so the shuffle that removes
     redelivered copies carries narrow decoded rows instead of raw values;
-    ``keep_payload`` keeps key and value for jobs that write records unchanged.
+    ``keep_payload`` keeps the value for jobs that write records unchanged.
     """
-    base = ["arrival", "topic", "partition", "offset", "timestamp", "value"]
-    if keep_payload:
-        base.append("key")
+    base = ["arrival", "topic", "partition", "offset", "timestamp", "key", "value"]
     decoded = decode_auth(records.select(*base), registry)
     if not keep_payload:
         decoded = decoded.drop("value")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from authtally.functions.eventtime import DAY_MS
 from authtally.operators import clock
+from authtally.operators.decode import BAD_EVENT_DATE
 from authtally.operators.events import EVENT_COLUMNS, decoded_records, valid_events
 from authtally.session import apply_recommended_conf
 from authtally.sources import tables
@@ -34,6 +35,14 @@ class AuthInputs:
         """Distinct valid events."""
         return valid_events(self.records, self.registry, columns, keep_payload=keep_payload)
 
+    def decodable(self, columns, keep_payload: bool = False) -> DataFrame:
+        """Distinct records whose value decodes and conforms, whatever their eventDate text."""
+        cols = list(dict.fromkeys([*RECORD_ID, *columns]))
+        decoded = self.decoded(keep_payload).where(
+            F.col("reason").isNull() | (F.col("reason") == BAD_EVENT_DATE)
+        )
+        return distinct_records(decoded.select(*cols))
+
     def valid_with_copies(self) -> DataFrame:
         """Valid events before copies are removed: enough for clock maxima and minima."""
         return self.decoded().where(F.col("reason").isNull()).select("arrival", "event_ms")
