@@ -8,9 +8,9 @@ ignored and absent fields take their default.
 
 The body is parsed once per row into a VARIANT (``try_parse_json``) and each
 member is read once, so everything runs JVM-side inside generated code. The
-rules of the row's schema come from a CASE over schema ids that yields a
-struct literal; the per-field checks read that struct, so the expressions grow
-with the number of field names rather than with the number of versions.
+rules of the row's schema are tests of its id against small literal lists,
+so the expressions grow with the number of field names rather than with the
+number of schema versions.
 
 Expressions are written as SQL text and handed to ``selectExpr``: one call
 builds a whole stage of the projection.
@@ -64,39 +64,12 @@ def field_names(schemas: dict[int, RecordSchema]) -> list[str]:
     return names
 
 
-def _rules_literal(schema: RecordSchema, names: Sequence[str]) -> str:
-    parts = []
-    for i, name in enumerate(names):
-        spec = schema.field(name)
-        pos = next((k for k, f in enumerate(schema.fields) if f.name == name), -1)
-        accepted: list[str] = []
-        if spec is not None:
-            for t in spec.types:
-                for cls in ACCEPTED_CLASSES.get(t, ()):
-                    if cls not in accepted:
-                        accepted.append(cls)
-        default = None
-        if spec is not None and spec.has_default and spec.default is not None:
-            default = spec.default if isinstance(spec.default, str) else json.dumps(spec.default)
-        ok = ", ".join(sql_str(c) for c in accepted)
-        parts.append(
-            f"'in{i}', {str(spec is not None).lower()}, 'pos{i}', {pos}, "
-            f"'ok{i}', CAST(array({ok}) AS ARRAY<STRING>), "
-            f"'nul{i}', {str(spec is not None and spec.nullable).lower()}, "
-            f"'def{i}', {str(spec is not None and spec.has_default).lower()}, "
-            f"'dv{i}', {sql_str(default)}"
-        )
-    return f"named_struct({', '.join(parts)})"
+def _ids(ids) -> str:
+    return ", ".join(str(i) for i in sorted(ids)) or "NULL"
 
 
-def schema_rules_sql(schema_id: str, schemas: dict[int, RecordSchema], names: Sequence[str]) -> str:
-    """CASE over schema ids giving that schema's rule struct (null for others)."""
-    if not schemas:
-        return "CAST(NULL AS STRING)"
-    whens = " ".join(
-        f"WHEN {schema_id} = {sid} THEN {_rules_literal(schemas[sid], names)}" for sid in sorted(schemas)
-    )
-    return f"CASE {whens} END"
+def _in(schema_id: str, ids) -> str:
+    return f"coalesce({schema_id} IN ({_ids(ids)}), false)" if ids else "false"
 
 
 def conform_frame(
@@ -113,53 +86,69 @@ def conform_frame(
     ``null`` or ``wrong_type`` in that schema's field order. It is also null
     when the row's schema id is not in ``schemas``; callers check that first.
     Output columns are null unless the body conforms.
+
+    Per-field rules become membership tests of the row's schema id in small
+    literal lists, and the first failure is a ``coalesce`` over the schema's
+    fields in order, so every expression is plain generated code.
     """
     names = field_names(schemas)
     n = len(names)
-    staged = df.selectExpr(
-        "*",
-        f"try_parse_json({body_col}) AS _doc",
-        f"{schema_rules_sql(schema_id_col, schemas, names)} AS _rules",
-    )
+    sid = schema_id_col
+    staged = df.selectExpr("*", f"try_parse_json({body_col}) AS _doc")
     raws = [f"try_variant_get(_doc, '$[\\'{name}\\']', 'variant') AS _raw{i}" for i, name in enumerate(names)]
-    staged = staged.selectExpr(
-        "*", f"(_doc IS NOT NULL AND {body_col} RLIKE '^\\\\s*[{{]') AS _obj", *raws
-    )
+    staged = staged.selectExpr("*", f"(_doc IS NOT NULL AND {body_col} RLIKE '^\\\\s*[{{]') AS _obj", *raws)
     classes = [
         f"CASE WHEN _raw{i} IS NULL THEN NULL ELSE "
         f"regexp_extract(schema_of_variant(_raw{i}), '^[A-Z]+', 0) END AS _cls{i}"
         for i in range(n)
     ]
     staged = staged.selectExpr("*", *classes)
-    checks = []
-    texts = {}
+
+    failures, texts = [], {}
     for i, name in enumerate(names):
-        failure = (
-            f"CASE WHEN NOT _rules.in{i} THEN NULL "
-            f"WHEN _raw{i} IS NULL THEN (CASE WHEN _rules.def{i} THEN NULL ELSE '{MISSING}' END) "
-            f"WHEN _cls{i} = 'VOID' THEN (CASE WHEN _rules.nul{i} THEN NULL ELSE '{NULL}' END) "
-            f"WHEN NOT array_contains(_rules.ok{i}, _cls{i}) THEN '{WRONG_TYPE}' END"
+        having = {k: s.field(name) for k, s in schemas.items() if s.field(name) is not None}
+        with_default = [k for k, f in having.items() if f.has_default]
+        nullable = [k for k, f in having.items() if f.nullable]
+        by_class: dict[str, list[int]] = {}
+        for k, f in having.items():
+            for t in f.types:
+                for cls in ACCEPTED_CLASSES.get(t, ()):
+                    by_class.setdefault(cls, []).append(k)
+        type_ok = " ".join(f"WHEN '{cls}' THEN {_in(sid, ks)}" for cls, ks in sorted(by_class.items()))
+        type_ok = f"CASE _cls{i} {type_ok} ELSE false END" if by_class else "false"
+        failures.append(
+            f"CASE WHEN _raw{i} IS NULL THEN (CASE WHEN {_in(sid, with_default)} THEN NULL ELSE '{MISSING}' END) "
+            f"WHEN _cls{i} = 'VOID' THEN (CASE WHEN {_in(sid, nullable)} THEN NULL ELSE '{NULL}' END) "
+            f"WHEN NOT ({type_ok}) THEN '{WRONG_TYPE}' END AS _fail{i}"
         )
-        checks.append(f"named_struct('pos', _rules.pos{i}, 'why', {failure})")
+        defaults = {}
+        for k, f in having.items():
+            if f.has_default and f.default is not None:
+                defaults.setdefault(f.default if isinstance(f.default, str) else json.dumps(f.default), []).append(k)
+        default_sql = " ".join(f"WHEN {_in(sid, ks)} THEN {sql_str(v)}" for v, ks in defaults.items())
+        default_sql = f"CASE {default_sql} END" if defaults else "CAST(NULL AS STRING)"
         texts[name] = (
-            f"CASE WHEN NOT _rules.in{i} THEN NULL "
-            f"WHEN _raw{i} IS NULL THEN _rules.dv{i} "
+            f"CASE WHEN NOT {_in(sid, having)} THEN NULL "
+            f"WHEN _raw{i} IS NULL THEN {default_sql} "
             f"WHEN _cls{i} = 'VOID' THEN NULL "
             f"WHEN _cls{i} = 'STRING' THEN try_variant_get(_raw{i}, '$', 'string') "
             f"WHEN _cls{i} = 'BIGINT' THEN CAST(try_variant_get(_raw{i}, '$', 'bigint') AS STRING) "
             f"ELSE to_json(_raw{i}) END"
         )
-    if checks:
-        first = f"array_min(filter(array({', '.join(checks)}), c -> c.why IS NOT NULL)).why"
-    else:
-        first = "CAST(NULL AS STRING)"
+    staged = staged.selectExpr("*", *failures)
+    index = {name: i for i, name in enumerate(names)}
+    first = " ".join(
+        f"WHEN {sid} = {k} THEN coalesce({', '.join(f'_fail{index[f.name]}' for f in s.fields) or 'NULL'}, NULL)"
+        for k, s in sorted(schemas.items())
+    )
     staged = staged.selectExpr(
         "*",
-        f"CASE WHEN _rules IS NULL THEN NULL WHEN NOT _obj THEN '{MALFORMED}' ELSE {first} END AS _reason",
+        f"CASE WHEN NOT {_in(sid, schemas)} THEN NULL WHEN NOT _obj THEN '{MALFORMED}' "
+        f"{first} END AS _reason",
     )
     values = []
     for out_name, field_name in outputs:
         text = texts.get(field_name, "NULL")
         values.append(f"CAST(CASE WHEN _reason IS NULL THEN {text} END AS STRING) AS {out_name}")
-    helpers = ["_doc", "_rules", "_obj", *[f"_raw{i}" for i in range(n)], *[f"_cls{i}" for i in range(n)]]
+    helpers = ["_doc", "_obj"] + [f"_{p}{i}" for p in ("raw", "cls", "fail") for i in range(n)]
     return staged.selectExpr("*", *values).drop(*helpers)

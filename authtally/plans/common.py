@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,10 +23,21 @@ class AuthInputs:
     records: DataFrame
     registry: Registry
     _points: dict = field(default_factory=dict)
+    _decoded: DataFrame | None = None
 
     def decoded(self, keep_payload: bool = False) -> DataFrame:
-        """Every record, decoded, copies included."""
-        return decoded_records(self.records, self.registry, keep_payload=keep_payload)
+        """Every record, decoded, copies included.
+
+        Without the payload the decoded rows are narrow, and jobs read them
+        twice (once for the clock, once for the events), so they are
+        persisted: the JSON is parsed once per job. Lost blocks are rebuilt
+        from the scan.
+        """
+        if keep_payload:
+            return decoded_records(self.records, self.registry, keep_payload=True)
+        if self._decoded is None:
+            self._decoded = decoded_records(self.records, self.registry).persist(StorageLevel.MEMORY_AND_DISK)
+        return self._decoded
 
     def distinct_decoded(self, columns: list[str], keep_payload: bool = False) -> DataFrame:
         cols = list(dict.fromkeys([*RECORD_ID, *columns]))

@@ -166,5 +166,12 @@ def resolve_registry(versions: DataFrame) -> Registry:
     return Registry(schemas=schemas, subjects=subjects)
 
 
+_RESOLVED: dict[tuple[str, str], Registry] = {}
+
+
 def load_registry(spark: SparkSession, base: str) -> Registry:
-    return resolve_registry(schema_versions(spark, base))
+    """The registry below ``base``, resolved once per application."""
+    key = (spark.sparkContext.applicationId, base)
+    if key not in _RESOLVED:
+        _RESOLVED[key] = resolve_registry(schema_versions(spark, base))
+    return _RESOLVED[key]

@@ -20,14 +20,27 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has cores.
+
+    Decoding is the heavy per-row work. A large table has many files and row
+    groups, so its scan is already parallel and is left alone; a small table
+    stored as one row group would otherwise be decoded by a single task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def auth_records(spark: SparkSession, base: str) -> DataFrame:
     """Records of both auth topics: arrival, topic, partition, offset, timestamp, key, value."""
-    return read_table(spark, base, "auth_records")
+    return spread(read_table(spark, base, "auth_records"))
 
 
 def user_records(spark: SparkSession, base: str) -> DataFrame:
     """Records of the user changelog topic (key = user id, null value = delete)."""
-    return read_table(spark, base, "user_records")
+    return spread(read_table(spark, base, "user_records"))
 
 
 def schema_versions(spark: SparkSession, base: str) -> DataFrame:
