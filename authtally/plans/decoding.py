@@ -86,7 +86,7 @@ def extract_event_time(spark: SparkSession, base: str) -> DataFrame:
         "arrival",
         F.col("time_source").alias("source"),
         "event_time",
-        (F.col("reason") == "bad_event_date").alias("rejected"),
+        F.coalesce(F.col("reason") == "bad_event_date", F.lit(False)).alias("rejected"),
     )
 
 

@@ -212,3 +212,29 @@ def current_counts(valid):
         if not e["late"]:
             counts[(e["values"]["tenantId"], e["window_ms"])] += 1
     return counts
+
+
+def user_versions(base: str):
+    """Usable user versions (deletions and decodable values), distinct, keyed."""
+    schemas, subjects = registry(base)
+    recs = distinct(read(base, "user_records"))
+    out = []
+    for r, reason, values, sid in decode(recs, schemas, subjects):
+        if r["key"] is None:
+            continue
+        if reason == "null_value":
+            out.append({"rec": r, "key": r["key"], "deleted": True, "values": None, "ts": ms(r["timestamp"])})
+        elif reason is None:
+            out.append({"rec": r, "key": r["key"], "deleted": False, "values": values, "ts": ms(r["timestamp"])})
+    return out
+
+
+def as_of_user(versions, user_id: str, event_ms: int):
+    """The latest version of ``user_id`` at or before ``event_ms`` in (timestamp, offset) order."""
+    best = None
+    for v in versions:
+        if v["key"].decode("utf-8", "replace") != user_id or v["ts"] > event_ms:
+            continue
+        if best is None or (v["ts"], v["rec"]["offset"]) > (best["ts"], best["rec"]["offset"]):
+            best = v
+    return best
