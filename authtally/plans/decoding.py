@@ -90,6 +90,26 @@ def extract_event_time(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+#: DuckDB statement of latest_schemas over the schema_versions table.
+LATEST_SCHEMAS_SQL = """
+SELECT subject, version, schema_id, schema
+FROM (SELECT DISTINCT subject, version, schema_id, schema FROM schema_versions)
+QUALIFY row_number() OVER (PARTITION BY subject ORDER BY version DESC) = 1
+"""
+
+#: DuckDB statement of schema_event_time_source over the schema_versions table.
+SCHEMA_EVENT_TIME_SOURCE_SQL = """
+SELECT subject, version, schema_id,
+       CASE WHEN len(list_filter(
+                CAST(json_extract(schema, '$.fields') AS JSON[]),
+                lambda f: json_extract_string(f, '$.name') = 'eventDate'
+                     AND json_type(f, '$.type') = 'VARCHAR'
+                     AND json_extract_string(f, '$.type') = 'string')) > 0
+            THEN 'eventDate' ELSE 'timestamp' END AS source
+FROM (SELECT DISTINCT subject, version, schema_id, schema FROM schema_versions)
+"""
+
+
 def latest_schemas(spark: SparkSession, base: str) -> DataFrame:
     """The highest version of each registry subject."""
     return latest_of(tables.schema_versions(spark, base).dropDuplicates(["subject", "version"]))

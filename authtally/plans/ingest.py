@@ -11,6 +11,22 @@ from authtally.sources import tables
 from authtally.sources.registry import load_registry
 
 
+#: DuckDB statement of route_requests_by_auth over the ingest_requests table.
+ROUTE_REQUESTS_BY_AUTH_SQL = """
+SELECT request_id,
+       CASE WHEN auth = 'ldap' THEN 'ldap_auth_topic' ELSE 'kerberos_auth_topic' END AS topic,
+       CASE WHEN auth = 'ldap' THEN 'ldap_auth_topic-value' ELSE 'kerberos_auth_topic-value' END AS subject
+FROM ingest_requests
+"""
+
+#: DuckDB statement of ingest_rejects over the ingest_requests table.
+INGEST_REJECTS_SQL = """
+SELECT request_id, CASE WHEN tenant IS NULL THEN 'null_tenant' ELSE 'empty_tenant' END AS reason
+FROM ingest_requests
+WHERE tenant IS NULL OR length(tenant) = 0
+"""
+
+
 def route_requests_by_auth(spark: SparkSession, base: str) -> DataFrame:
     """Topic and schema subject of each ingest request."""
     return ingest.route_by_auth(tables.ingest_requests(spark, base)).select("request_id", "topic", "subject")
