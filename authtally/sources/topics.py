@@ -24,10 +24,14 @@ USER_TOPIC = "user-topic"
 def distinct_records(df: DataFrame) -> DataFrame:
     """Keep one row per (topic, partition, offset).
 
-    Copies are identical, so any survivor is right. Callers should project to
-    the columns they need first: the de-duplication shuffles what is left.
+    Redelivered copies are identical in every column, and every column the
+    callers keep is derived from the record alone, so removing duplicate rows
+    removes exactly the copies. A plain ``distinct`` plans as a hash aggregate
+    with map-side partial de-duplication, where keeping the first row per key
+    would need a sort of all rows. Callers should project to the columns they
+    need first: the de-duplication shuffles what is left.
     """
-    return df.dropDuplicates(RECORD_ID)
+    return df.distinct()
 
 
 def key_text(col: str | Column = "key") -> Column:
