@@ -225,3 +225,32 @@ def top_tenants_by_volume(spark: SparkSession, base: str, k: int = 10) -> DataFr
 
     w = Window.orderBy(F.col("records").desc(), F.encode("tenant_id", "UTF-8").asc())
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "tenant_id", "records")
+
+
+def failure_rate_per_tenant_day(spark: SparkSession, base: str) -> DataFrame:
+    """Share of failed authentications per tenant and UTC day of valid records.
+
+    Status is compared without regard to case (``Failure``, ``FAILURE``);
+    a burst of failures for one tenant is the first sign of password guessing.
+    """
+    inp = auth_inputs(spark, base)
+    events = inp.valid(["tenant_id", "status", "event_time"])
+    failed = F.when(F.lower("status") == "failure", 1).otherwise(0)
+    per_day = events.groupBy("tenant_id", F.to_date("event_time").alias("day")).agg(
+        F.count(F.lit(1)).alias("records"), F.sum(failed).cast("bigint").alias("failures")
+    )
+    return per_day.withColumn("failure_rate", F.col("failures") / F.col("records"))
+
+
+def new_users_per_tenant_day(spark: SparkSession, base: str) -> DataFrame:
+    """Users seen for the first time per tenant and UTC day (first valid event by event time).
+
+    The first sighting per (tenant, user) is a partial ``min`` aggregate, so a
+    busy service account costs one row per task before the shuffle.
+    """
+    inp = auth_inputs(spark, base)
+    events = inp.valid(["tenant_id", "user_id", "event_time"])
+    first_seen = events.groupBy("tenant_id", "user_id").agg(F.min("event_time").alias("first_seen"))
+    return first_seen.groupBy("tenant_id", F.to_date("first_seen").alias("day")).agg(
+        F.count(F.lit(1)).alias("new_users")
+    )

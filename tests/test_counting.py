@@ -44,3 +44,15 @@ def test_live_auth_counts_only_closed_windows(spark, base, valid):
     assert got == want
     for r in rows:
         assert _ms(r["window_end"]) - _ms(r["window_start"]) == model.DAY_MS
+
+
+def test_failure_rate_and_new_users(spark, base, valid):
+    rows = counting.failure_rate_per_tenant_day(spark, base).collect()
+    assert sum(r["records"] for r in rows) == len(valid)
+    fails = sum(1 for e in valid if e["values"]["status"].lower() == "failure")
+    assert sum(r["failures"] for r in rows) == fails
+    for r in rows:
+        assert r["failure_rate"] == r["failures"] / r["records"]
+    new = counting.new_users_per_tenant_day(spark, base).collect()
+    pairs = {(e["values"]["tenantId"], e["values"]["userId"]) for e in valid}
+    assert sum(r["new_users"] for r in new) == len(pairs)
