@@ -13,7 +13,7 @@ from authtally.plans.common import auth_inputs
 from authtally.session import job_dir
 from authtally.sources import tables
 from authtally.sources.registry import latest_schemas as latest_of, value_subject
-from authtally.sources.topics import LDAP_TOPIC, RECORD_ID, distinct_records, key_text
+from authtally.sources.topics import AUTH_TOPICS, LDAP_TOPIC, RECORD_ID, distinct_records, key_text
 
 DECODED_COLUMNS = [
     "arrival",
@@ -57,13 +57,13 @@ def reject_quarantine(spark: SparkSession, base: str) -> DataFrame:
 
 
 def merge_auth_topics(spark: SparkSession, base: str) -> DataFrame:
-    """Both auth topics read from the earliest record, merged; undecodable records included."""
-    records = tables.auth_records(spark, base)
-    per_topic = [records.where(F.col("topic") == t) for t in (LDAP_TOPIC, "kerberos_auth_topic")]
-    from authtally.sources.topics import merge_topics
+    """Both auth topics read from the earliest record, merged; undecodable records included.
 
-    merged = merge_topics(*per_topic)
-    return distinct_records(merged).select(
+    The two topics are one scan with a pushed-down topic filter, not two
+    scans and a union; no order between the topics is implied.
+    """
+    records = tables.auth_records(spark, base).where(F.col("topic").isin(*AUTH_TOPICS))
+    return distinct_records(records).select(
         "arrival", "topic", "offset", key_text("key").alias("key_text"), "timestamp", "value"
     )
 
@@ -199,3 +199,41 @@ def encode_auth_records(spark: SparkSession, base: str, schema_id: int = 41, top
     )
     body = F.expr(_record_json_sql(schema))
     return rows.select("arrival", encode_value(F.lit(schema_id), body).alias("value"))
+
+
+def default_committed_offsets(records: DataFrame) -> DataFrame:
+    """Positions saved halfway: per topic, the highest offset at or before the lower median arrival."""
+    from authtally.operators.ranks import kth_smallest
+
+    arrivals = records.select("arrival").distinct()
+    n = arrivals.count()
+    median = kth_smallest(arrivals, "arrival", (n + 1) // 2) if n else None
+    if median is None:
+        return records.sparkSession.createDataFrame([], "topic string, partition int, committed_offset bigint")
+    upto = records.where(F.col("arrival") <= F.lit(median))
+    per_topic = upto.groupBy("topic").agg(F.max("offset").alias("committed_offset"))
+    partitions = records.select("topic", "partition").distinct()
+    return partitions.join(per_topic, "topic", "inner").select("topic", "partition", "committed_offset")
+
+
+def replay_from_offsets(
+    spark: SparkSession, base: str, committed: DataFrame | None = None, out_path: str | None = None
+) -> DataFrame:
+    """Records past the saved position of their topic partition; new positions are saved after the output.
+
+    ``committed`` holds topic, partition, committed_offset; a partition
+    without one is read from its earliest record. The records are written
+    first, then the highest offset written per topic partition is saved as
+    the next position, so a failure in between replays rather than skips.
+    """
+    from authtally.sources.topics import after_offsets
+
+    records = distinct_records(tables.auth_records(spark, base).select("arrival", *RECORD_ID, "timestamp", "key", "value"))
+    positions = committed if committed is not None else default_committed_offsets(records)
+    pending = after_offsets(records, positions)
+    out = out_path or job_dir(spark, "replay_from_offsets")
+    sinks.write_table(pending, f"{out}/records")
+    written = spark.read.parquet(f"{out}/records")
+    saved = written.groupBy("topic", "partition").agg(F.max("offset").alias("committed_offset"))
+    sinks.write_table(saved, f"{out}/positions")
+    return written.select("arrival", "topic", "partition", "offset")

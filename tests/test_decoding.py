@@ -81,3 +81,19 @@ def test_conform_event_json_reasons(spark, odd):
     reasons = {r["reject_reason"] for r in rows}
     assert None in reasons and "malformed" in reasons
     assert reasons <= {None, "malformed", "missing", "null", "wrong_type"}
+
+
+def test_replay_from_offsets_default_positions(spark, base):
+    rows = decoding.replay_from_offsets(spark, base).collect()
+    recs = model.distinct(model.read(base, "auth_records"))
+    arrivals = sorted({r["arrival"] for r in recs})
+    median = arrivals[(len(arrivals) + 1) // 2 - 1]
+    committed = {}
+    for r in recs:
+        if r["arrival"] <= median:
+            committed[r["topic"]] = max(committed.get(r["topic"], -1), r["offset"])
+    want = {r["arrival"] for r in recs if r["topic"] not in committed or r["offset"] > committed[r["topic"]]}
+    assert sorted(r["arrival"] for r in rows) == sorted(
+        r["arrival"] for r in recs if r["topic"] not in committed or r["offset"] > committed[r["topic"]]
+    )
+    assert want
