@@ -60,3 +60,16 @@ def running_counts(accepted: DataFrame, key: str = "tenant_id", rows_per_block:
     numbered = blocked.withColumn("_k", F.count(F.lit(1)).over(w))
     out = numbered.join(offsets, parts, "inner")
     return out.withColumn("event_count", F.col("_base") + F.col("_k")).drop("_block", "_base", "_k")
+
+
+def materialize_counts(counts: DataFrame, path: str) -> str:
+    """Write window counts partitioned by window date (UTC), replacing only the dates written.
+
+    Counts only grow, so rewriting a date with the counts of the same or
+    more input never loses a window; replaying the same input rewrites the
+    same rows.
+    """
+    from authtally.operators.sinks import write_table
+
+    dated = counts.withColumn("window_date", F.to_date("window_start"))
+    return write_table(dated, path, partition_by=["window_date"])

@@ -13,6 +13,7 @@ from authtally.functions.eventtime import DAY_MS, HOUR_MS
 from authtally.functions.wire import be_bytes, utf8_bytes
 from authtally.operators import clock, windows
 from authtally.plans.common import auth_inputs
+from authtally.session import job_dir
 
 COUNT_COLS = ["tenant_id", "window_start", "window_end", "event_count"]
 
@@ -41,10 +42,17 @@ def tenant_day_counts(spark: SparkSession, base: str) -> DataFrame:
     return windows.window_counts(events).select(*COUNT_COLS)
 
 
-def current_window_counts(spark: SparkSession, base: str) -> DataFrame:
-    """Current count of every (tenant, day) window, open ones included (no retention)."""
+def current_window_counts(spark: SparkSession, base: str, out_path: str | None = None) -> DataFrame:
+    """The window store as a table: current count of every (tenant, day), open days included.
+
+    The table is written partitioned by window date, replacing only the
+    dates present, so replaying the same input leaves it unchanged; readers
+    filtering on a date range prune whole partitions. No retention is applied.
+    """
     inp = auth_inputs(spark, base)
-    return _current_counts(inp).select(*COUNT_COLS)
+    out = out_path or job_dir(spark, "current_window_counts")
+    windows.materialize_counts(_current_counts(inp).select(*COUNT_COLS), out)
+    return spark.read.parquet(out).select(*COUNT_COLS)
 
 
 def retain_windows(spark: SparkSession, base: str) -> DataFrame:
