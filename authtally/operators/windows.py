@@ -72,4 +72,4 @@ def materialize_counts(counts: DataFrame, path: str) -> str:
     from authtally.operators.sinks import write_table
 
     dated = counts.withColumn("window_date", F.to_date("window_start"))
-    return write_table(dated, path, partition_by=["window_date"])
+    return write_table(dated, path, partition_by=["window_date"], replace_partitions=True)

@@ -10,9 +10,9 @@ One read of both auth topics feeds every output, micro-batch by micro-batch:
 * final counts are also written in the result topic's binary layout and
   their number and total are logged per batch.
 
-All per-batch outputs are written under the batch id, so a batch replayed
-after a failure overwrites what it wrote before; the stream checkpoint makes
-a restart resume after the last committed batch.
+All per-batch outputs are written once under the batch id, so a batch
+replayed after a failure finds its committed output and writes nothing; the
+stream checkpoint makes a restart resume after the last committed batch.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from authtally.functions.wire import be_bytes, utf8_bytes
 from authtally.operators import routing
-from authtally.operators.sinks import write_table
+from authtally.operators.sinks import write_batch
 from authtally.streaming import exact
 
 LOG = logging.getLogger("authtally.final_counts")
@@ -40,8 +40,7 @@ class LiveTopology:
         self.counter = exact.ExactDayCounter(os.path.join(root, "state"))
 
     def _write(self, df: DataFrame, name: str, batch_id: int, extra=()) -> None:
-        out = df.withColumn("batch_id", F.lit(batch_id))
-        write_table(out, os.path.join(self.root, name), ["batch_id", *extra])
+        write_batch(df, os.path.join(self.root, name), batch_id, extra)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch.persist()
