@@ -88,32 +88,52 @@ def close_points(
     return flagged.where(F.col("max_ms").isNotNull()).select("window_ms", "close_arrival", "max_ms")
 
 
-def bounded_broadcast(small: DataFrame, limit: int) -> tuple[DataFrame, bool]:
-    """Checkpoint ``small`` and broadcast it if it has at most ``limit`` rows."""
+class BoundedTable:
+    """A small table fixed by a checkpoint, with the verdict of its size check."""
+
+    def __init__(self, table: DataFrame, broadcastable: bool):
+        self.table = table
+        self.broadcastable = broadcastable
+
+    def for_join(self, *columns: str, renames: dict[str, str] | None = None) -> DataFrame:
+        """The columns to join on, hinted for broadcast when the size check passed."""
+        out = self.table.select(*columns) if columns else self.table
+        for old, new in (renames or {}).items():
+            out = out.withColumnRenamed(old, new)
+        return F.broadcast(out) if self.broadcastable else out
+
+
+def bounded(small: DataFrame, limit: int) -> BoundedTable:
+    """Checkpoint ``small`` (cutting its lineage) and check that it has at most ``limit`` rows."""
     from authtally.session import shared_dir
 
     shared_dir(small.sparkSession)
     fixed = small.checkpoint(eager=True)
-    if fixed.limit(limit + 1).count() <= limit:
-        return F.broadcast(fixed), True
-    return fixed, False
+    return BoundedTable(fixed, fixed.limit(limit + 1).count() <= limit)
+
+
+def bounded_broadcast(small: DataFrame, limit: int) -> tuple[DataFrame, bool]:
+    """Checkpoint ``small`` and hint it for broadcast if it has at most ``limit`` rows."""
+    checked = bounded(small, limit)
+    return checked.for_join(), checked.broadcastable
 
 
 def flag_late(
     events: DataFrame,
     size_ms: int = DAY_MS,
     grace_ms: int = DEFAULT_GRACE_MS,
-    points: DataFrame | None = None,
+    points: BoundedTable | None = None,
 ) -> DataFrame:
     """Add window columns, ``close_arrival`` and ``is_late`` to each event.
 
-    ``points`` may be a close-point table already checkpointed and bounded
-    (see :func:`bounded_broadcast`); otherwise one is computed here.
+    ``points`` is a checked close-point table (see :func:`bounded`); when
+    absent one is computed from ``events``. It is broadcast only when its size
+    check passed; beyond the limit the join shuffles both sides on the window.
     """
     if points is None:
-        points, _ = bounded_broadcast(close_points(events, size_ms, grace_ms), MAX_BROADCAST_WINDOWS)
+        points = bounded(close_points(events, size_ms, grace_ms), MAX_BROADCAST_WINDOWS)
     windowed = with_window(events, size_ms)
-    joined = windowed.join(points.select("window_ms", "close_arrival"), "window_ms", "left")
+    joined = windowed.join(points.for_join("window_ms", "close_arrival"), "window_ms", "left")
     late = F.coalesce(F.col("close_arrival") <= F.col("arrival"), F.lit(False))
     return joined.withColumn("is_late", late)
 

@@ -59,19 +59,23 @@ class AuthInputs:
         """Valid events before copies are removed: enough for clock maxima and minima."""
         return self.decoded().where(F.col("reason").isNull()).select("arrival", "event_ms")
 
-    def close_points(self, size_ms: int = DAY_MS, grace_ms: int = clock.DEFAULT_GRACE_MS) -> DataFrame:
-        """The checkpointed close-point table, broadcast when within its size limit."""
+    def checked_points(self, size_ms: int = DAY_MS, grace_ms: int = clock.DEFAULT_GRACE_MS) -> clock.BoundedTable:
+        """The close-point table, checkpointed once per job and size-checked for broadcast."""
         key = (size_ms, grace_ms)
         if key not in self._points:
             table = clock.close_points(self.valid_with_copies(), size_ms, grace_ms)
-            self._points[key], _ = clock.bounded_broadcast(table, clock.MAX_BROADCAST_WINDOWS)
+            self._points[key] = clock.bounded(table, clock.MAX_BROADCAST_WINDOWS)
         return self._points[key]
 
+    def close_points(self, size_ms: int = DAY_MS, grace_ms: int = clock.DEFAULT_GRACE_MS) -> DataFrame:
+        """One row per populated window: window_ms, close_arrival, max_ms."""
+        return self.checked_points(size_ms, grace_ms).table
+
     def flagged(
         self, columns=EVENT_COLUMNS, size_ms: int = DAY_MS, grace_ms: int = clock.DEFAULT_GRACE_MS
     ) -> DataFrame:
         """Distinct valid events with window columns, ``close_arrival`` and ``is_late``."""
-        points = self.close_points(size_ms, grace_ms)
+        points = self.checked_points(size_ms, grace_ms)
         return clock.flag_late(self.valid(columns), size_ms, grace_ms, points=points)
 
     def accepted(self, columns=EVENT_COLUMNS) -> DataFrame:

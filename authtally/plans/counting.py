@@ -132,9 +132,8 @@ def window_close_points(spark: SparkSession, base: str) -> DataFrame:
 def grace_saved_records(spark: SparkSession, base: str) -> DataFrame:
     """Records counted only thanks to the grace period (late without it)."""
     inp = auth_inputs(spark, base)
-    no_grace = inp.close_points(DAY_MS, 0).withColumnRenamed("close_arrival", "close0")
-    events = clock.flag_late(inp.valid(["arrival", "tenant_id", "event_ms"]), points=inp.close_points())
-    no_grace, _ = clock.bounded_broadcast(no_grace, clock.MAX_BROADCAST_WINDOWS)
+    no_grace = inp.checked_points(DAY_MS, 0).for_join("window_ms", "close_arrival", renames={"close_arrival": "close0"})
+    events = clock.flag_late(inp.valid(["arrival", "tenant_id", "event_ms"]), points=inp.checked_points())
     joined = events.join(no_grace, "window_ms", "left")
     saved = (~F.col("is_late")) & F.coalesce(F.col("close0") <= F.col("arrival"), F.lit(False))
     return joined.where(saved).select("arrival", "tenant_id", "window_start")
@@ -148,8 +147,9 @@ def grace_sensitivity(spark: SparkSession, base: str) -> DataFrame:
     inp = auth_inputs(spark, base)
     events = clock.with_window(inp.valid(["arrival", "event_ms"]))
     for g in GRACE_MINUTES:
-        pts = inp.close_points(DAY_MS, g * 60_000).withColumnRenamed("close_arrival", f"c{g}")
-        pts, _ = clock.bounded_broadcast(pts, clock.MAX_BROADCAST_WINDOWS)
+        pts = inp.checked_points(DAY_MS, g * 60_000).for_join(
+            "window_ms", "close_arrival", renames={"close_arrival": f"c{g}"}
+        )
         events = events.join(pts, "window_ms", "left")
     aggs = []
     for g in GRACE_MINUTES:
