@@ -101,7 +101,7 @@ def decode_values(
     )
     # The decoded columns come out of a one-row generator. Filters on them
     # then stay above it instead of being pushed down and inlining the
-    # conformance expressions once per reference.
+    # conformance expressions once for every use.
     fields = ", ".join(f"'{name}', {name}" for name, _ in outputs)
     return staged.selectExpr(
         *[f"`{c}`" for c in records.columns],

@@ -101,3 +101,40 @@ def test_window_close_points(spark, odd, valid):
         want[w] = min(closers) if closers else None
     got = {model.ms(r["window_start"]): r["close_arrival"] for r in counting.window_close_points(spark, odd).collect()}
     assert got == want
+
+
+def _decodable(base):
+    return [e for e in model.auth_events(base) if e["reason"] in (None, "bad_event_date")]
+
+
+def test_resent_events(spark, odd):
+    per_id = {}
+    for e in _decodable(odd):
+        per_id.setdefault(e["values"]["id"], []).append(e["rec"]["arrival"])
+    want = {k: (len(v), min(v), max(v)) for k, v in per_id.items() if len(v) >= 2}
+    got = {r["id"]: (r["copies"], r["first_arrival"], r["last_arrival"]) for r in analysis.resent_events(spark, odd).collect()}
+    assert got == want
+
+
+def test_tenant_case_variants(spark, odd):
+    import re
+
+    groups = {}
+    for e in _decodable(odd):
+        t = e["values"]["tenantId"]
+        norm = re.sub(r"^\s+|\s+$", "", t).lower()
+        groups.setdefault(norm, []).append(t)
+    want = {
+        k: (sorted(set(v)), len(v)) for k, v in groups.items() if len(set(v)) >= 2
+    }
+    got = {r["norm"]: (list(r["variants"]), r["records"]) for r in analysis.tenant_case_variants(spark, odd).collect()}
+    assert got == want
+
+
+def test_top_tenants_by_volume(spark, odd, valid):
+    counts = {}
+    for e in valid:
+        counts[e["values"]["tenantId"]] = counts.get(e["values"]["tenantId"], 0) + 1
+    ranked = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0].encode("utf-8")))[:10]
+    got = [(r["rank"], r["tenant_id"], r["records"]) for r in counting.top_tenants_by_volume(spark, odd).orderBy("rank").collect()]
+    assert got == [(i + 1, t, n) for i, (t, n) in enumerate(ranked)]
