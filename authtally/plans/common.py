@@ -18,6 +18,17 @@ from authtally.sources.registry import Registry, load_registry
 from authtally.sources.topics import RECORD_ID, distinct_records
 
 
+#: Decoded inputs persisted by the most recent job. A new job releases the
+#: older ones: a DataFrame still built on them stays correct and recomputes
+#: from the scan, so caches never pile up in a long-running application.
+_LIVE_CACHES: list[DataFrame] = []
+
+
+def _release_older_caches() -> None:
+    while _LIVE_CACHES:
+        _LIVE_CACHES.pop().unpersist(blocking=False)
+
+
 @dataclass
 class AuthInputs:
     records: DataFrame
@@ -36,7 +47,9 @@ class AuthInputs:
         if keep_payload:
             return decoded_records(self.records, self.registry, keep_payload=True)
         if self._decoded is None:
+            _release_older_caches()
             self._decoded = decoded_records(self.records, self.registry).persist(StorageLevel.MEMORY_AND_DISK)
+            _LIVE_CACHES.append(self._decoded)
         return self._decoded
 
     def distinct_decoded(self, columns: list[str], keep_payload: bool = False) -> DataFrame:
