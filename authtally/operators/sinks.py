@@ -48,18 +48,19 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath)
 
 
-def write_batch(df: DataFrame, table: str, batch_id: int, partition_by: Sequence[str] = ()) -> str:
+def write_batch(df: DataFrame, table: str, batch_id: int, partition_by: Sequence[str] = ()) -> bool:
     """Write one micro-batch's rows to ``<table>/batch_id=<n>`` exactly once.
 
     A committed batch folder is left as it is, so replaying the batch after a
     restart changes nothing. A folder left by an attempt that failed before
     its commit holds only this batch's own uncommitted files and is replaced.
+    Returns whether anything was written.
     """
     folder = os.path.join(table, f"batch_id={batch_id}")
     if _exists(df.sparkSession, os.path.join(folder, COMMIT_MARKER)):
-        return folder
+        return False
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(folder)
-    return folder
+    return True

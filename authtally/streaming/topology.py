@@ -7,8 +7,8 @@ One read of both auth topics feeds every output, micro-batch by micro-batch:
   unchanged;
 * exact day counts with grace are kept (see ``streaming.exact``): current
   counts, late records, and the final count of each day emitted once;
-* final counts are also written in the result topic's binary layout and
-  their number and total are logged per batch.
+* final counts are also written in the result topic's binary layout; their
+  number and total are observed on that write (no extra job) and logged.
 
 All per-batch outputs are written once under the batch id, so a batch
 replayed after a failure finds its committed output and writes nothing; the
@@ -20,7 +20,7 @@ from __future__ import annotations
 import logging
 import os
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from authtally.functions.wire import be_bytes, utf8_bytes
@@ -39,8 +39,8 @@ class LiveTopology:
         self.rules = (internal, excluded)
         self.counter = exact.ExactDayCounter(os.path.join(root, "state"))
 
-    def _write(self, df: DataFrame, name: str, batch_id: int, extra=()) -> None:
-        write_batch(df, os.path.join(self.root, name), batch_id, extra)
+    def _write(self, df: DataFrame, name: str, batch_id: int, extra=()) -> bool:
+        return write_batch(df, os.path.join(self.root, name), batch_id, extra)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -68,7 +68,11 @@ class LiveTopology:
                 F.concat(utf8_bytes(F.col("tenant_id")), be_bytes(F.col("window_ms"), 8)).alias("key"),
                 be_bytes(F.col("event_count"), 8).alias("value"),
             )
-            self._write(encoded, "result", batch_id)
-            summary = emitted.agg(F.count(F.lit(1)).alias("windows"), F.sum("event_count").alias("total")).first()
-            LOG.info("batch %s: %s final windows, %s records", batch_id, summary["windows"], summary["total"] or 0)
+            observed = Observation(f"final_counts_{batch_id}")
+            encoded = encoded.observe(
+                observed, F.count(F.lit(1)).alias("windows"), F.coalesce(F.sum("event_count"), F.lit(0)).alias("total")
+            )
+            if self._write(encoded, "result", batch_id):
+                metrics = observed.get
+                LOG.info("batch %s: %s final windows, %s records", batch_id, metrics["windows"], metrics["total"])
         batch.unpersist()
