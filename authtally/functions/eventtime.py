@@ -28,20 +28,17 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def event_ms_from_text(text: str | Column) -> Column:
-    """Epoch ms from text, or null when it is not a clean in-range integer."""
-    t = _col(text)
-    n = F.when(t.rlike(EVENT_MS_PATTERN), t.try_cast("bigint"))
-    return F.when((n >= MIN_EVENT_MS) & (n <= MAX_EVENT_MS), n)
+def event_ms_from_text_sql(text: str) -> str:
+    """SQL: epoch ms from text, or null when it is not a clean in-range integer.
 
-
-def epoch_ms(ts: str | Column) -> Column:
-    """A timestamp as epoch milliseconds (truncating finer digits)."""
-    return F.unix_millis(_col(ts))
-
-
-def from_epoch_ms(ms: str | Column) -> Column:
-    return F.timestamp_millis(_col(ms))
+    ``try_cast`` alone would accept surrounding white space, so the text must
+    match the pattern first.
+    """
+    pattern = EVENT_MS_PATTERN.replace("\\", "\\\\")
+    return (
+        f"CASE WHEN {text} RLIKE '{pattern}' AND try_cast({text} AS BIGINT) "
+        f"BETWEEN {MIN_EVENT_MS} AND {MAX_EVENT_MS} THEN try_cast({text} AS BIGINT) END"
+    )
 
 
 def window_start_ms(ms: str | Column, size_ms: int) -> Column:

@@ -1,8 +1,9 @@
 """The wire format of topic values and keys.
 
 A value is byte 0 (``0x00``), a 4-byte big-endian schema id, then the body.
-Bodies here are UTF-8 JSON objects. All helpers are JVM-side column
-expressions, so they stay inside whole-stage code generation.
+Bodies here are UTF-8 JSON objects. Helpers are JVM-side expressions, as
+Columns or as SQL text for ``selectExpr``, so they stay inside whole-stage
+code generation.
 """
 
 from __future__ import annotations
@@ -18,29 +19,23 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def has_header(value: str | Column = "value") -> Column:
-    """True when the value is at least 5 bytes and starts with the magic byte."""
-    v = _col(value)
+def has_header_sql(value: str = "value") -> str:
+    """SQL: the value is at least 5 bytes and starts with the magic byte."""
     return (
-        v.isNotNull()
-        & (F.octet_length(v) >= HEADER_BYTES)
-        & (F.hex(F.substring(v, 1, 1)) == MAGIC_BYTE_HEX)
+        f"({value} IS NOT NULL AND octet_length({value}) >= {HEADER_BYTES} "
+        f"AND hex(substring({value}, 1, 1)) = '{MAGIC_BYTE_HEX}')"
     )
 
 
-def header_schema_id(value: str | Column = "value") -> Column:
-    """Bytes 1-4 as a signed big-endian 32-bit integer (null if too short)."""
-    v = _col(value)
-    unsigned = F.conv(F.hex(F.substring(v, 2, 4)), 16, 10).cast("bigint")
-    signed = F.when(unsigned >= F.lit(2**31), unsigned - F.lit(2**32)).otherwise(unsigned)
-    return F.when(F.octet_length(v) >= HEADER_BYTES, signed.cast("int"))
+def schema_id_sql(value: str = "value") -> str:
+    """SQL: bytes 1-4 as a signed big-endian 32-bit integer."""
+    unsigned = f"CAST(conv(hex(substring({value}, 2, 4)), 16, 10) AS BIGINT)"
+    return f"CAST(CASE WHEN {unsigned} >= 2147483648 THEN {unsigned} - 4294967296 ELSE {unsigned} END AS INT)"
 
 
-def body_text(value: str | Column = "value") -> Column:
-    """The bytes after the header as text; null when they are not valid UTF-8."""
-    v = _col(value)
-    raw = F.substring(v, HEADER_BYTES + 1, 2**31 - 1).cast("string")
-    return F.try_validate_utf8(raw)
+def body_text_sql(value: str = "value") -> str:
+    """SQL: the bytes after the header as text; null when they are not valid UTF-8."""
+    return f"try_validate_utf8(CAST(substring({value}, {HEADER_BYTES + 1}) AS STRING))"
 
 
 def be_bytes(n: str | Column, width: int) -> Column:

@@ -138,18 +138,6 @@ def flag_late(
     return joined.withColumn("is_late", late)
 
 
-def accepted(
-    events: DataFrame, size_ms: int = DAY_MS, grace_ms: int = DEFAULT_GRACE_MS
-) -> DataFrame:
-    """Events that are not late, with window columns."""
-    return flag_late(events, size_ms, grace_ms).where(~F.col("is_late"))
-
-
-def final_stream_ms(events: DataFrame) -> DataFrame:
-    """A one-row table: the highest event time of all events (``final_ms``)."""
-    return events.agg(F.max("event_ms").alias("final_ms"))
-
-
 def arrival_blocks(events: DataFrame, rows_per_block: int = ROWS_PER_BLOCK) -> tuple[Column, int]:
     """A column cutting arrivals into about ``rows_per_block``-row ranges, and the block count.
 

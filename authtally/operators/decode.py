@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from authtally.functions import conform as cf
@@ -77,20 +77,14 @@ def decode_values(
     ``reason`` is null for values that decode. Null values get ``null_value``;
     callers treating null as a tombstone check ``value`` themselves.
     """
-    hdr = "(value IS NOT NULL AND octet_length(value) >= 5 AND hex(substring(value, 1, 1)) = '00')"
-    sid = (
-        "CAST(CASE WHEN conv(hex(substring(value, 2, 4)), 16, 10) >= 2147483648 "
-        "THEN CAST(conv(hex(substring(value, 2, 4)), 16, 10) AS BIGINT) - 4294967296 "
-        "ELSE CAST(conv(hex(substring(value, 2, 4)), 16, 10) AS BIGINT) END AS INT)"
-    )
-    staged = records.selectExpr("*", f"{hdr} AS _hdr")
-    staged = staged.selectExpr("*", f"CASE WHEN _hdr THEN {sid} END AS schema_id")
+    staged = records.selectExpr("*", f"{wire.has_header_sql('value')} AS _hdr")
+    staged = staged.selectExpr("*", f"CASE WHEN _hdr THEN {wire.schema_id_sql('value')} END AS schema_id")
     staged = staged.selectExpr(
         "*", f"{registered_sql(registry, topic_col, 'schema_id')} AS _registered"
     )
     staged = staged.selectExpr(
         "*",
-        "CASE WHEN _registered THEN try_validate_utf8(CAST(substring(value, 6) AS STRING)) END AS _body",
+        f"CASE WHEN _registered THEN {wire.body_text_sql('value')} END AS _body",
     )
     staged = cf.conform_frame(staged, "_body", "schema_id", registry.schemas, outputs)
     reason = (
@@ -124,11 +118,7 @@ def with_event_time(decoded: DataFrame, registry: Registry, time_field: str = TI
     when the schema takes time from the field and its text is not a clean
     epoch millisecond between 0 and 253402300799999.
     """
-    pattern = et.EVENT_MS_PATTERN.replace("\\", "\\\\")
-    text_ms = (
-        f"CASE WHEN event_date RLIKE '{pattern}' AND try_cast(event_date AS BIGINT) "
-        f"BETWEEN {et.MIN_EVENT_MS} AND {et.MAX_EVENT_MS} THEN try_cast(event_date AS BIGINT) END"
-    )
+    text_ms = et.event_ms_from_text_sql("event_date")
     out = decoded.selectExpr(
         "*", f"CASE WHEN reason IS NULL THEN {time_source_sql(registry, 'schema_id', time_field)} END AS time_source"
     )

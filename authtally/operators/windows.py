@@ -29,11 +29,6 @@ def closed_by(final_ms: Column, size_ms: int = DAY_MS, grace_ms: int = DEFAULT_G
     return F.col("window_ms") + F.lit(size_ms + grace_ms) <= final_ms
 
 
-def final_ms(events: DataFrame) -> int | None:
-    """The highest event time of ``events``: the stream clock once all input is read."""
-    return events.agg(F.max("event_ms").alias("m")).first()["m"]
-
-
 def retained(final_ms: Column, retention_ms: int = DEFAULT_RETENTION_MS) -> Column:
     """True for windows starting after ``final_ms`` minus the retention."""
     return F.col("window_ms") > final_ms - F.lit(retention_ms)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from authtally.functions import conform as cf
-from authtally.functions.wire import encode_value
+from authtally.functions.wire import body_text_sql, encode_value
 from authtally.operators import sinks
 from authtally.operators.decode import AUTH_FIELDS
 from authtally.plans.common import auth_inputs
@@ -151,7 +151,7 @@ def conform_event_json(spark: SparkSession, base: str, subject: str = value_subj
         inp.records.select(*RECORD_ID, "arrival", "value").where(F.octet_length("value") >= 5)
     )
     staged = records.selectExpr(
-        *RECORD_ID, "arrival", "try_validate_utf8(CAST(substring(value, 6) AS STRING)) AS _body",
+        *RECORD_ID, "arrival", f"{body_text_sql('value')} AS _body",
         f"{schema.schema_id} AS _sid",
     )
     out = cf.conform_frame(staged, "_body", "_sid", {schema.schema_id: schema}, CONFORM_OUTPUTS)

@@ -97,3 +97,13 @@ def test_replay_from_offsets_default_positions(spark, base):
         r["arrival"] for r in recs if r["topic"] not in committed or r["offset"] > committed[r["topic"]]
     )
     assert want
+
+
+def test_replay_from_given_offsets(spark, sf001):
+    from authtally.sources.topics import offsets_from_mapping
+
+    committed = offsets_from_mapping(spark, {("ldap_auth_topic", 0): 100})
+    rows = decoding.replay_from_offsets(spark, sf001, committed=committed).collect()
+    recs = model.distinct(model.read(sf001, "auth_records"))
+    want = sorted(r["arrival"] for r in recs if r["topic"] != "ldap_auth_topic" or r["offset"] > 100)
+    assert sorted(r["arrival"] for r in rows) == want
