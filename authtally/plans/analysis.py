@@ -21,7 +21,7 @@ LAG_BUCKETS = (
 
 
 def _lags(spark, base) -> DataFrame:
-    inp = auth_inputs(spark, base)
+    inp = auth_inputs(spark, base, need=[])
     clocked = clock.stream_clock(inp.valid(["arrival", "event_ms"]))
     return clocked.select((F.col("clock_ms") - F.col("event_ms")).alias("lag_ms"))
 
@@ -61,7 +61,7 @@ def approx_lag_quantiles(spark: SparkSession, base: str, accuracy: int = 10_000)
 
 def resent_events(spark: SparkSession, base: str) -> DataFrame:
     """Event ids carried by two or more records."""
-    inp = auth_inputs(spark, base)
+    inp = auth_inputs(spark, base, need=["id"])
     per_id = inp.decodable(["arrival", "id"]).groupBy("id").agg(
         F.count(F.lit(1)).alias("copies"),
         F.min("arrival").alias("first_arrival"),
@@ -72,7 +72,7 @@ def resent_events(spark: SparkSession, base: str) -> DataFrame:
 
 def tenant_case_variants(spark: SparkSession, base: str) -> DataFrame:
     """Tenants spelled several ways that differ only in case or surrounding white space."""
-    inp = auth_inputs(spark, base)
+    inp = auth_inputs(spark, base, need=["tenant_id"])
     events = inp.decodable(["tenant_id"]).where(F.col("tenant_id").isNotNull())
     per_spelling = events.groupBy("tenant_id").agg(F.count(F.lit(1)).alias("n"))
     per_norm = per_spelling.groupBy(normalized("tenant_id").alias("norm")).agg(

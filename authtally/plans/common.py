@@ -29,10 +29,21 @@ def _release_older_caches() -> None:
         _LIVE_CACHES.pop().unpersist(blocking=False)
 
 
+#: Columns every job's decoded rows carry: record identity, verdict and time.
+CORE_COLUMNS = (*RECORD_ID, "arrival", "reason", "event_ms")
+
+
 @dataclass
 class AuthInputs:
+    """The decoded auth records of one job.
+
+    ``need`` names the decoded columns the job reads beyond record identity,
+    reason and event time; only those are kept and persisted. None keeps all.
+    """
+
     records: DataFrame
     registry: Registry
+    need: tuple[str, ...] | None = None
     _points: dict = field(default_factory=dict)
     _decoded: DataFrame | None = None
 
@@ -48,7 +59,10 @@ class AuthInputs:
             return decoded_records(self.records, self.registry, keep_payload=True)
         if self._decoded is None:
             _release_older_caches()
-            self._decoded = decoded_records(self.records, self.registry).persist(StorageLevel.MEMORY_AND_DISK)
+            decoded = decoded_records(self.records, self.registry)
+            if self.need is not None:
+                decoded = decoded.select(*dict.fromkeys([*CORE_COLUMNS, *self.need]))
+            self._decoded = decoded.persist(StorageLevel.MEMORY_AND_DISK)
             _LIVE_CACHES.append(self._decoded)
         return self._decoded
 
@@ -57,8 +71,11 @@ class AuthInputs:
         return distinct_records(self.decoded(keep_payload).select(*cols))
 
     def valid(self, columns=EVENT_COLUMNS, keep_payload: bool = False) -> DataFrame:
-        """Distinct valid events."""
-        return valid_events(self.records, self.registry, columns, keep_payload=keep_payload)
+        """Distinct valid events (from the persisted decode unless the payload is needed)."""
+        if keep_payload:
+            return valid_events(self.records, self.registry, columns, keep_payload=True)
+        cols = list(dict.fromkeys([*RECORD_ID, *columns]))
+        return distinct_records(self.decoded().where(F.col("reason").isNull()).select(*cols))
 
     def decodable(self, columns, keep_payload: bool = False) -> DataFrame:
         """Distinct records whose value decodes and conforms, whatever their eventDate text."""
@@ -102,6 +119,9 @@ class AuthInputs:
         return self.close_points().agg(F.max("max_ms")).first()[0]
 
 
-def auth_inputs(spark: SparkSession, base: str) -> AuthInputs:
+def auth_inputs(spark: SparkSession, base: str, need=None) -> AuthInputs:
+    """Inputs of a job over the auth topics below ``base``; see :class:`AuthInputs` for ``need``."""
     apply_recommended_conf(spark)
-    return AuthInputs(tables.auth_records(spark, base), load_registry(spark, base))
+    return AuthInputs(
+        tables.auth_records(spark, base), load_registry(spark, base), tuple(need) if need is not None else None
+    )

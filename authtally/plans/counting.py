@@ -29,7 +29,7 @@ def live_auth_counts(spark: SparkSession, base: str) -> DataFrame:
     drop late records, count per (tenant as sent, UTC day) and keep the
     windows whose end plus 5 minutes the final clock has reached.
     """
-    inp = auth_inputs(spark, base)
+    inp = auth_inputs(spark, base, need=["tenant_id"])
     final = inp.final_ms()
     counts = _current_counts(inp)
     return counts.where(windows.closed_by(F.lit(final))).select(*COUNT_COLS)
@@ -37,7 +37,7 @@ def live_auth_counts(spark: SparkSession, base: str) -> DataFrame:
 
 def tenant_day_counts(spark: SparkSession, base: str) -> DataFrame:
     """Valid records per (tenant as sent, UTC day), late ones included."""
-    inp = auth_inputs(spark, base)
+    inp = auth_inputs(spark, base, need=["tenant_id"])
     events = clock.with_window(inp.valid(["tenant_id", "event_ms"]))
     return windows.window_counts(events).select(*COUNT_COLS)
 
@@ -49,7 +49,7 @@ def current_window_counts(spark: SparkSession, base: str, out_path: str | None =
     dates present, so replaying the same input leaves it unchanged; readers
     filtering on a date range prune whole partitions. No retention is applied.
     """
-    inp = auth_inputs(spark, base)
+    inp = auth_inputs(spark, base, need=["tenant_id"])
     out = out_path or job_dir(spark, "current_window_counts")
     windows.materialize_counts(_current_counts(inp).select(*COUNT_COLS), out)
     return spark.read.parquet(out).select(*COUNT_COLS)
@@ -57,7 +57,7 @@ def current_window_counts(spark: SparkSession, base: str, out_path: str | None =
 
 def retain_windows(spark: SparkSession, base: str) -> DataFrame:
     """Current counts of windows starting within 40 days before the final clock."""
-    inp = auth_inputs(spark, base)
+    inp = auth_inputs(spark, base, need=["tenant_id"])
     final = inp.final_ms()
     counts = _current_counts(inp)
     return counts.where(windows.retained(F.lit(final))).select("tenant_id", "window_start", "event_count")
@@ -65,7 +65,7 @@ def retain_windows(spark: SparkSession, base: str) -> DataFrame:
 
 def open_windows(spark: SparkSession, base: str) -> DataFrame:
     """Windows counted but not yet closed by the final clock."""
-    inp = auth_inputs(spark, base)
+    inp = auth_inputs(spark, base, need=["tenant_id"])
     final = inp.final_ms()
     counts = _current_counts(inp)
     return counts.where(~windows.closed_by(F.lit(final))).select("tenant_id", "window_start", "event_count")
@@ -73,7 +73,7 @@ def open_windows(spark: SparkSession, base: str) -> DataFrame:
 
 def final_count_metrics(spark: SparkSession, base: str) -> DataFrame:
     """How many windows closed and how many records they hold."""
-    inp = auth_inputs(spark, base)
+    inp = auth_inputs(spark, base, need=["tenant_id"])
     final = inp.final_ms()
     counts = _current_counts(inp).where(windows.closed_by(F.lit(final)))
     return counts.agg(
@@ -95,14 +95,14 @@ def encode_final_counts(spark: SparkSession, base: str) -> DataFrame:
 
 def assign_day_windows(spark: SparkSession, base: str) -> DataFrame:
     """Each valid record's UTC-day window."""
-    inp = auth_inputs(spark, base)
+    inp = auth_inputs(spark, base, need=["event_time"])
     events = clock.with_window(inp.valid(["arrival", "event_ms", "event_time"]))
     return events.select("arrival", "event_time", "window_start", "window_end")
 
 
 def flag_late_records(spark: SparkSession, base: str) -> DataFrame:
     """Each valid record marked late or accepted under the 5-minute grace rule."""
-    inp = auth_inputs(spark, base)
+    inp = auth_inputs(spark, base, need=["tenant_id"])
     return inp.flagged(["arrival", "tenant_id", "event_ms"]).select(
         "arrival", "tenant_id", "window_start", "is_late"
     )
@@ -110,28 +110,28 @@ def flag_late_records(spark: SparkSession, base: str) -> DataFrame:
 
 def count_updates(spark: SparkSession, base: str) -> DataFrame:
     """The running count of its window after each accepted record."""
-    inp = auth_inputs(spark, base)
+    inp = auth_inputs(spark, base, need=["tenant_id"])
     acc = inp.accepted(["arrival", "tenant_id", "event_ms"])
     return windows.running_counts(acc).select("arrival", "tenant_id", "window_start", "event_count")
 
 
 def late_records_per_window(spark: SparkSession, base: str) -> DataFrame:
     """Records each (tenant, day) window lost to lateness."""
-    inp = auth_inputs(spark, base)
+    inp = auth_inputs(spark, base, need=["tenant_id"])
     late = inp.flagged(["arrival", "tenant_id", "event_ms"]).where(F.col("is_late"))
     return late.groupBy("tenant_id", "window_start").agg(F.count(F.lit(1)).alias("late_count"))
 
 
 def window_close_points(spark: SparkSession, base: str) -> DataFrame:
     """For each populated day window, the arrival at which the clock closed it."""
-    inp = auth_inputs(spark, base)
+    inp = auth_inputs(spark, base, need=[])
     points = inp.close_points()
     return points.select(F.timestamp_millis("window_ms").alias("window_start"), "close_arrival")
 
 
 def grace_saved_records(spark: SparkSession, base: str) -> DataFrame:
     """Records counted only thanks to the grace period (late without it)."""
-    inp = auth_inputs(spark, base)
+    inp = auth_inputs(spark, base, need=["tenant_id"])
     no_grace = inp.checked_points(DAY_MS, 0).for_join("window_ms", "close_arrival", renames={"close_arrival": "close0"})
     events = clock.flag_late(inp.valid(["arrival", "tenant_id", "event_ms"]), points=inp.checked_points())
     joined = events.join(no_grace, "window_ms", "left")
@@ -144,7 +144,7 @@ GRACE_MINUTES = (0, 5, 60, 360, 1440)
 
 def grace_sensitivity(spark: SparkSession, base: str) -> DataFrame:
     """Accepted and late record counts for several grace periods."""
-    inp = auth_inputs(spark, base)
+    inp = auth_inputs(spark, base, need=[])
     events = clock.with_window(inp.valid(["arrival", "event_ms"]))
     for g in GRACE_MINUTES:
         pts = inp.checked_points(DAY_MS, g * 60_000).for_join(
@@ -170,7 +170,7 @@ def grace_sensitivity(spark: SparkSession, base: str) -> DataFrame:
 
 def hourly_tenant_counts(spark: SparkSession, base: str, size_ms: int = HOUR_MS) -> DataFrame:
     """Valid records per tenant in epoch-aligned windows of ``size_ms`` (default one hour)."""
-    inp = auth_inputs(spark, base)
+    inp = auth_inputs(spark, base, need=["tenant_id"])
     events = clock.with_window(inp.valid(["tenant_id", "event_ms"]), size_ms)
     return windows.window_counts(events).select(
         "tenant_id", "window_start", "window_end", F.col("event_count").alias("records")
@@ -178,7 +178,7 @@ def hourly_tenant_counts(spark: SparkSession, base: str, size_ms: int = HOUR_MS)
 
 
 def _day_counts(spark, base, extra: list[str]) -> DataFrame:
-    inp = auth_inputs(spark, base)
+    inp = auth_inputs(spark, base, need=["tenant_id", "event_time", *extra])
     events = inp.valid(["tenant_id", "event_time", *extra])
     day = F.to_date(F.col("event_time"))
     return events.groupBy("tenant_id", day.alias("day"), *extra).agg(F.count(F.lit(1)).alias("records"))
@@ -196,7 +196,7 @@ def auth_method_counts_per_tenant_day(spark: SparkSession, base: str) -> DataFra
 
 def user_day_counts(spark: SparkSession, base: str) -> DataFrame:
     """Valid records per userId and UTC day."""
-    inp = auth_inputs(spark, base)
+    inp = auth_inputs(spark, base, need=["user_id", "event_time"])
     events = inp.valid(["user_id", "event_time"])
     return events.groupBy("user_id", F.to_date("event_time").alias("day")).agg(
         F.count(F.lit(1)).alias("records")
@@ -205,7 +205,7 @@ def user_day_counts(spark: SparkSession, base: str) -> DataFrame:
 
 def approx_distinct_users_per_tenant_day(spark: SparkSession, base: str) -> DataFrame:
     """Estimated distinct users per tenant and UTC day (HyperLogLog++, about 1% error)."""
-    inp = auth_inputs(spark, base)
+    inp = auth_inputs(spark, base, need=["tenant_id", "user_id", "event_time"])
     events = inp.valid(["tenant_id", "user_id", "event_time"])
     return events.groupBy("tenant_id", F.to_date("event_time").alias("day")).agg(
         F.approx_count_distinct("user_id", 0.01).alias("users")
@@ -214,7 +214,7 @@ def approx_distinct_users_per_tenant_day(spark: SparkSession, base: str) -> Data
 
 def tenant_activity_span(spark: SparkSession, base: str) -> DataFrame:
     """First and last event time and volume per tenant."""
-    inp = auth_inputs(spark, base)
+    inp = auth_inputs(spark, base, need=["tenant_id", "event_time"])
     events = inp.valid(["tenant_id", "event_time"])
     return events.groupBy("tenant_id").agg(
         F.min("event_time").alias("first_event"),
@@ -225,7 +225,7 @@ def tenant_activity_span(spark: SparkSession, base: str) -> DataFrame:
 
 def top_tenants_by_volume(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
     """The ``k`` tenants with most valid records, ties by name in code point order."""
-    inp = auth_inputs(spark, base)
+    inp = auth_inputs(spark, base, need=["tenant_id"])
     per_tenant = inp.valid(["tenant_id"]).groupBy("tenant_id").agg(F.count(F.lit(1)).alias("records"))
     # Code point order: compare UTF-8 bytes, which sort like code points.
     top = per_tenant.orderBy(F.col("records").desc(), F.encode("tenant_id", "UTF-8").asc()).limit(k)
@@ -241,7 +241,7 @@ def failure_rate_per_tenant_day(spark: SparkSession, base: str) -> DataFrame:
     Status is compared without regard to case (``Failure``, ``FAILURE``);
     a burst of failures for one tenant is the first sign of password guessing.
     """
-    inp = auth_inputs(spark, base)
+    inp = auth_inputs(spark, base, need=["tenant_id", "status", "event_time"])
     events = inp.valid(["tenant_id", "status", "event_time"])
     failed = F.when(F.lower("status") == "failure", 1).otherwise(0)
     per_day = events.groupBy("tenant_id", F.to_date("event_time").alias("day")).agg(
@@ -256,7 +256,7 @@ def new_users_per_tenant_day(spark: SparkSession, base: str) -> DataFrame:
     The first sighting per (tenant, user) is a partial ``min`` aggregate, so a
     busy service account costs one row per task before the shuffle.
     """
-    inp = auth_inputs(spark, base)
+    inp = auth_inputs(spark, base, need=["tenant_id", "user_id", "event_time"])
     events = inp.valid(["tenant_id", "user_id", "event_time"])
     first_seen = events.groupBy("tenant_id", "user_id").agg(F.min("event_time").alias("first_seen"))
     return first_seen.groupBy("tenant_id", F.to_date("first_seen").alias("day")).agg(

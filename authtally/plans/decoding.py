@@ -49,7 +49,7 @@ def decode_auth_records(spark: SparkSession, base: str, quarantine_path: str | N
 
 def reject_quarantine(spark: SparkSession, base: str) -> DataFrame:
     """Every record the counting job cannot use, with the first reason that applies."""
-    inp = auth_inputs(spark, base)
+    inp = auth_inputs(spark, base, need=[])
     decoded = inp.decoded().where(F.col("reason").isNotNull())
     return distinct_records(decoded.select(*RECORD_ID, "arrival", "reason")).select(
         "arrival", "topic", "offset", "reason"
@@ -70,7 +70,7 @@ def merge_auth_topics(spark: SparkSession, base: str) -> DataFrame:
 
 def schema_version_mix(spark: SparkSession, base: str) -> DataFrame:
     """Per topic and header schema id: how many records, and how many decode."""
-    inp = auth_inputs(spark, base)
+    inp = auth_inputs(spark, base, need=["schema_id"])
     decoded = inp.distinct_decoded(["reason", "schema_id"])
     ok = F.col("reason").isNull() | (F.col("reason") == "bad_event_date")
     return decoded.groupBy("topic", "schema_id").agg(
@@ -80,7 +80,7 @@ def schema_version_mix(spark: SparkSession, base: str) -> DataFrame:
 
 def extract_event_time(spark: SparkSession, base: str) -> DataFrame:
     """Event time of each record that decodes, chosen by its schema, or a rejection."""
-    inp = auth_inputs(spark, base)
+    inp = auth_inputs(spark, base, need=["time_source", "event_time"])
     rows = inp.decodable(["arrival", "time_source", "event_time", "reason"])
     return rows.select(
         "arrival",

@@ -16,7 +16,7 @@ MAX_BROADCAST_COUNTS = 5_000_000
 
 def retained_counts(spark: SparkSession, base: str):
     """Current counts with 40-day retention of the final clock, plus the final clock itself."""
-    inp = auth_inputs(spark, base)
+    inp = auth_inputs(spark, base, need=["tenant_id"])
     final = inp.final_ms()
     counts = windows.window_counts(inp.accepted(["arrival", "tenant_id", "event_ms"]))
     return counts.where(windows.retained(F.lit(final))), final
