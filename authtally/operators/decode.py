@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from authtally.functions import conform as cf
 from authtally.functions import eventtime as et
 from authtally.functions import wire
-from authtally.sources.registry import VALUE_SUBJECT_SUFFIX, Registry
+from authtally.sources.registry import Registry, value_subject
+from authtally.sources.topics import AUTH_TOPICS, USER_TOPIC
 
 NULL_VALUE = "null_value"
 BAD_HEADER = "bad_header"
@@ -54,15 +55,13 @@ USER_FIELDS: tuple[tuple[str, str], ...] = (
 TIME_FIELD = "eventDate"
 
 
-def registered_sql(registry: Registry, topic: str, schema_id: str) -> str:
+def registered_sql(registry: Registry, topic: str, schema_id: str, topics: Sequence[str]) -> str:
     """SQL: true when ``schema_id`` is a version of the subject ``<topic>-value``."""
     terms = []
-    for subject in sorted(registry.subjects):
-        if not subject.endswith(VALUE_SUBJECT_SUFFIX):
-            continue
-        ids = ", ".join(str(i) for i in registry.ids_of(subject))
-        name = subject[: -len(VALUE_SUBJECT_SUFFIX)]
-        terms.append(f"({topic} = {cf.sql_str(name)} AND {schema_id} IN ({ids}))")
+    for name in topics:
+        ids = ", ".join(str(i) for i in registry.ids_of(value_subject(name)))
+        if ids:
+            terms.append(f"({topic} = {cf.sql_str(name)} AND {schema_id} IN ({ids}))")
     return f"coalesce({' OR '.join(terms) or 'false'}, false)"
 
 
@@ -70,23 +69,29 @@ def decode_values(
     records: DataFrame,
     registry: Registry,
     outputs: Sequence[tuple[str, str]],
+    topics: Sequence[str],
     topic_col: str = "topic",
 ) -> DataFrame:
     """Add ``schema_id``, ``reason`` and the ``outputs`` text columns to ``records``.
 
-    ``reason`` is null for values that decode. Null values get ``null_value``;
-    callers treating null as a tombstone check ``value`` themselves.
+    Only schemas registered under the ``topics`` take part, so the rules
+    cover just the fields those versions declare; records of other topics
+    get ``unknown_schema``. ``reason`` is null for values that decode. Null
+    values get ``null_value``; callers treating null as a tombstone check
+    ``value`` themselves.
     """
+    ids = {i for name in topics for i in registry.ids_of(value_subject(name))}
+    schemas = {i: registry.schemas[i] for i in ids}
     staged = records.selectExpr("*", f"{wire.has_header_sql('value')} AS _hdr")
     staged = staged.selectExpr("*", f"CASE WHEN _hdr THEN {wire.schema_id_sql('value')} END AS schema_id")
     staged = staged.selectExpr(
-        "*", f"{registered_sql(registry, topic_col, 'schema_id')} AS _registered"
+        "*", f"{registered_sql(registry, topic_col, 'schema_id', topics)} AS _registered"
     )
     staged = staged.selectExpr(
         "*",
         f"CASE WHEN _registered THEN {wire.body_text_sql('value')} END AS _body",
     )
-    staged = cf.conform_frame(staged, "_body", "schema_id", registry.schemas, outputs)
+    staged = cf.conform_frame(staged, "_body", "schema_id", schemas, outputs)
     reason = (
         f"CASE WHEN value IS NULL THEN '{NULL_VALUE}' WHEN NOT _hdr THEN '{BAD_HEADER}' "
         f"WHEN NOT _registered THEN '{UNKNOWN_SCHEMA}' "
@@ -142,7 +147,7 @@ def decode_auth(records: DataFrame, registry: Registry) -> DataFrame:
     status, client_ip, time_source, event_ms and event_time. Rows with a null
     ``reason`` are the valid events.
     """
-    return with_event_time(decode_values(records, registry, AUTH_FIELDS), registry)
+    return with_event_time(decode_values(records, registry, AUTH_FIELDS, AUTH_TOPICS), registry)
 
 
 def decode_users(records: DataFrame, registry: Registry) -> DataFrame:
@@ -151,7 +156,7 @@ def decode_users(records: DataFrame, registry: Registry) -> DataFrame:
     Adds schema_id, reason, deleted and the body columns of USER_FIELDS.
     ``reason`` is null for deletions and for values that decode.
     """
-    out = decode_values(records, registry, USER_FIELDS)
+    out = decode_values(records, registry, USER_FIELDS, (USER_TOPIC,))
     deleted = F.col("value").isNull()
     return out.withColumns(
         {"deleted": deleted, "reason": F.when(~deleted, F.col("reason"))}
