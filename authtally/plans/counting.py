@@ -22,12 +22,29 @@ def _current_counts(inp) -> DataFrame:
     return windows.window_counts(inp.accepted(["arrival", "tenant_id", "event_ms"]))
 
 
-def live_auth_counts(spark: SparkSession, base: str) -> DataFrame:
-    """Final per-tenant day counts: windows the clock closed by the end of input.
+def live_auth_counts(spark: SparkSession, base: str, out_path: str | None = None) -> DataFrame:
+    """The live topology: final per-tenant day counts, with every output the pipeline keeps.
+
+    Runs the checkpointed streaming topology over all input available now:
+    one read of both topics feeds the quarantine (with reasons), the routed
+    internal and hds outputs, the exact day counts with 5 minutes of grace on
+    one shared clock (current counts, late records, finals emitted once), the
+    result-topic layout of final counts and a logged summary per batch.
+    Calling it again with the same ``out_path`` resumes from the checkpoint
+    and leaves earlier results as they are. Returns the final counts;
+    :func:`final_day_counts` computes the same table as one batch plan.
+    """
+    from authtally.streaming.jobs import stream_final_counts
+
+    return stream_final_counts(spark, base, out_path=out_path or job_dir(spark, "live_auth_counts"))
+
+
+def final_day_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Final per-tenant day counts as one batch plan: windows the clock closed by the end of input.
 
-    The whole live topology in batch form: decode and merge both topics,
-    drop late records, count per (tenant as sent, UTC day) and keep the
-    windows whose end plus 5 minutes the final clock has reached.
+    Decode and merge both topics, drop late records, count per (tenant as
+    sent, UTC day) and keep the windows whose end plus 5 minutes the final
+    clock has reached.
     """
     inp = auth_inputs(spark, base, need=["tenant_id"])
     final = inp.final_ms()
@@ -84,7 +101,7 @@ def final_count_metrics(spark: SparkSession, base: str) -> DataFrame:
 
 def encode_final_counts(spark: SparkSession, base: str) -> DataFrame:
     """Final counts in the result topic's layout: key = tenant bytes + 8-byte start, value = 8-byte count."""
-    final = live_auth_counts(spark, base)
+    final = final_day_counts(spark, base)
     return final.select(
         "tenant_id",
         "window_start",

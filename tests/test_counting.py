@@ -39,9 +39,11 @@ def test_live_auth_counts_only_closed_windows(spark, base, valid):
     want = {
         k: v for k, v in model.current_counts(valid).items() if k[1] + model.DAY_MS + model.GRACE_MS <= final
     }
-    rows = counting.live_auth_counts(spark, base).collect()
+    rows = counting.final_day_counts(spark, base).collect()
     got = {(r["tenant_id"], _ms(r["window_start"])): r["event_count"] for r in rows}
     assert got == want
+    live = counting.live_auth_counts(spark, base).collect()
+    assert {(r["tenant_id"], _ms(r["window_start"])): r["event_count"] for r in live} == want
     for r in rows:
         assert _ms(r["window_end"]) - _ms(r["window_start"]) == model.DAY_MS
 

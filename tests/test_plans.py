@@ -7,7 +7,7 @@ from authtally.plans import analysis, counting, decoding, reports, routing, user
 PYTHON_OPERATORS = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
 
 JOBS = [
-    counting.live_auth_counts,
+    counting.final_day_counts,
     counting.count_updates,
     counting.grace_sensitivity,
     decoding.decode_auth_records,
