@@ -54,3 +54,38 @@ def report_json(days: Column, tenant: Column, total: Column) -> Column:
     )
     body = F.when(F.size(entries) > 0, F.concat(head, F.lit(","), rest)).otherwise(rest)
     return F.concat(F.lit("{"), body, F.lit("}"))
+
+
+def answer_requests(requests: DataFrame, counts: DataFrame, zone: str = "UTC", broadcast: bool = False) -> DataFrame:
+    """One report per request with a tenant and a day count: days map, total and JSON.
+
+    ``requests`` has request_id, asked_at, tenant, days; ``counts`` has
+    tenant_id, window_start, event_count. A request sees the windows of
+    exactly its tenant whose start lies in [asked_at - days x 24h, end of
+    asked_at's day]; days without counts are absent and the total is 0.
+    ``broadcast`` ships the count table to the requests; pass it only for a
+    count table whose size was checked.
+    """
+    req = requests.where(F.col("tenant").isNotNull() & F.col("days").isNotNull())
+    lower, upper = trailing_bounds(F.col("asked_at"), F.col("days"), zone)
+    req = req.select("request_id", "tenant", lower.alias("lo"), upper.alias("hi"))
+    c = counts.withColumnRenamed("tenant_id", "c_tenant")
+    if broadcast:
+        c = F.broadcast(c)
+    cond = (
+        (F.col("tenant") == F.col("c_tenant"))
+        & (F.col("window_start") >= F.col("lo"))
+        & (F.col("window_start") <= F.col("hi"))
+    )
+    joined = req.join(c, cond, "left")
+    label = day_label(F.col("window_start"), zone)
+    entry = F.when(F.col("window_start").isNotNull(), F.struct(label.alias("k"), F.col("event_count").alias("v")))
+    per_request = joined.groupBy("request_id", "tenant").agg(
+        F.collect_list(entry).alias("entries"),
+        F.coalesce(F.sum("event_count"), F.lit(0)).cast("bigint").alias("total"),
+    )
+    days = F.map_from_entries(F.array_sort(F.col("entries")))
+    out = per_request.select("request_id", "tenant", days.alias("days"), "total")
+    return out.select(
+        "request_id", "tenant", "days", "total", report_json(F.col("days"), F.col("tenant"), F.col("total")).alias("report_json")
+    )

@@ -65,26 +65,8 @@ def tenant_day_report(spark: SparkSession, base: str, zone: str = "UTC") -> Data
     retention; its size is checked before it is broadcast to the requests.
     """
     counts, _ = retained_counts(spark, base)
-    counts, _ = clock.bounded_broadcast(
-        counts.select(F.col("tenant_id").alias("c_tenant"), "window_start", "event_count"), MAX_BROADCAST_COUNTS
-    )
-    req = tables.report_requests(spark, base).where(F.col("tenant").isNotNull() & F.col("days").isNotNull())
-    lower, upper = reports.trailing_bounds(F.col("asked_at"), F.col("days"), zone)
-    req = req.select("request_id", "tenant", lower.alias("lo"), upper.alias("hi"))
-    cond = (
-        (F.col("tenant") == F.col("c_tenant"))
-        & (F.col("window_start") >= F.col("lo"))
-        & (F.col("window_start") <= F.col("hi"))
-    )
-    joined = req.join(counts, cond, "left")
-    label = reports.day_label(F.col("window_start"), zone)
-    entry = F.when(F.col("window_start").isNotNull(), F.struct(label.alias("k"), F.col("event_count").alias("v")))
-    per_request = joined.groupBy("request_id", "tenant").agg(
-        F.collect_list(entry).alias("entries"),
-        F.coalesce(F.sum("event_count"), F.lit(0)).cast("bigint").alias("total"),
-    )
-    days = F.map_from_entries(F.array_sort(F.col("entries")))
-    out = per_request.select("request_id", "tenant", days.alias("days"), "total")
-    return out.select(
-        "request_id", "tenant", "days", "total", reports.report_json(F.col("days"), F.col("tenant"), F.col("total")).alias("report_json")
+    checked = clock.bounded(counts, MAX_BROADCAST_COUNTS)
+    requests = tables.report_requests(spark, base)
+    return reports.answer_requests(
+        requests, checked.table.select("tenant_id", "window_start", "event_count"), zone, broadcast=checked.broadcastable
     )
