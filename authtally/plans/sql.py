@@ -135,3 +135,89 @@ RESENT_EVENTS_SQL = VALID_AUTH_EVENTS_SQL + """
 SELECT id, count(*) AS copies, min(arrival) AS first_arrival, max(arrival) AS last_arrival
 FROM valid_auth_events GROUP BY id HAVING count(*) >= 2
 """
+
+#: Each valid record's UTC-day window.
+ASSIGN_DAY_WINDOWS_SQL = VALID_AUTH_EVENTS_SQL + """
+SELECT arrival, make_timestamp(event_ms * 1000) AS event_time, make_timestamp(window_ms * 1000) AS window_start,
+       make_timestamp((window_ms + 86400000) * 1000) AS window_end
+FROM clocked
+"""
+
+#: Running count of its window after each accepted record.
+COUNT_UPDATES_SQL = VALID_AUTH_EVENTS_SQL + """
+SELECT arrival, tenant_id, make_timestamp(window_ms * 1000) AS window_start,
+       count(*) OVER (PARTITION BY tenant_id, window_ms ORDER BY arrival
+                      RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS event_count
+FROM flagged WHERE NOT is_late
+"""
+
+#: Records accepted only thanks to the grace period.
+GRACE_SAVED_RECORDS_SQL = VALID_AUTH_EVENTS_SQL + """
+SELECT arrival, tenant_id, make_timestamp(window_ms * 1000) AS window_start
+FROM clocked WHERE window_ms + 86400000 <= clock_ms AND clock_ms < window_ms + 86400000 + 300000
+"""
+
+#: Accepted and late records for several grace periods.
+GRACE_SENSITIVITY_SQL = VALID_AUTH_EVENTS_SQL + """
+SELECT CAST(g AS INTEGER) AS grace_minutes,
+       CAST(sum(CASE WHEN window_ms + 86400000 + g * 60000 <= clock_ms THEN 0 ELSE 1 END) AS BIGINT) AS accepted,
+       CAST(sum(CASE WHEN window_ms + 86400000 + g * 60000 <= clock_ms THEN 1 ELSE 0 END) AS BIGINT) AS late
+FROM clocked, (VALUES (0), (5), (60), (360), (1440)) AS grace(g)
+GROUP BY g
+"""
+
+#: How far records trail the clock, in fixed buckets.
+LAG_HISTOGRAM_SQL = VALID_AUTH_EVENTS_SQL + """
+SELECT b.bucket, count(c.lag) AS records
+FROM (VALUES ('<1s', 0, 1000), ('1s-1m', 1000, 60000), ('1m-5m', 60000, 300000),
+             ('5m-1h', 300000, 3600000), ('1h-1d', 3600000, 86400000), ('>=1d', 86400000, 9223372036854775807))
+     AS b(bucket, lo, hi)
+LEFT JOIN (SELECT clock_ms - event_ms AS lag FROM clocked) c ON c.lag >= b.lo AND c.lag < b.hi
+GROUP BY b.bucket
+"""
+
+#: Decodable records of tenant Acme, compared without regard to case.
+FILTER_TENANT_SQL = VALID_AUTH_EVENTS_SQL + """
+SELECT arrival, tenant_id FROM valid_auth_events WHERE lower(tenant_id) = 'acme'
+"""
+
+#: Valid records routed as the branch predicates are written.
+ROUTE_AUTH_EVENTS_SQL = VALID_AUTH_EVENTS_SQL + f"""
+SELECT arrival, topic, "offset", tenant_id, {_BRANCH} AS branch FROM clocked WHERE {_BRANCH} <> 'none'
+"""
+
+#: Valid records routed as the output names suggest.
+ROUTE_AUTH_EVENTS_INTENDED_SQL = VALID_AUTH_EVENTS_SQL + """
+SELECT arrival, tenant_id, CASE WHEN lower(tenant_id) = 'acme' THEN 'internal' ELSE 'hds' END AS branch
+FROM clocked WHERE lower(tenant_id) IN ('acme', 'partner')
+"""
+
+_RETAINED = "current_counts, final_clock WHERE window_ms > final_ms - CAST(40 AS BIGINT) * 86400000"
+
+#: Acme's retained windows between 2025-03-01 00:00:00 and 2025-04-30 23:59:59.
+FETCH_TENANT_WINDOWS_SQL = VALID_AUTH_EVENTS_SQL + f"""
+SELECT make_timestamp(window_ms * 1000) AS window_start, event_count
+FROM {_RETAINED} AND tenant_id = 'Acme'
+  AND make_timestamp(window_ms * 1000) BETWEEN TIMESTAMP '2025-03-01 00:00:00' AND TIMESTAMP '2025-04-30 23:59:59'
+"""
+
+#: All tenants' retained windows from 2025-04-23 12:00 to 2025-04-30 23:59:59, labelled.
+TRAILING_DAYS_ALL_TENANTS_SQL = VALID_AUTH_EVENTS_SQL + f"""
+SELECT tenant_id, make_timestamp(window_ms * 1000) AS window_start,
+       strftime(make_timestamp(window_ms * 1000), '%Y-%m-%d') AS label, event_count
+FROM {_RETAINED}
+  AND make_timestamp(window_ms * 1000) BETWEEN TIMESTAMP '2025-04-23 12:00:00' AND TIMESTAMP '2025-04-30 23:59:59'
+"""
+
+#: Per tenant, totals of the last 1, 7 and 30 days up to the final clock's day.
+ROLLING_DAY_TOTALS_SQL = VALID_AUTH_EVENTS_SQL + f"""
+SELECT tenant_id,
+       CAST(sum(CASE WHEN age < 1 THEN event_count ELSE 0 END) AS BIGINT) AS total_1d,
+       CAST(sum(CASE WHEN age < 7 THEN event_count ELSE 0 END) AS BIGINT) AS total_7d,
+       CAST(sum(CASE WHEN age < 30 THEN event_count ELSE 0 END) AS BIGINT) AS total_30d
+FROM (SELECT tenant_id, event_count,
+             (CAST(floor(final_ms / 86400000) AS BIGINT) * 86400000 - window_ms) // 86400000 AS age
+      FROM {_RETAINED})
+WHERE age >= 0 AND age < 30
+GROUP BY tenant_id
+"""
