@@ -1,8 +1,9 @@
 """DuckDB statements that state what some jobs return, for checking them.
 
 ``valid_auth_events.sql`` decodes the auth records in plain SQL (registry-
-driven, like the jobs) and defines the shared clock; the statements below
-select from it. They run over views named after the tables.
+driven, like the jobs) and defines the shared clock; ``user_versions.sql``
+does the same for the user changelog and its validity intervals. The
+statements below select from them and run over views named after the tables.
 """
 
 from __future__ import annotations
@@ -221,3 +222,69 @@ FROM (SELECT tenant_id, event_count,
 WHERE age >= 0 AND age < 30
 GROUP BY tenant_id
 """
+
+
+def _user_prelude() -> str:
+    with open(os.path.join(_HERE, "user_versions.sql"), encoding="utf-8") as f:
+        return f.read()
+
+
+USER_VERSIONS_SQL = _user_prelude()
+
+#: Auth events and user versions in one statement (the user CTEs follow the auth ones).
+_EVENTS_AND_USERS = VALID_AUTH_EVENTS_SQL + ",\n" + USER_VERSIONS_SQL.split("WITH ", 1)[1]
+
+#: The user table: latest version per key unless it deletes.
+CURRENT_USERS_SQL = USER_VERSIONS_SQL + """
+SELECT user_id, name, last_name, tenant_id FROM latest WHERE NOT deleted
+"""
+
+#: Typed user versions, tombstones as deletions.
+DECODE_USER_RECORDS_SQL = USER_VERSIONS_SQL + """
+SELECT "offset", user_id, timezone('UTC', "timestamp") AS "timestamp", deleted, schema_id, name, last_name,
+       tenant_id, department
+FROM user_versions
+"""
+
+#: Each live version with the time it took effect and the time it was replaced.
+USER_VALIDITY_INTERVALS_SQL = USER_VERSIONS_SQL + """
+SELECT user_id, "offset", timezone('UTC', "timestamp") AS valid_from, make_timestamp(valid_to_ms * 1000) AS valid_to,
+       name, last_name
+FROM intervals WHERE NOT deleted
+"""
+
+
+#: Events joined to the user version in force at event time (live versions only).
+ENRICH_AUTH_EVENTS_SQL = _EVENTS_AND_USERS + """
+SELECT e.arrival, e.id, e.user_id, i.name, i.last_name
+FROM clocked e JOIN intervals i
+  ON e.user_id = i.user_id AND i.ts_ms <= e.event_ms AND (i.valid_to_ms IS NULL OR e.event_ms < i.valid_to_ms)
+WHERE NOT i.deleted
+"""
+
+#: Events whose user's version in force at event time is a deletion.
+DELETED_USER_ACTIVITY_SQL = _EVENTS_AND_USERS + """
+SELECT e.arrival, e.user_id, make_timestamp(e.event_ms * 1000) AS event_time,
+       timezone('UTC', i."timestamp") AS deleted_at
+FROM clocked e JOIN intervals i
+  ON e.user_id = i.user_id AND i.ts_ms <= e.event_ms AND (i.valid_to_ms IS NULL OR e.event_ms < i.valid_to_ms)
+WHERE i.deleted
+"""
+
+#: Per tenant and UTC day, events without a live user at event time.
+ENRICHMENT_MISSES_SQL = _EVENTS_AND_USERS + f"""
+SELECT e.tenant_id, CAST(make_timestamp(e.event_ms * 1000) AS DATE) AS day, count(*) AS misses
+FROM clocked e
+WHERE NOT EXISTS (
+    SELECT 1 FROM intervals i
+    WHERE i.user_id = e.user_id AND NOT i.deleted AND i.ts_ms <= e.event_ms
+      AND (i.valid_to_ms IS NULL OR e.event_ms < i.valid_to_ms))
+GROUP BY ALL
+"""
+
+#: Events joined to the final state of the user table.
+ENRICH_SNAPSHOT_SQL = _EVENTS_AND_USERS + """
+SELECT e.arrival, e.id, e.user_id, l.name, l.last_name
+FROM clocked e JOIN latest l ON e.user_id = l.user_id
+WHERE NOT l.deleted
+"""
