@@ -288,3 +288,44 @@ SELECT e.arrival, e.id, e.user_id, l.name, l.last_name
 FROM clocked e JOIN latest l ON e.user_id = l.user_id
 WHERE NOT l.deleted
 """
+
+_REASONS = VALID_AUTH_EVENTS_SQL + """,
+reasons AS (
+    SELECT h.arrival, h.topic, h."offset", h.sid,
+           CASE WHEN h.value IS NULL THEN 'null_value'
+                WHEN NOT h.hdr THEN 'bad_header'
+                WHEN NOT EXISTS (SELECT 1 FROM registered r WHERE r.subject = h.topic || '-value' AND r.schema_id = h.sid)
+                     THEN 'unknown_schema'
+                WHEN h.body IS NULL OR NOT json_valid(h.body) OR json_type(h.body) <> 'OBJECT' THEN 'malformed_json'
+                WHEN v.arrival IS NULL THEN 'nonconforming'
+                WHEN v.event_ms IS NULL THEN 'bad_event_date'
+           END AS reason
+    FROM headed h LEFT JOIN valid_auth_events v USING (arrival, topic, "offset")
+)
+"""
+
+#: Every record the counting job cannot use, with the first reason that applies.
+REJECT_QUARANTINE_SQL = _REASONS + """
+SELECT arrival, topic, "offset", reason FROM reasons WHERE reason IS NOT NULL
+"""
+
+#: Per topic and header schema id: records and how many decode.
+SCHEMA_VERSION_MIX_SQL = _REASONS + """
+SELECT topic, CASE WHEN reason IN ('null_value', 'bad_header') THEN NULL ELSE sid END AS schema_id,
+       count(*) AS records,
+       CAST(sum(CASE WHEN reason IS NULL OR reason = 'bad_event_date' THEN 1 ELSE 0 END) AS BIGINT) AS valid
+FROM reasons GROUP BY ALL
+"""
+
+#: Event time of each record that decodes, or a rejection.
+EXTRACT_EVENT_TIME_SQL = VALID_AUTH_EVENTS_SQL + """
+SELECT v.arrival, CASE WHEN d.time_from_text THEN 'eventDate' ELSE 'timestamp' END AS source,
+       make_timestamp(v.event_ms * 1000) AS event_time, v.event_ms IS NULL AS rejected
+FROM valid_auth_events v JOIN decoded d USING (arrival, topic, "offset")
+"""
+
+#: Log compaction of the user changelog: the last record per key.
+COMPACT_USER_CHANGELOG_SQL = USER_VERSIONS_SQL + """
+SELECT decode("key") AS user_id, "offset", timezone('UTC', "timestamp") AS "timestamp", value IS NULL AS deleted
+FROM u_records QUALIFY row_number() OVER (PARTITION BY "key" ORDER BY "offset" DESC) = 1
+"""
