@@ -329,3 +329,34 @@ COMPACT_USER_CHANGELOG_SQL = USER_VERSIONS_SQL + """
 SELECT decode("key") AS user_id, "offset", timezone('UTC', "timestamp") AS "timestamp", value IS NULL AS deleted
 FROM u_records QUALIFY row_number() OVER (PARTITION BY "key" ORDER BY "offset" DESC) = 1
 """
+
+#: Records that decode, typed (eventDate text not checked).
+DECODE_AUTH_RECORDS_SQL = VALID_AUTH_EVENTS_SQL + """
+SELECT arrival, topic, "offset", sid AS schema_id, id, event_date, user_id, tenant_id,
+       json_extract_string(body, '$.eventType') AS event_type, status,
+       json_extract_string(body, '$.clientIp') AS client_ip
+FROM decoded
+"""
+
+#: The streamed decode: the same records, fewer columns.
+STREAM_DECODE_AUTH_RECORDS_SQL = VALID_AUTH_EVENTS_SQL + """
+SELECT arrival, topic, "offset", sid AS schema_id, id, event_date, tenant_id, status FROM decoded
+"""
+
+#: The streamed current counts: retained windows with their end.
+STREAM_CURRENT_COUNTS_UPSERT_SQL = VALID_AUTH_EVENTS_SQL + f"""
+SELECT tenant_id, make_timestamp(window_ms * 1000) AS window_start,
+       make_timestamp((window_ms + 86400000) * 1000) AS window_end, event_count
+FROM {_RETAINED}
+"""
+
+#: Late records sent to the side output.
+STREAM_LATE_RECORDS_SQL = VALID_AUTH_EVENTS_SQL + """
+SELECT arrival, tenant_id, make_timestamp(event_ms * 1000) AS event_time, make_timestamp(window_ms * 1000) AS window_start
+FROM flagged WHERE is_late
+"""
+
+#: The streamed routing.
+STREAM_ROUTE_AUTH_EVENTS_SQL = VALID_AUTH_EVENTS_SQL + f"""
+SELECT arrival, tenant_id, {_BRANCH} AS branch FROM clocked WHERE {_BRANCH} <> 'none'
+"""
