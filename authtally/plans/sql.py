@@ -360,3 +360,96 @@ FROM flagged WHERE is_late
 STREAM_ROUTE_AUTH_EVENTS_SQL = VALID_AUTH_EVENTS_SQL + f"""
 SELECT arrival, tenant_id, {_BRANCH} AS branch FROM clocked WHERE {_BRANCH} <> 'none'
 """
+
+#: Records past the default saved positions (highest offset per topic at the lower median arrival).
+REPLAY_FROM_OFFSETS_SQL = """
+WITH records AS (SELECT DISTINCT arrival, topic, "partition", "offset" FROM auth_records),
+arrivals AS (SELECT DISTINCT arrival FROM records),
+median AS (
+    SELECT arrival AS m FROM arrivals
+    QUALIFY row_number() OVER (ORDER BY arrival) = (SELECT (count(*) + 1) // 2 FROM arrivals)
+),
+committed AS (
+    SELECT topic, max("offset") AS committed_offset FROM records, median WHERE arrival <= m GROUP BY topic
+)
+SELECT r.arrival, r.topic, r."partition", r."offset"
+FROM records r LEFT JOIN committed c USING (topic)
+WHERE c.committed_offset IS NULL OR r."offset" > c.committed_offset
+"""
+
+#: Share of failed authentications per tenant and UTC day.
+FAILURE_RATE_PER_TENANT_DAY_SQL = VALID_AUTH_EVENTS_SQL + f"""
+SELECT tenant_id, {_DAY} AS day, count(*) AS records,
+       CAST(sum(CASE WHEN lower(status) = 'failure' THEN 1 ELSE 0 END) AS BIGINT) AS failures,
+       sum(CASE WHEN lower(status) = 'failure' THEN 1 ELSE 0 END) / count(*) AS failure_rate
+FROM clocked GROUP BY ALL
+"""
+
+#: Users seen for the first time per tenant and UTC day.
+NEW_USERS_PER_TENANT_DAY_SQL = VALID_AUTH_EVENTS_SQL + """
+SELECT tenant_id, CAST(make_timestamp(first_ms * 1000) AS DATE) AS day, count(*) AS new_users
+FROM (SELECT tenant_id, user_id, min(event_ms) AS first_ms FROM clocked GROUP BY tenant_id, user_id)
+GROUP BY ALL
+"""
+
+#: Bodies conformed to the newest schema of ldap_auth_topic-value, with the first failing field's reason.
+CONFORM_EVENT_JSON_SQL = """
+WITH records AS (
+    SELECT DISTINCT topic, "partition", "offset", arrival, value FROM auth_records
+    WHERE value IS NOT NULL AND octet_length(value) >= 5
+),
+newest AS (
+    SELECT schema FROM (SELECT DISTINCT subject, version, schema FROM schema_versions)
+    WHERE subject = 'ldap_auth_topic-value' ORDER BY version DESC LIMIT 1
+),
+fields AS (
+    SELECT i AS pos, json_extract_string(f, '$.name') AS name,
+           CASE WHEN json_type(f, '$.type') = 'ARRAY' THEN CAST(json_extract(f, '$.type') AS VARCHAR[])
+                ELSE [json_extract_string(f, '$.type')] END AS types,
+           json_exists(f, '$.default') AS has_default,
+           json_extract_string(f, '$.default') AS default_text
+    FROM (SELECT i, json_extract(schema, '$.fields[' || i || ']') AS f
+          FROM newest, range(CAST(json_array_length(schema, '$.fields') AS BIGINT)) AS r(i))
+),
+bodies AS (
+    SELECT arrival, try(decode(unhex(substr(hex(value), 11)))) AS body FROM records
+),
+objects AS (
+    SELECT * FROM bodies WHERE body IS NOT NULL AND json_valid(body) AND json_type(body) = 'OBJECT'
+),
+failures AS (
+    SELECT o.arrival, f.pos,
+           CASE WHEN json_type(o.body, '$."' || f.name || '"') IS NULL THEN (CASE WHEN f.has_default THEN NULL ELSE 'missing' END)
+                WHEN json_type(o.body, '$."' || f.name || '"') = 'NULL' THEN (CASE WHEN list_contains(f.types, 'null') THEN NULL ELSE 'null' END)
+                WHEN json_type(o.body, '$."' || f.name || '"') = 'VARCHAR' AND list_contains(f.types, 'string') THEN NULL
+                WHEN (json_type(o.body, '$."' || f.name || '"') = 'BIGINT'
+                      OR (json_type(o.body, '$."' || f.name || '"') = 'UBIGINT'
+                          AND CAST(json_extract(o.body, '$."' || f.name || '"') AS UBIGINT) <= 9223372036854775807))
+                     AND (list_contains(f.types, 'long') OR list_contains(f.types, 'int')) THEN NULL
+                ELSE 'wrong_type' END AS why
+    FROM objects o, fields f
+),
+firsts AS (
+    SELECT arrival, arg_min(why, pos) AS why FROM failures WHERE why IS NOT NULL GROUP BY arrival
+),
+value_of AS (
+    SELECT o.arrival, f.name,
+           CASE WHEN json_type(o.body, '$."' || f.name || '"') IS NULL THEN f.default_text
+                ELSE json_extract_string(o.body, '$."' || f.name || '"') END AS v
+    FROM objects o, fields f
+)
+SELECT b.arrival,
+       max(CASE WHEN r.why IS NULL AND o.arrival IS NOT NULL AND v.name = 'id' THEN v.v END) AS id,
+       max(CASE WHEN r.why IS NULL AND o.arrival IS NOT NULL AND v.name = 'eventDate' THEN v.v END) AS event_date,
+       max(CASE WHEN r.why IS NULL AND o.arrival IS NOT NULL AND v.name = 'userId' THEN v.v END) AS user_id,
+       max(CASE WHEN r.why IS NULL AND o.arrival IS NOT NULL AND v.name = 'tenantId' THEN v.v END) AS tenant_id,
+       max(CASE WHEN r.why IS NULL AND o.arrival IS NOT NULL AND v.name = 'eventType' THEN v.v END) AS event_type,
+       max(CASE WHEN r.why IS NULL AND o.arrival IS NOT NULL AND v.name = 'status' THEN v.v END) AS status,
+       max(CASE WHEN r.why IS NULL AND o.arrival IS NOT NULL AND v.name = 'clientIp' THEN v.v END) AS client_ip,
+       CASE WHEN o.arrival IS NULL THEN 'malformed' ELSE max(r.why) END AS reject_reason
+FROM bodies b
+LEFT JOIN objects o USING (arrival)
+LEFT JOIN firsts r USING (arrival)
+LEFT JOIN value_of v ON v.arrival = b.arrival
+GROUP BY b.arrival, o.arrival
+"""
