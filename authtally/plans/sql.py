@@ -453,3 +453,26 @@ LEFT JOIN firsts r USING (arrival)
 LEFT JOIN value_of v ON v.arrival = b.arrival
 GROUP BY b.arrival, o.arrival
 """
+
+#: Report requests answered from the retained current counts, with the day map, total and JSON text.
+TENANT_DAY_REPORT_SQL = VALID_AUTH_EVENTS_SQL + f""",
+retained AS (SELECT tenant_id, window_ms, event_count FROM {_RETAINED}),
+requests AS (
+    SELECT request_id, tenant, epoch_us(asked_at) // 1000 - days * 86400000 AS lo_ms,
+           (epoch_us(asked_at) // 1000) - (epoch_us(asked_at) // 1000) % 86400000 + 86399000 AS hi_ms
+    FROM report_requests WHERE tenant IS NOT NULL AND days IS NOT NULL
+),
+picked AS (
+    SELECT q.request_id, q.tenant, r.window_ms, r.event_count,
+           strftime(make_timestamp(r.window_ms * 1000), '%Y-%m-%d') AS label
+    FROM requests q LEFT JOIN retained r
+      ON r.tenant_id = q.tenant AND r.window_ms >= q.lo_ms AND r.window_ms <= q.hi_ms
+)
+SELECT request_id, tenant,
+       coalesce(map_from_entries(list({{'k': label, 'v': event_count}} ORDER BY label) FILTER (WHERE label IS NOT NULL)), MAP {{}}) AS days,
+       CAST(coalesce(sum(event_count), 0) AS BIGINT) AS total,
+       '{{' || coalesce(string_agg(to_json(label) || ':' || event_count, ',' ORDER BY label) || ',', '')
+           || '"tenant":' || to_json(tenant) || ',"Total number of events":' || CAST(coalesce(sum(event_count), 0) AS BIGINT) || '}}'
+           AS report_json
+FROM picked GROUP BY request_id, tenant
+"""
