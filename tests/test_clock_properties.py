@@ -59,3 +59,39 @@ def test_running_counts_blocked_by_arrival(spark, rows):
         w = ms - ms % DAY_MS
         want[i] = sum(1 for (a2, t2, ms2) in rows if t2 == t and ms2 - ms2 % DAY_MS == w and a2 <= a)
     assert got == want
+
+
+values = st.one_of(
+    st.none(),
+    st.booleans(),
+    st.integers(min_value=-(2**70), max_value=2**70),
+    st.floats(allow_nan=False, allow_infinity=False),
+    st.text(max_size=6),
+    st.lists(st.integers(), max_size=2),
+    st.dictionaries(st.text(max_size=3), st.integers(), max_size=2),
+)
+FIELD_NAMES = ["id", "eventDate", "userId", "tenantId", "eventType", "status", "clientIp", "extra"]
+bodies = st.dictionaries(st.sampled_from(FIELD_NAMES), values, max_size=8)
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(bodies, min_size=1, max_size=40))
+def test_conformance_matches_model(spark, sf001, docs):
+    """Bodies made up for the test, checked against every registered auth schema."""
+    import json
+
+    from authtally.functions import conform as cf
+    from authtally.sources.registry import load_registry
+    from tests import model
+
+    registry = load_registry(spark, sf001)
+    schemas, _ = model.registry(sf001)
+    ids = sorted({i for t in ("ldap_auth_topic", "kerberos_auth_topic") for i in registry.ids_of(t + "-value")})
+    rows = [(json.dumps(d), sid) for d in docs for sid in ids] + [("{x", ids[0]), ("[1]", ids[0])]
+    df = spark.createDataFrame(rows, "body string, sid int")
+    got = cf.conform_frame(df, "body", "sid", {i: registry.schemas[i] for i in ids}, [("tenant_id", "tenantId")])
+    for r in got.collect():
+        reason, values_ = model.conform(r["body"].encode(), schemas[r["sid"]])
+        assert r["_reason"] == reason, (r["body"], r["sid"])
+        if reason is None:
+            assert r["tenant_id"] == values_.get("tenantId")
