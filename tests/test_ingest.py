@@ -49,3 +49,18 @@ def test_nest_audited_users(spark, odd):
         assert r["audit"]["userId"] == s["audit_user_id"] and s["audit_user_id"] is not None
         assert r["audit"]["ipAddress"] == s["ip_address"]
         assert r["audit"]["requestId"] == s["request_id"] and s["request_id"] is not None
+
+
+def test_ingest_writes_one_folder_per_topic(spark, odd):
+    import os
+    import tempfile
+
+    out = os.path.join(tempfile.mkdtemp(prefix="ingest-"), "run")
+    rows = ingest.ingest_auth_requests(spark, odd, out_path=out).collect()
+    folders = sorted(d for d in os.listdir(os.path.join(out, "topics")) if d.startswith("topic="))
+    assert folders == sorted({f"topic={r['topic']}" for r in rows})
+    written = spark.read.parquet(os.path.join(out, "topics")).collect()
+    for w in written:
+        value = bytes(w["value"])
+        assert value[0] == 0 and len(value) > 5
+        assert bytes(w["key"]).decode() == __import__("json").loads(value[5:])["id"]
