@@ -476,3 +476,17 @@ SELECT request_id, tenant,
            AS report_json
 FROM picked GROUP BY request_id, tenant
 """
+
+#: Final counts in the result topic's binary layout.
+ENCODE_FINAL_COUNTS_SQL = VALID_AUTH_EVENTS_SQL + """
+SELECT tenant_id, make_timestamp(window_ms * 1000) AS window_start,
+       encode(tenant_id) || unhex(printf('%016x', window_ms)) AS "key",
+       unhex(printf('%016x', event_count)) AS value
+FROM current_counts, final_clock WHERE window_ms + 86400000 + 300000 <= final_ms
+"""
+
+#: Both auth topics merged from the earliest record, copies once.
+MERGE_AUTH_TOPICS_SQL = """
+SELECT DISTINCT arrival, topic, "offset", decode("key") AS key_text, timezone('UTC', "timestamp") AS "timestamp", value
+FROM auth_records WHERE topic IN ('ldap_auth_topic', 'kerberos_auth_topic')
+"""
