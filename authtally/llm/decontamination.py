@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from authtally.llm.texts import table, utf8, words
 
@@ -190,13 +191,13 @@ def find_benchmark(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Null and empty texts have no words. An item of fewer than WINDOW words is one phrase.
     """
-    kind = documents.schema["doc_id"].dataType.simpleString()
+    key = StructField("doc_id", documents.schema["doc_id"].dataType)
     found = documents.select("doc_id", F.col("text").cast("string").alias("text"))
     blocks = phrase_blocks(benchmark)
     block = next(blocks)
     while block is not None:
         following = next(blocks, None)
-        found = found.mapInArrow(search_shards(documents.sparkSession.sparkContext.broadcast(block), following is None), f"doc_id {kind}, " + (FOUND if following is None else "text string, items array<string>, hits array<long>"))
+        found = found.mapInArrow(search_shards(documents.sparkSession.sparkContext.broadcast(block), following is None), StructType([key, *StructType.fromDDL(FOUND if following is None else "text string, items array<string>, hits array<long>")]))
         block = following
     return found
 
@@ -240,6 +241,20 @@ def search_shards(phrases, last: bool):
 CONTAMINATED = f"n_hit > 0 and n_hit * {round(1 / CONTAMINATED_SHARE)} >= n_words"
 
 
+#: What is left of a text around the spans found in it.
+REMAINDER = """array_join(transform(sequence(0, size(spans)), i -> substring(text,
+    if(i = 0, 0, spans[i - 1].stop) + 1,
+    cast(if(i = size(spans), length(text), spans[i].start) - if(i = 0, 0, spans[i - 1].stop) as int))), '')"""
+
+
+def without_benchmark(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """`documents` without contaminated rows; from other texts the benchmark passages are cut out. All columns stay."""
+    rows = find_benchmark(documents.select(F.struct("*").alias("doc_id"), "text"), benchmark).filter(f"not ({CONTAMINATED})")
+    text = F.col("doc_id.text")
+    cleaned = F.when(F.size("spans") == 0, text).otherwise(F.expr(REMAINDER.replace("(text", "(doc_id.text")))
+    return rows.select(*(cleaned.alias("text") if c == "text" else F.col("doc_id").getField(c).alias(c) for c in documents.columns))
+
+
 def benchmark_contamination(spark: SparkSession, base: str) -> DataFrame:
     """How much of each document is benchmark text, and of which items."""
     found = find_benchmark(table(spark, base, "documents"), table(spark, base, "benchmark"))

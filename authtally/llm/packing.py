@@ -13,6 +13,7 @@ import zlib
 from bisect import bisect_left, insort
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -31,8 +32,12 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 SPECIAL = {"<|endoftext|>": 50256}
 
 
+@lru_cache(maxsize=1)
 def load_encoding(ranks: bytes) -> tiktoken.Encoding:
-    """The byte-level BPE of a rank file: base64 token and rank on each line."""
+    """The byte-level BPE of a rank file: base64 token and rank on each line.
+
+    An encoding takes tens of megabytes, so a worker makes one and keeps it for its later tasks.
+    """
     return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks={base64.b64decode(t): int(r) for t, r in map(bytes.split, ranks.splitlines())}, special_tokens=SPECIAL)
 
 
