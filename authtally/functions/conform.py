@@ -94,9 +94,11 @@ def conform_frame(
     names = field_names(schemas)
     n = len(names)
     sid = schema_id_col
-    staged = df.selectExpr("*", f"try_parse_json({body_col}) AS _doc")
+    # The parser ignores text after a complete value. Inside an array, ahead of a marker, such text is an error.
+    whole = "coalesce(try_variant_get(_all, '$[1]', 'string') = '~end~', false) AND try_variant_get(_all, '$[2]', 'variant') IS NULL"
+    staged = df.selectExpr("*", f"try_parse_json(concat('[', {body_col}, ',\"~end~\"]')) AS _all").selectExpr("*", "try_variant_get(_all, '$[0]', 'variant') AS _doc")
     raws = [f"try_variant_get(_doc, '$[\\'{name}\\']', 'variant') AS _raw{i}" for i, name in enumerate(names)]
-    staged = staged.selectExpr("*", f"(_doc IS NOT NULL AND {body_col} RLIKE '^\\\\s*[{{]') AS _obj", *raws)
+    staged = staged.selectExpr("*", f"(_doc IS NOT NULL AND {body_col} RLIKE '^\\\\s*[{{]' AND {whole}) AS _obj", *raws)
     classes = [
         f"CASE WHEN _raw{i} IS NULL THEN NULL ELSE "
         f"regexp_extract(schema_of_variant(_raw{i}), '^[A-Z]+', 0) END AS _cls{i}"
@@ -150,5 +152,5 @@ def conform_frame(
     for out_name, field_name in outputs:
         text = texts.get(field_name, "NULL")
         values.append(f"CAST(CASE WHEN _reason IS NULL THEN {text} END AS STRING) AS {out_name}")
-    helpers = ["_doc", "_obj"] + [f"_{p}{i}" for p in ("raw", "cls", "fail") for i in range(n)]
+    helpers = ["_all", "_doc", "_obj"] + [f"_{p}{i}" for p in ("raw", "cls", "fail") for i in range(n)]
     return staged.selectExpr("*", *values).drop(*helpers)

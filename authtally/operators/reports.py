@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DAY_SECONDS = 86_400
+#: More days than lie between the first and the last date a timestamp can hold.
+MOST_DAYS = 4_000_000
 
 
 def fetch_windows(counts: DataFrame, tenant: str, start: str, end: str) -> DataFrame:
@@ -27,7 +29,11 @@ def end_of_day(now: Column, zone: str = "UTC") -> Column:
 
 
 def trailing_bounds(now: Column, days: Column, zone: str = "UTC") -> tuple[Column, Column]:
-    """[now - days * 24h, end of now's day]; the lower bound is not rounded to midnight."""
+    """[now - days * 24h, end of now's day]; the lower bound is not rounded to midnight.
+
+    Day counts beyond MOST_DAYS reach past every storable date and mean the same as that many.
+    """
+    days = F.greatest(F.least(days, F.lit(MOST_DAYS)), F.lit(-MOST_DAYS))
     lower = F.timestamp_micros(F.unix_micros(now) - days * F.lit(DAY_SECONDS * 1_000_000))
     return lower, end_of_day(now, zone)
 
@@ -39,7 +45,7 @@ def day_label(ts: Column, zone: str = "UTC") -> Column:
 def json_string(text: Column) -> Column:
     """``text`` as a JSON string literal (standard escaping, non-ASCII kept)."""
     quoted = F.to_json(F.array(text))
-    return F.regexp_extract(quoted, r"^\[(.*)\]$", 1)
+    return F.regexp_extract(quoted, r"(?s)^\[(.*)\]$", 1)
 
 
 def report_json(days: Column, tenant: Column, total: Column) -> Column:

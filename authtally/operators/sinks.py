@@ -37,6 +37,11 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), repl
     return path
 
 
+def read_back(written: DataFrame, path: str) -> DataFrame:
+    """The table at ``path`` with the columns of ``written``, also where no row was written."""
+    return written.sparkSession.read.schema(written.schema).parquet(path)
+
+
 def write_records(df: DataFrame, path: str, output_col: str) -> str:
     """Write records (key, value, timestamp and ids) to one folder per output name."""
     return write_table(df, path, partition_by=[output_col])

@@ -67,4 +67,5 @@ def materialize_counts(counts: DataFrame, path: str) -> str:
     from authtally.operators.sinks import write_table
 
     dated = counts.withColumn("window_date", F.to_date("window_start"))
-    return write_table(dated, path, partition_by=["window_date"], replace_partitions=True)
+    # One task per date, so a date is one file however many tasks counted.
+    return write_table(dated.repartition("window_date"), path, partition_by=["window_date"], replace_partitions=True)

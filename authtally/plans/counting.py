@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from authtally.functions.eventtime import DAY_MS, HOUR_MS
 from authtally.functions.wire import be_bytes, utf8_bytes
 from authtally.operators import clock, windows
+from authtally.operators.sinks import read_back
 from authtally.plans.common import auth_inputs
 from authtally.session import job_dir
 
@@ -68,8 +69,9 @@ def current_window_counts(spark: SparkSession, base: str, out_path: str | None =
     """
     inp = auth_inputs(spark, base, need=["tenant_id"])
     out = out_path or job_dir(spark, "current_window_counts")
-    windows.materialize_counts(_current_counts(inp).select(*COUNT_COLS), out)
-    return spark.read.parquet(out).select(*COUNT_COLS)
+    counts = _current_counts(inp).select(*COUNT_COLS)
+    windows.materialize_counts(counts, out)
+    return read_back(counts, out)
 
 
 def retain_windows(spark: SparkSession, base: str) -> DataFrame:

@@ -58,10 +58,11 @@ def ingest_auth_requests(spark: SparkSession, base: str, out_path: str | None =
     req = tables.ingest_requests(spark, base)
     out = out_path or job_dir(spark, "ingest_auth_requests")
     events = ingest.conformed_events(req, registry)
-    sinks.write_records(events.select("topic", "key", "value", "timestamp", "request_id"), f"{out}/topics", "topic")
+    events = events.select("topic", "key", "value", "timestamp", "request_id")
+    sinks.write_records(events, f"{out}/topics", "topic")
     rejects = req.select("request_id", ingest.tenant_reject_reason().alias("reason")).where(F.col("reason").isNotNull())
     sinks.write_table(rejects, f"{out}/rejects")
-    written = spark.read.parquet(f"{out}/topics")
+    written = sinks.read_back(events, f"{out}/topics")
     from authtally.operators.decode import decode_auth
 
     decoded = decode_auth(written.withColumn("arrival", F.col("request_id")), registry)

@@ -2,7 +2,7 @@
 
 Writers look up the newest version of a subject; readers resolve the schema id
 carried in each wire value. The registry is an export of a few rows per subject,
-so the jobs resolve it once on the driver (after checking its size) and turn
+so each job resolves its own subjects once on the driver and turns
 each schema into column expressions. Event rows never leave the executors.
 """
 
@@ -16,10 +16,6 @@ from pyspark.sql import functions as F
 
 from authtally.sources.tables import schema_versions
 
-#: A registry holds a handful of versions per subject. Jobs refuse anything
-#: larger than this, since the schemas become part of every task's plan.
-MAX_REGISTRY_ROWS = 10_000
-
 #: Subject of a topic's values, as the serializer names it.
 VALUE_SUBJECT_SUFFIX = "-value"
 
@@ -28,6 +24,10 @@ def value_subject(topic: str) -> str:
     return f"{topic}{VALUE_SUBJECT_SUFFIX}"
 
 
+#: The subjects whose schemas jobs use. However many others a registry holds, they stay where they are.
+JOB_SUBJECTS = tuple(value_subject(t) for t in ("ldap_auth_topic", "kerberos_auth_topic", "user-topic", "audited-user"))
+
+
 @dataclass(frozen=True)
 class FieldSpec:
     """One top-level field of an Avro record schema.
@@ -143,19 +143,8 @@ def latest_schemas(versions: DataFrame) -> DataFrame:
 
 
 def resolve_registry(versions: DataFrame) -> Registry:
-    """Bring the registry export to the driver and parse its schemas.
-
-    Raises if the export is larger than :data:`MAX_REGISTRY_ROWS`; the rows
-    are distinct (subject, version) entries, so repeated rows are dropped first.
-    """
-    rows = (
-        versions.select("subject", "version", "schema_id", "schema")
-        .dropDuplicates(["subject", "version"])
-        .limit(MAX_REGISTRY_ROWS + 1)
-        .collect()
-    )
-    if len(rows) > MAX_REGISTRY_ROWS:
-        raise ValueError("schema registry export is larger than expected")
+    """Bring the versions of a job's subjects to the driver and parse their schemas."""
+    rows = versions.select("subject", "version", "schema_id", "schema").dropDuplicates(["subject", "version"]).collect()
     schemas: dict[int, RecordSchema] = {}
     subjects: dict[str, dict[int, int]] = {}
     for r in rows:
@@ -166,12 +155,9 @@ def resolve_registry(versions: DataFrame) -> Registry:
     return Registry(schemas=schemas, subjects=subjects)
 
 
-_RESOLVED: dict[tuple[str, str], Registry] = {}
-
-
 def load_registry(spark: SparkSession, base: str) -> Registry:
-    """The registry below ``base``, resolved once per application."""
-    key = (spark.sparkContext.applicationId, base)
-    if key not in _RESOLVED:
-        _RESOLVED[key] = resolve_registry(schema_versions(spark, base))
-    return _RESOLVED[key]
+    """The registry below ``base`` as it is now, cut to the subjects that jobs read and write.
+
+    Each job resolves it once, so it sees every schema registered before it starts.
+    """
+    return resolve_registry(schema_versions(spark, base).where(F.col("subject").isin(*JOB_SUBJECTS)))

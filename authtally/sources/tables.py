@@ -20,17 +20,21 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
 
 
+#: Session setting that deals records out to all cores before they are decoded.
+SPREAD_SCANS = "spark.authtally.spreadScans"
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer splits than the cluster has cores.
+    """Deal the rows of a scan out to all cores where the session asks for it.
 
-    Decoding is the heavy per-row work. A large table has many files and row
-    groups, so its scan is already parallel and is left alone; a small table
-    stored as one row group would otherwise be decoded by a single task.
+    This shuffles raw values, so it is off unless :data:`SPREAD_SCANS` is
+    ``true``. It helps only small tables stored as a single row group, which
+    one task would otherwise decode alone.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    spark = df.sparkSession
+    if spark.conf.get(SPREAD_SCANS, "false").lower() != "true":
+        return df
+    return df.repartition(spark.sparkContext.defaultParallelism)
 
 
 def auth_records(spark: SparkSession, base: str) -> DataFrame:

@@ -58,7 +58,7 @@ class LiveTopology:
             extra=("branch",),
         )
         self.counter(valid.select("arrival", "tenant_id", "event_ms"), batch_id)
-        finals = exact.read_state(batch.sparkSession, self.counter.root, "finals")
+        finals = exact.read_last(batch.sparkSession, self.counter.root, "finals", batch_id + 1)
         if finals is not None:
             emitted = finals.where(F.col("batch_id") == batch_id)
             encoded = emitted.select(
