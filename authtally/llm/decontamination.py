@@ -16,13 +16,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from authtally.llm.texts import table, utf8, words
+from authtally.llm.texts import in_parts, table, utf8, words
 
 WINDOW = 13
 #: A document with this share of its words in benchmark phrases is contaminated.
 CONTAMINATED_SHARE = 1 / 20
 #: Benchmark words searched for in one pass over the shards; a larger benchmark takes more passes.
 PHRASE_WORDS = 2_000_000
+#: Bytes of text in a shard.
+SHARD = 16_000_000
 #: Every so many words, the index keeps the position of a suffix.
 SAMPLING = 8
 WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
@@ -206,7 +208,7 @@ def search_shards(phrases, last: bool):
     """Adds the finds of a block of phrases to those of earlier blocks; the last block sums them up."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches, texts=10_000, size=SHARD):
             texts = utf8(batch)
             shard = [words(t) for t in texts]
             earlier = batch.schema.get_field_index("items") >= 0

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from authtally.llm.storage import written
-from authtally.llm.texts import table, utf8, words
+from authtally.llm.texts import in_parts, table, utf8, words
 
 SHINGLE = 5
 SIMILARITY = 0.8
@@ -155,13 +155,11 @@ def hashed(rows: DataFrame, keys: dict[str, str], name: str, make) -> DataFrame:
     """`rows` with an array<long> that `make` returns for the words of each text, in place of the text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, TEXTS):
-                piece = batch.slice(at, TEXTS)
-                made = make([words(t) for t in utf8(piece)])
-                ends = np.concatenate([[0], np.cumsum([len(x) for x in made])]).astype(np.int32)
-                values = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(made) if made else [], pa.int64()))
-                yield pa.RecordBatch.from_arrays([*(piece.column(k) for k in keys), values], names=[*keys, name])
+        for batch in in_parts(batches, texts=TEXTS):
+            made = make([words(t) for t in utf8(batch)])
+            ends = np.concatenate([[0], np.cumsum([len(x) for x in made])]).astype(np.int32)
+            values = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(made) if made else [], pa.int64()))
+            yield pa.RecordBatch.from_arrays([*(batch.column(k) for k in keys), values], names=[*keys, name])
 
     return rows.select(*keys, "text").mapInArrow(run, ", ".join([*(f"{k} {t}" for k, t in keys.items()), f"{name} array<bigint>"]))
 
@@ -172,10 +170,14 @@ def verified(pairs: DataFrame, shingled: DataFrame) -> DataFrame:
     return sides.selectExpr("a", "b", "size(array_intersect(fa, fb)) as both", "size(fa) + size(fb) as every").selectExpr("a", "b", "both / (every - both) as similarity")
 
 
-def components(links: DataFrame) -> DataFrame:
-    """(text_id, component): the least id that links (a, b) lead to. Each pass also looks up the component's own component."""
+def components(links: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """(text_id, component): the least id that links (a, b) lead to, going on from `known` components of some of them.
+
+    Each pass also looks up the component's own component.
+    """
     edges = written(links.select("a", "b").unionByName(links.selectExpr("b as a", "a as b")).distinct())
-    state = written(edges.groupBy("a").agg(F.min("b").alias("b")).selectExpr("a as text_id", "least(a, b) as component"))
+    state = edges.groupBy("a").agg(F.min("b").alias("b")).selectExpr("a as text_id", "least(a, b) as component")
+    state = written(state if known is None else state.unionByName(known).groupBy("text_id").agg(F.min("component").alias("component")))
     while True:
         around = edges.join(state.selectExpr("text_id as b", "component"), "b").selectExpr("a as text_id", "component")
         least = around.unionByName(state).groupBy("text_id").agg(F.min("component").alias("component"))
@@ -199,18 +201,25 @@ def text_groups(documents: DataFrame) -> DataFrame:
     small = buckets.filter(f"n <= {SMALL}").select("bucket", "text_id")
     compared = written(small.withColumnRenamed("text_id", "a").join(small.withColumnRenamed("text_id", "b"), "bucket").filter("a < b").select("a", "b").distinct())
     links = written(verified(compared, shingled).filter(f"similarity >= {SIMILARITY}"))
+    groups = components(links)
     for turn in range(TURNS):
         # A large one is dealt anew into parts in each turn, and one text of each part is compared with
-        # the rest of it: the one with most links so far, for what others are copies of is close to all.
-        large = buckets.filter(f"n > {SMALL}").selectExpr("bucket", "text_id", f"pmod(xxhash64(text_id, {turn}), 1 + n div {PART}) as part")
+        # those of the rest that are in other groups: the one with most links so far, for what others
+        # are copies of is close to all.
         popular = links.selectExpr("a as text_id").unionByName(links.selectExpr("b as text_id")).groupBy("text_id").agg(F.count("*").alias("links"))
-        dealt = large.join(popular, "text_id", "left")
-        centres = dealt.groupBy("bucket", "part").agg(F.max(F.expr(f"struct(coalesce(links, 0) as links, xxhash64(text_id, {turn}) as h, text_id as centre)")).alias("top"))
-        pairs = large.join(centres.selectExpr("bucket", "part", "top.centre"), ["bucket", "part"]).filter("text_id != centre").selectExpr("least(centre, text_id) as a", "greatest(centre, text_id) as b").distinct()
+        known = groups.join(popular, "text_id")
+        large = written(buckets.filter(f"n > {SMALL}").join(known, "text_id", "left").selectExpr("bucket", "text_id", f"pmod(xxhash64(text_id, {turn}), 1 + n div {PART}) as part", "coalesce(component, text_id) as component", "coalesce(links, 0) as links"))
+        if large.isEmpty():
+            break
+        centres = large.groupBy("bucket", "part").agg(F.max(F.expr(f"struct(links, xxhash64(text_id, {turn}) as h, text_id as centre, component)")).alias("top")).selectExpr("bucket", "part", "top.centre", "top.component as other")
+        pairs = large.join(centres, ["bucket", "part"]).filter("component != other").selectExpr("least(centre, text_id) as a", "greatest(centre, text_id) as b").distinct()
         pairs = written(pairs.join(compared, ["a", "b"], "left_anti"))
         compared = compared.unionByName(pairs)
-        links = links.unionByName(written(verified(pairs, shingled).filter(f"similarity >= {SIMILARITY}")))
-    return components(links)
+        found = written(verified(pairs, shingled).filter(f"similarity >= {SIMILARITY}"))
+        if not found.isEmpty():
+            links = links.unionByName(found)
+            groups = components(links, groups)
+    return groups
 
 
 TEXT_ID = "unhex(md5(coalesce(text, '')))"

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +30,18 @@ def utf8(batch: pa.RecordBatch, column: str = "text") -> list[bytes]:
     return [t or b"" for t in batch.column(column).cast(pa.binary()).to_pylist()]
 
 
+def in_parts(batches: Iterable[pa.RecordBatch], column: str = "text", texts: int = 1000, size: int = 2_000_000) -> Iterator[pa.RecordBatch]:
+    """The rows of all batches in parts of at most `texts` texts and about `size` bytes, so that long texts do not pile up in memory."""
+    for batch in batches:
+        start = held = 0
+        for i, length in enumerate(pc.binary_length(batch.column(column)).to_pylist()):
+            if i > start and (i - start == texts or held + (length or 0) > size):
+                yield batch.slice(start, i - start)
+                start, held = i, 0
+            held += length or 0
+        yield batch.slice(start)
+
+
 def map_texts(docs: DataFrame, columns: dict[str, str], make: Callable[[list[bytes]], dict[str, object]], text: str = "text", key: str = "doc_id") -> DataFrame:
     """One row per document: its key, then the columns that `make` returns for a batch of texts.
 
