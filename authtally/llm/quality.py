@@ -133,7 +133,10 @@ def fit(positive: np.ndarray, unlabelled: np.ndarray) -> QualityModel:
     model.prior = estimate_prior(first[p[1::2]].sum(axis=1), first[u[1::2]].sum(axis=1)) if min(len(p), len(u)) > 1 else 0.5
     weights = fit_non_negative(p, u, FEATURES * BINS, model.prior)
     # Of the unlabelled texts, the estimated share of good ones shall lie above the threshold.
-    cut = np.quantile(weights[u].sum(axis=1), 1 - model.prior)
+    # Many can have one score, so the cut lies between two.
+    scores = np.unique(weights[u].sum(axis=1))
+    at = np.searchsorted(scores, np.quantile(weights[u].sum(axis=1), 1 - model.prior, method="lower"))
+    cut = scores[at : at + 2].mean()
     model.weights, model.intercept = weights[:-1], float(np.log(THRESHOLD / (1 - THRESHOLD)) - cut)
     return model
 
