@@ -150,7 +150,8 @@ def features_of(rows: DataFrame) -> np.ndarray:
 
     found = rows.select("text").mapInArrow(run, "f array<double>").toArrow()["f"].combine_chunks()
     made = np.asarray(found.flatten()).reshape(-1, FEATURES)
-    return made[np.lexsort(made.T)]  # the order of rows must not depend on the order of tasks
+    # An order that does not depend on that of tasks, and in which every other row is a fair half.
+    return made[np.lexsort(made.T)][np.random.default_rng(0).permutation(len(made))]
 
 
 def train(documents: DataFrame, labels: DataFrame) -> QualityModel:
