@@ -27,8 +27,8 @@ BANDS, ROWS = 24, 5
 REGISTERS = BANDS * ROWS
 #: Up to so many texts of a bucket are all compared with one another.
 SMALL = 12
-#: For larger buckets: how often they are dealt into parts, and the size of a part.
-TURNS, PART = 6, 16
+#: For larger buckets: the size of the parts that have a representative each, and how many of these a text is compared with.
+PART, REPRESENTATIVES = 16, 6
 #: Words and texts handled at a time.
 CHUNK, TEXTS = 400_000, 1000
 #: Bits of a shingle's hash that make room for the number of its text.
@@ -189,37 +189,47 @@ def components(links: DataFrame, known: DataFrame | None = None) -> DataFrame:
 
 
 def text_groups(documents: DataFrame) -> DataFrame:
-    """(text_id, component) of the texts that have near-duplicates among the other texts of `documents` (text_id, text)."""
+    """(text_id, component) of the texts that have near-duplicates among the other texts of `documents` (text_id, text).
+
+    In a small bucket every text is compared with every other. In a large one, all are compared with
+    its centre: the text that meets most others over all its buckets, as the origin of many copies
+    does. Those that this leaves in other groups are then compared with the centre of their kind and
+    with REPRESENTATIVES texts from all over the bucket.
+    """
     banded = written(hashed(documents, {"text_id": "binary"}, "bands", band_hashes).groupBy("text_id").agg(F.first("bands").alias("bands")))
     members = banded.selectExpr("text_id", "explode(bands) as bucket")
     shared = members.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1")
-    buckets = written(members.join(shared, "bucket"))
-    wanted = buckets.select("text_id").distinct()
+    # A text has at most BANDS buckets.
+    met = written(members.join(shared, "bucket").groupBy("text_id").agg(F.sum("n").alias("meets"), F.collect_list(F.struct("bucket", "n")).alias("buckets")))
+    buckets = met.selectExpr("text_id", "meets", "inline(buckets)")
     # Copies of a wanted text meet in the task that reads them, before their shingles are sent on.
-    shingled = written(hashed(documents.join(wanted, "text_id", "left_semi"), {"text_id": "binary"}, "found", occurrences).groupBy("text_id").agg(F.first("found").alias("found")))
-    # In a small bucket every text is compared with every other.
+    shingled = written(hashed(documents.join(met, "text_id", "left_semi"), {"text_id": "binary"}, "found", occurrences).groupBy("text_id").agg(F.first("found").alias("found")))
     small = buckets.filter(f"n <= {SMALL}").select("bucket", "text_id")
-    compared = written(small.withColumnRenamed("text_id", "a").join(small.withColumnRenamed("text_id", "b"), "bucket").filter("a < b").select("a", "b").distinct())
+    large = buckets.filter(f"n > {SMALL}")
+    within = small.withColumnRenamed("text_id", "a").join(small.withColumnRenamed("text_id", "b"), "bucket").filter("a < b").select("a", "b")
+    centres = large.groupBy("bucket").agg(F.max_by("text_id", F.struct("meets", "text_id")).alias("centre"))
+    compared = written(within.unionByName(ordered(large.join(centres, "bucket"), "centre")).distinct())
     links = written(verified(compared, shingled).filter(f"similarity >= {SIMILARITY}"))
     groups = components(links)
-    for turn in range(TURNS):
-        # A large one is dealt anew into parts in each turn, and one text of each part is compared with
-        # those of the rest that are in other groups: the one with most links so far, for what others
-        # are copies of is close to all.
-        popular = links.selectExpr("a as text_id").unionByName(links.selectExpr("b as text_id")).groupBy("text_id").agg(F.count("*").alias("links"))
-        known = groups.join(popular, "text_id")
-        large = written(buckets.filter(f"n > {SMALL}").join(known, "text_id", "left").selectExpr("bucket", "text_id", f"pmod(xxhash64(text_id, {turn}), 1 + n div {PART}) as part", "coalesce(component, text_id) as component", "coalesce(links, 0) as links"))
-        if large.isEmpty():
-            break
-        centres = large.groupBy("bucket", "part").agg(F.max(F.expr(f"struct(links, xxhash64(text_id, {turn}) as h, text_id as centre, component)")).alias("top")).selectExpr("bucket", "part", "top.centre", "top.component as other")
-        pairs = large.join(centres, ["bucket", "part"]).filter("component != other").selectExpr("least(centre, text_id) as a", "greatest(centre, text_id) as b").distinct()
-        pairs = written(pairs.join(compared, ["a", "b"], "left_anti"))
-        compared = compared.unionByName(pairs)
-        found = written(verified(pairs, shingled).filter(f"similarity >= {SIMILARITY}"))
-        if not found.isEmpty():
-            links = links.unionByName(found)
-            groups = components(links, groups)
-    return groups
+
+    placed = large.join(groups, "text_id", "left").selectExpr("bucket", "text_id", "meets", f"1 + n div {PART} as parts", "coalesce(component, text_id) as component")
+    placed = written(placed.withColumn("part", F.expr("pmod(xxhash64(text_id), parts)")))
+    chosen = placed.groupBy("bucket", "part").agg(F.max(F.struct("meets", "text_id", "component")).alias("top"))
+    main = chosen.groupBy("bucket").agg(F.max("top").alias("top")).selectExpr("bucket", "top.component as main")
+    apart = written(placed.join(main, "bucket").filter("component != main"))
+    if apart.isEmpty():
+        return groups
+    second = apart.groupBy("bucket").agg(F.max(F.struct("meets", "text_id", "component")).alias("top"))
+    spread = apart.withColumn("part", F.expr(f"explode(array_distinct(transform(sequence(1, {REPRESENTATIVES}), i -> pmod(xxhash64(text_id, i), parts))))"))
+    pairs = apart.drop("part").join(second, "bucket").unionByName(spread.join(chosen, ["bucket", "part"]).drop("part"))
+    pairs = ordered(pairs.filter("component != top.component"), "top.text_id").distinct().join(compared, ["a", "b"], "left_anti")
+    found = written(verified(pairs, shingled).filter(f"similarity >= {SIMILARITY}"))
+    return groups if found.isEmpty() else components(links.unionByName(found), groups)
+
+
+def ordered(pairs: DataFrame, other: str) -> DataFrame:
+    """(a, b), a < b, of the texts `text_id` and `other` of each row."""
+    return pairs.filter(f"text_id != {other}").selectExpr(f"least(text_id, {other}) as a", f"greatest(text_id, {other}) as b")
 
 
 TEXT_ID = "unhex(md5(coalesce(text, '')))"
