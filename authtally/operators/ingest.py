@@ -80,7 +80,7 @@ def latest_schema_ids(registry: Registry, topics=(LDAP_TOPIC, KERBEROS_TOPIC)) -
 
 
 def event_body(event_date: str = "event_date") -> Column:
-    """The JSON body of an event; it conforms to the newest LDAP and Kerberos schemas."""
+    """The JSON body of an event with the fields that a request can fill."""
     return F.to_json(
         F.struct(
             F.col("id"),
@@ -93,18 +93,24 @@ def event_body(event_date: str = "event_date") -> Column:
     )
 
 
-def conformed_events(requests: DataFrame, registry: Registry, user: str = DEFAULT_USER, nonce: str | None = None) -> DataFrame:
-    """Accepted requests as events with topic, schema id, record timestamp, key and wire value."""
-    from authtally.functions.wire import encode_value
+def checked_events(requests: DataFrame, registry: Registry, user: str = DEFAULT_USER, nonce: str | None = None) -> DataFrame:
+    """Every request as a decoded event with topic, schema id, record timestamp, key and wire value.
 
-    ok = requests.where(tenant_reject_reason().isNull())
-    events = stamp(route_by_auth(ok), user, nonce)
-    events = events.withColumns(
-        {
-            "schema_id": latest_schema_ids(registry),
-            "timestamp": F.timestamp_millis(F.unix_millis("received_at")),
-        }
-    )
-    return events.withColumns(
-        {"key": F.encode(F.col("id"), "UTF-8"), "value": encode_value(F.col("schema_id"), event_body())}
+    ``reason`` is null for events to publish. Otherwise it names what is wrong
+    with the tenant, or why the body does not decode under the newest schema of
+    its topic, such as a required field that requests cannot fill.
+    """
+    from authtally.functions.wire import encode_value
+    from authtally.operators.decode import decode_auth
+
+    events = stamp(route_by_auth(requests), user, nonce)
+    records = events.select(
+        "request_id",
+        "tenant",
+        F.col("request_id").alias("arrival"),
+        "topic",
+        F.timestamp_millis(F.unix_millis("received_at")).alias("timestamp"),
+        F.encode(F.col("id"), "UTF-8").alias("key"),
+        encode_value(latest_schema_ids(registry), event_body()).alias("value"),
     )
+    return decode_auth(records, registry).withColumn("reason", F.coalesce(tenant_reject_reason(), F.col("reason")))

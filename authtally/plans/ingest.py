@@ -50,17 +50,18 @@ def ingest_auth_requests(spark: SparkSession, base: str, out_path: str | None =
     """Conform accepted requests to their topic's newest schema and publish them.
 
     Records go to one folder per topic, keyed by event id, with record
-    timestamp = eventDate and the wire value; rejects go to their own folder.
+    timestamp = eventDate and the wire value; requests without a tenant, and
+    events that the newest schema does not accept, go to a folder of rejects.
     The schema registry is resolved once for the whole job.
     """
     apply_recommended_conf(spark)
     registry = load_registry(spark, base)
     req = tables.ingest_requests(spark, base)
     out = out_path or job_dir(spark, "ingest_auth_requests")
-    events = ingest.conformed_events(req, registry)
-    events = events.select("topic", "key", "value", "timestamp", "request_id")
+    checked = ingest.checked_events(req, registry)
+    events = checked.where(F.col("reason").isNull()).select("topic", "key", "value", "timestamp", "request_id")
     sinks.write_records(events, f"{out}/topics", "topic")
-    rejects = req.select("request_id", ingest.tenant_reject_reason().alias("reason")).where(F.col("reason").isNotNull())
+    rejects = checked.where(F.col("reason").isNotNull()).select("request_id", "reason")
     sinks.write_table(rejects, f"{out}/rejects")
     written = sinks.read_back(events, f"{out}/topics")
     from authtally.operators.decode import decode_auth

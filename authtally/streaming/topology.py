@@ -7,8 +7,8 @@ One read of both auth topics feeds every output, micro-batch by micro-batch:
   unchanged;
 * exact day counts with grace are kept (see ``streaming.exact``): current
   counts, late records, and the final count of each day emitted once;
-* final counts are also written in the result topic's binary layout; their
-  number and total are observed on that write (no extra job) and logged.
+* final counts are also written in the result topic's binary layout; each
+  tenant and count is logged, after their number and total.
 
 All per-batch outputs are written once under the batch id, so a batch
 replayed after a failure finds its committed output and writes nothing; the
@@ -75,4 +75,8 @@ class LiveTopology:
             if self._write(encoded, "result", batch_id):
                 metrics = observed.get
                 LOG.info("batch %s: %s final windows, %s records", batch_id, metrics["windows"], metrics["total"])
+                if metrics["windows"] and LOG.isEnabledFor(logging.INFO):
+                    # One partition at a time, so memory stays bounded however many windows close.
+                    for row in emitted.select("tenant_id", "event_count").toLocalIterator():
+                        LOG.info("tenant %s: %s", row["tenant_id"], row["event_count"])
         batch.unpersist()
