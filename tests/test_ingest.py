@@ -64,3 +64,26 @@ def test_ingest_writes_one_folder_per_topic(spark, odd):
         value = bytes(w["value"])
         assert value[0] == 0 and len(value) > 5
         assert bytes(w["key"]).decode() == __import__("json").loads(value[5:])["id"]
+
+
+def test_events_that_the_newest_schema_rejects_are_not_published(spark, odd, tmp_path):
+    import json
+    import shutil
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    versions = pq.read_table(f"{odd}/schema_versions.parquet")
+    newest = max((r for r in versions.to_pylist() if r["subject"] == "ldap_auth_topic-value"), key=lambda r: r["version"])
+    text = next(k for k, v in newest.items() if isinstance(v, str) and v.lstrip().startswith("{"))
+    schema = json.loads(newest[text])
+    schema["fields"].append({"name": "realm", "type": "string"})
+    later = newest | {"version": newest["version"] + 1, "schema_id": 9_999, text: json.dumps(schema)}
+    pq.write_table(pa.concat_tables([versions, pa.Table.from_pylist([later], versions.schema)]), tmp_path / "schema_versions.parquet")
+    shutil.copy(f"{odd}/ingest_requests.parquet", tmp_path)
+    out = str(tmp_path / "out")
+    published = ingest.ingest_auth_requests(spark, str(tmp_path), out).collect()
+    assert published and {r["topic"] for r in published} == {"kerberos_auth_topic"}
+    rejects = {r["request_id"]: r["reason"] for r in spark.read.parquet(f"{out}/rejects").collect()}
+    ldap = {r["request_id"] for r in model.read(odd, "ingest_requests") if r["tenant"] and r["auth"] == "ldap"}
+    assert ldap and {rejects[i] for i in ldap} == {"nonconforming"}
