@@ -207,7 +207,7 @@ def text_groups(documents: DataFrame) -> DataFrame:
     small = buckets.filter(f"n <= {SMALL}").select("bucket", "text_id")
     large = buckets.filter(f"n > {SMALL}")
     within = small.withColumnRenamed("text_id", "a").join(small.withColumnRenamed("text_id", "b"), "bucket").filter("a < b").select("a", "b")
-    centres = large.groupBy("bucket").agg(F.max_by("text_id", F.struct("meets", "text_id")).alias("centre"))
+    centres = written(large.groupBy("bucket").agg(F.max_by("text_id", F.struct("meets", "text_id")).alias("centre")))
     compared = written(within.unionByName(ordered(large.join(centres, "bucket"), "centre")).distinct())
     links = written(verified(compared, shingled).filter(f"similarity >= {SIMILARITY}"))
     groups = components(links)
@@ -244,7 +244,8 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     rows = documents.selectExpr("doc_id", f"{TEXT_ID} as text_id", "monotonically_increasing_id() as row_id")
     groups = text_groups(documents.selectExpr(f"{TEXT_ID} as text_id", "text"))
     placed = written(rows.join(groups, "text_id", "left").selectExpr("doc_id", "row_id", "coalesce(component, text_id) as component"))
-    classes = placed.groupBy("component").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("n_copies"), F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_id")).alias("first"))
+    # A table of its own, as the centres are: a join with it can split the rows of a very large group.
+    classes = written(placed.groupBy("component").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("n_copies"), F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_id")).alias("first")))
     return placed.join(classes, "component").selectExpr("row_id", "doc_id", "class_id", "n_copies", "row_id = first.row_id as keep")
 
 
