@@ -117,6 +117,19 @@ def test_near_duplicate_groups_equal_brute_force(spark):
     assert near_duplicates.without_near_duplicates(docs(spark, rows)).count() == len(set(want.values()))
 
 
+def test_many_near_copies_form_one_group_each(spark):
+    # Far more copies than a bucket compares with one another; each differs from its origin in one word.
+    rng = random.Random(5)
+    rows = []
+    for family in range(3):
+        origin = [f"w{rng.randrange(10**6)}" for _ in range(120)]
+        for copy in range(60):
+            at = rng.randrange(120)
+            rows.append((family * 60 + copy, " ".join([*origin[:at], f"new{copy}", *origin[at + 1 :]]) if copy else " ".join(origin)))
+    got = near_duplicates.near_duplicates(docs(spark, rows)).collect()
+    assert {r["doc_id"]: r["class_id"] for r in got} == {i: i // 60 * 60 for i, _ in rows}
+
+
 def test_signatures_estimate_weighted_similarity():
     rng = random.Random(4)
     a = [b"%d" % rng.randrange(50) for _ in range(300)]
