@@ -27,8 +27,6 @@ BANDS, ROWS = 24, 5
 REGISTERS = BANDS * ROWS
 #: Up to so many texts of a bucket are all compared with one another.
 SMALL = 12
-#: For larger buckets: the size of the parts that have a representative each, and how many of these a text is compared with.
-PART, REPRESENTATIVES = 16, 6
 #: Words and texts handled at a time.
 CHUNK, TEXTS = 400_000, 1000
 #: Bits of a shingle's hash that make room for the number of its text.
@@ -193,8 +191,7 @@ def text_groups(documents: DataFrame) -> DataFrame:
 
     In a small bucket every text is compared with every other. In a large one, all are compared with
     its centre: the text that meets most others over all its buckets, as the origin of many copies
-    does. Those that this leaves in other groups are then compared with the centre of their kind and
-    with REPRESENTATIVES texts from all over the bucket.
+    does. This puts most of them into one group, and `left_over` finds what else could be alike.
     """
     banded = written(hashed(documents, {"text_id": "binary"}, "bands", band_hashes).groupBy("text_id").agg(F.first("bands").alias("bands")))
     members = banded.selectExpr("text_id", "explode(bands) as bucket")
@@ -208,28 +205,42 @@ def text_groups(documents: DataFrame) -> DataFrame:
     large = buckets.filter(f"n > {SMALL}")
     within = small.withColumnRenamed("text_id", "a").join(small.withColumnRenamed("text_id", "b"), "bucket").filter("a < b").select("a", "b")
     centres = written(large.groupBy("bucket").agg(F.max_by("text_id", F.struct("meets", "text_id")).alias("centre")))
-    compared = written(within.unionByName(ordered(large.join(centres, "bucket"), "centre")).distinct())
-    links = written(verified(compared, shingled).filter(f"similarity >= {SIMILARITY}"))
+    centred = written(large.join(centres, "bucket").selectExpr("bucket", "text_id", "least(text_id, centre) as a", "greatest(text_id, centre) as b"))
+    compared = written(verified(within.unionByName(centred.filter("a < b").select("a", "b")).distinct(), shingled))
+    links = compared.filter(f"similarity >= {SIMILARITY}")
     groups = components(links)
 
-    placed = large.join(groups, "text_id", "left").selectExpr("bucket", "text_id", "meets", f"1 + n div {PART} as parts", "coalesce(component, text_id) as component")
-    placed = written(placed.withColumn("part", F.expr("pmod(xxhash64(text_id), parts)")))
-    chosen = placed.groupBy("bucket", "part").agg(F.max(F.struct("meets", "text_id", "component")).alias("top"))
-    main = chosen.groupBy("bucket").agg(F.max("top").alias("top")).selectExpr("bucket", "top.component as main")
-    apart = written(placed.join(main, "bucket").filter("component != main"))
-    if apart.isEmpty():
+    placed = centred.join(compared, ["a", "b"], "left").join(groups, "text_id", "left")
+    placed = written(placed.selectExpr("bucket", "text_id", "coalesce(similarity, 1) as to_centre", "coalesce(component, text_id) as component"))
+    pairs = left_over(placed, shingled)
+    if pairs.isEmpty():
         return groups
-    second = apart.groupBy("bucket").agg(F.max(F.struct("meets", "text_id", "component")).alias("top"))
-    spread = apart.withColumn("part", F.expr(f"explode(array_distinct(transform(sequence(1, {REPRESENTATIVES}), i -> pmod(xxhash64(text_id, i), parts))))"))
-    pairs = apart.drop("part").join(second, "bucket").unionByName(spread.join(chosen, ["bucket", "part"]).drop("part"))
-    pairs = ordered(pairs.filter("component != top.component"), "top.text_id").distinct().join(compared, ["a", "b"], "left_anti")
     found = written(verified(pairs, shingled).filter(f"similarity >= {SIMILARITY}"))
     return groups if found.isEmpty() else components(links.unionByName(found), groups)
 
 
-def ordered(pairs: DataFrame, other: str) -> DataFrame:
-    """(a, b), a < b, of the texts `text_id` and `other` of each row."""
-    return pairs.filter(f"text_id != {other}").selectExpr(f"least(text_id, {other}) as a", f"greatest(text_id, {other}) as b")
+def left_over(placed: DataFrame, shingled: DataFrame) -> DataFrame:
+    """Pairs (a, b) of texts that share a bucket but no group yet and that may still be similar enough.
+
+    Texts outside the bucket's largest group are set against all others of the bucket. Two bounds,
+    neither of which drops a pair that is similar enough, keep these few: texts overlap at most in
+    the shingles that each shares with any text at all, and, as 1 - similarity is a distance, their
+    similarities to the bucket's centre differ by no more than 1 - SIMILARITY.
+    """
+    kinds = placed.groupBy("bucket", "component").agg(F.count("*").alias("n")).groupBy("bucket")
+    mixed = written(kinds.agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("kinds")).filter("kinds > 1"))
+    placed = placed.join(mixed, "bucket")
+    sets = shingled.join(placed.select("text_id").distinct(), "text_id")
+    single = sets.selectExpr("text_id", "explode(found) as shingle").groupBy("shingle").agg(F.count("*").alias("n"), F.first("text_id").alias("text_id")).filter("n = 1")
+    own = single.groupBy("text_id").agg(F.count("*").alias("own"))
+    sizes = sets.selectExpr("text_id", "size(found) as size").join(own, "text_id", "left").selectExpr("text_id", "size", "size - coalesce(own, 0) as common")
+    # A text's partner has at least SIMILARITY of its shingles.
+    open_ = written(placed.join(sizes.filter(f"common >= {SIMILARITY} * size - 1e-6"), "text_id"))
+    one = open_.filter("component != main").selectExpr("bucket", "text_id as a", "component as ca", "to_centre as ta", "size as na", "common as sa")
+    other = open_.selectExpr("bucket", "text_id as b", "component as cb", "to_centre as tb", "size as nb", "common as sb", "main")
+    near = f"abs(ta - tb) <= {1 - SIMILARITY} + 1e-9 and {1 + SIMILARITY} * least(sa, sb) >= {SIMILARITY} * (na + nb) - 1e-6"
+    pairs = one.join(other, "bucket").filter(f"ca != cb and (cb = main or a < b) and {near}")
+    return written(pairs.selectExpr("least(a, b) as a", "greatest(a, b) as b").distinct())
 
 
 TEXT_ID = "unhex(md5(coalesce(text, '')))"

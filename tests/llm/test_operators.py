@@ -91,15 +91,8 @@ def test_held_out_quality(spark):
     assert right >= 0.95 * 500
 
 
-def test_near_duplicate_groups_equal_brute_force(spark):
-    rng = random.Random(2)
-    rows = []
-    for base in range(12):
-        text = [f"w{rng.randrange(300)}" for _ in range(rng.choice([3, 60, 200]))]
-        for copy in range(rng.choice([1, 2, 5])):
-            changed = [w if rng.random() > 0.02 * copy else "new" for w in text]
-            rows.append((len(rows), " ".join(changed)))
-    rows += [(100, None), (101, ""), (102, "?!"), (103, rows[0][1])]
+def least_of_group(rows):
+    """The least id that links between similar texts lead to, with all pairs compared."""
 
     def shingles(t):
         w = words((t or "").encode())
@@ -112,11 +105,40 @@ def test_near_duplicate_groups_equal_brute_force(spark):
             if i < j and ((a or "") == (b or "") or (x | y).total() and (x & y).total() >= 0.8 * (x | y).total()):
                 old, new = group[j], group[i]
                 group = {k: new if g == old else g for k, g in group.items()}
-    want = {i: min(k for k, g in group.items() if g == group[i]) for i in group}
+    return {i: min(k for k, g in group.items() if g == group[i]) for i in group}
+
+
+def test_near_duplicate_groups_equal_brute_force(spark):
+    rng = random.Random(2)
+    rows = []
+    for base in range(12):
+        text = [f"w{rng.randrange(300)}" for _ in range(rng.choice([3, 60, 200]))]
+        for copy in range(rng.choice([1, 2, 5])):
+            changed = [w if rng.random() > 0.02 * copy else "new" for w in text]
+            rows.append((len(rows), " ".join(changed)))
+    rows += [(100, None), (101, ""), (102, "?!"), (103, rows[0][1])]
+    want = least_of_group(rows)
     assert {r["doc_id"]: r["class_id"] for r in near_duplicates.near_duplicates(docs(spark, rows)).collect()} == want
     assert near_duplicates.without_near_duplicates(docs(spark, rows)).count() == len(set(want.values()))
 
 
+def test_large_buckets_lose_no_link(spark):
+    # Texts drift away from their origin copy by copy, so that far ones are linked by others only.
+    rng = random.Random(8)
+    rows = []
+    for family in range(2):
+        made = [[f"w{rng.randrange(10**6)}" for _ in range(130)]]
+        for copy in range(90):
+            text = list(rng.choice(made))
+            for at in rng.sample(range(130), rng.choice([1, 2, 3, 4])):
+                text[at] = f"new{rng.randrange(10**6)}"
+            made.append(text)
+        rows += [(len(rows) + i, " ".join(t)) for i, t in enumerate(made)]
+    want = least_of_group(rows)
+    assert 2 < len(set(want.values())) < len(rows)
+    assert {r["doc_id"]: r["class_id"] for r in near_duplicates.near_duplicates(docs(spark, rows)).collect()} == want
+
+
 def test_many_near_copies_form_one_group_each(spark):
     # Far more copies than a bucket compares with one another; each differs from its origin in one word.
     rng = random.Random(5)
