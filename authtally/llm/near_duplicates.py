@@ -163,9 +163,9 @@ def hashed(rows: DataFrame, keys: dict[str, str], name: str, make) -> DataFrame:
 
 
 def verified(pairs: DataFrame, shingled: DataFrame) -> DataFrame:
-    """`pairs` (a, b) with `similarity`, the exact overlap of their shingle multisets."""
+    """`pairs` (a, b) with `both`, the number of shingles that they share, and `similarity`, the exact overlap of their shingle multisets."""
     sides = pairs.join(shingled.selectExpr("text_id as a", "found as fa"), "a").join(shingled.selectExpr("text_id as b", "found as fb"), "b")
-    return sides.selectExpr("a", "b", "size(array_intersect(fa, fb)) as both", "size(fa) + size(fb) as every").selectExpr("a", "b", "both / (every - both) as similarity")
+    return sides.selectExpr("a", "b", "size(array_intersect(fa, fb)) as both", "size(fa) + size(fb) as every").selectExpr("a", "b", "both", "both / (every - both) as similarity")
 
 
 def components(links: DataFrame, known: DataFrame | None = None) -> DataFrame:
@@ -211,7 +211,7 @@ def text_groups(documents: DataFrame) -> DataFrame:
     groups = components(links)
 
     placed = centred.join(compared, ["a", "b"], "left").join(groups, "text_id", "left")
-    placed = written(placed.selectExpr("bucket", "text_id", "coalesce(similarity, 1) as to_centre", "coalesce(component, text_id) as component"))
+    placed = written(placed.selectExpr("bucket", "text_id", "both as in_centre", "coalesce(component, text_id) as component"))
     pairs = left_over(placed, shingled)
     if pairs.isEmpty():
         return groups
@@ -222,10 +222,11 @@ def text_groups(documents: DataFrame) -> DataFrame:
 def left_over(placed: DataFrame, shingled: DataFrame) -> DataFrame:
     """Pairs (a, b) of texts that share a bucket but no group yet and that may still be similar enough.
 
-    Texts outside the bucket's largest group are set against all others of the bucket. Two bounds,
-    neither of which drops a pair that is similar enough, keep these few: texts overlap at most in
-    the shingles that each shares with any text at all, and, as 1 - similarity is a distance, their
-    similarities to the bucket's centre differ by no more than 1 - SIMILARITY.
+    Texts outside the bucket's largest group are set against all others of the bucket. A bound that
+    no similar pair exceeds keeps these few: two texts share at most the shingles that the one with
+    fewer of them shares with the bucket's centre, and outside the centre at most those that the one
+    with fewer of them shares with any text at all. `in_centre` is null for the centre itself, which
+    has been compared with all.
     """
     kinds = placed.groupBy("bucket", "component").agg(F.count("*").alias("n")).groupBy("bucket")
     mixed = written(kinds.agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("kinds")).filter("kinds > 1"))
@@ -235,10 +236,10 @@ def left_over(placed: DataFrame, shingled: DataFrame) -> DataFrame:
     own = single.groupBy("text_id").agg(F.count("*").alias("own"))
     sizes = sets.selectExpr("text_id", "size(found) as size").join(own, "text_id", "left").selectExpr("text_id", "size", "size - coalesce(own, 0) as common")
     # A text's partner has at least SIMILARITY of its shingles.
-    open_ = written(placed.join(sizes.filter(f"common >= {SIMILARITY} * size - 1e-6"), "text_id"))
-    one = open_.filter("component != main").selectExpr("bucket", "text_id as a", "component as ca", "to_centre as ta", "size as na", "common as sa")
-    other = open_.selectExpr("bucket", "text_id as b", "component as cb", "to_centre as tb", "size as nb", "common as sb", "main")
-    near = f"abs(ta - tb) <= {1 - SIMILARITY} + 1e-9 and {1 + SIMILARITY} * least(sa, sb) >= {SIMILARITY} * (na + nb) - 1e-6"
+    open_ = written(placed.filter("in_centre is not null").join(sizes.filter(f"common >= {SIMILARITY} * size - 1e-6"), "text_id"))
+    one = open_.filter("component != main").selectExpr("bucket", "text_id as a", "component as ca", "size as na", "in_centre as ia", "common - in_centre as oa")
+    other = open_.selectExpr("bucket", "text_id as b", "component as cb", "size as nb", "in_centre as ib", "common - in_centre as ob", "main")
+    near = f"{1 + SIMILARITY} * (least(ia, ib) + least(oa, ob)) >= {SIMILARITY} * (na + nb) - 1e-6"
     pairs = one.join(other, "bucket").filter(f"ca != cb and (cb = main or a < b) and {near}")
     return written(pairs.selectExpr("least(a, b) as a", "greatest(a, b) as b").distinct())
 
