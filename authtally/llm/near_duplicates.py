@@ -247,13 +247,14 @@ def left_over(placed: DataFrame, shingled: DataFrame) -> DataFrame:
 TEXT_ID = "unhex(md5(coalesce(text, '')))"
 
 
-def near_duplicates(documents: DataFrame) -> DataFrame:
+def near_duplicates(documents: DataFrame, row_id: str = "monotonically_increasing_id()") -> DataFrame:
     """(row_id, doc_id, class_id, n_copies): each row's group, named by the least doc_id in it.
 
     Equal texts, null and empty ones among them, are copies; texts without words have no other
-    near-duplicates. `row_id` tells repeated rows apart and `keep` marks one row of each group.
+    near-duplicates. `row_id` tells repeated rows apart and `keep` marks one row of each group. Rows
+    are numbered anew in each scan, so a caller who looks them up gives a stored column as `row_id`.
     """
-    rows = documents.selectExpr("doc_id", f"{TEXT_ID} as text_id", "monotonically_increasing_id() as row_id")
+    rows = documents.selectExpr("doc_id", f"{TEXT_ID} as text_id", f"{row_id} as row_id")
     groups = text_groups(documents.selectExpr(f"{TEXT_ID} as text_id", "text"))
     placed = written(rows.join(groups, "text_id", "left").selectExpr("doc_id", "row_id", "coalesce(component, text_id) as component"))
     # A table of its own, as the centres are: a join with it can split the rows of a very large group.
@@ -262,9 +263,14 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
 
 
 def without_near_duplicates(documents: DataFrame) -> DataFrame:
-    """One row of each group of near-duplicates, the one with the least doc_id, with all its columns."""
-    kept = near_duplicates(documents).filter("keep").selectExpr("row_id as `kept row`")
-    return documents.withColumn("kept row", F.monotonically_increasing_id()).join(kept, "kept row", "left_semi").drop("kept row")
+    """One row of each group of near-duplicates, the one with the least doc_id, with all its columns.
+
+    The rows are stored with their numbers: another scan may split the files differently and number
+    other rows the same.
+    """
+    numbered = written(documents.withColumn("kept row", F.monotonically_increasing_id()))
+    kept = near_duplicates(numbered, "`kept row`").filter("keep").selectExpr("row_id as `kept row`")
+    return numbered.join(kept, "kept row", "left_semi").drop("kept row")
 
 
 def near_duplicate_documents(spark: SparkSession, base: str) -> DataFrame:

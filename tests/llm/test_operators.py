@@ -122,6 +122,19 @@ def test_near_duplicate_groups_equal_brute_force(spark):
     assert near_duplicates.without_near_duplicates(docs(spark, rows)).count() == len(set(want.values()))
 
 
+def test_kept_rows_do_not_depend_on_file_splits(spark, tmp_path):
+    path, splits = str(tmp_path / "documents"), "spark.sql.files.minPartitionNum"
+    rows = [(i, f"copy {i // 2 % 3}" if i % 2 else f"text number {i} alone") for i in range(64)]
+    docs(spark, rows).repartition(16, "doc_id").write.parquet(path)
+    try:
+        spark.conf.set(splits, "16")
+        kept = near_duplicates.without_near_duplicates(spark.read.parquet(path))
+        spark.conf.set(splits, "1")  # as if most cores had gone in between
+        assert sorted(r["doc_id"] for r in kept.collect()) == sorted([*range(0, 64, 2), 1, 3, 5])
+    finally:
+        spark.conf.unset(splits)
+
+
 def test_large_buckets_lose_no_link(spark):
     # Texts drift away from their origin copy by copy, so that far ones are linked by others only.
     rng = random.Random(8)
