@@ -14,6 +14,7 @@ from bisect import bisect_left, insort
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,17 +22,25 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from authtally.llm.storage import written
 from authtally.llm.texts import table
 
 CAPACITY = 2048
 END_OF_DOCUMENT = 0
-RANKS_FILE = "byte_bpe_50k.tiktoken"
+RANKS_FILE, TOKENIZER_FILE = "byte_bpe_50k.tiktoken", "byte_bpe_50k.json"
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPECIAL = {"<|endoftext|>": 50256}
 
 
+class Vocabulary(NamedTuple):
+    """The contents of two files with the same byte-level BPE: ranks for tiktoken, JSON for tokenizers."""
+
+    ranks: bytes
+    tokenizer: bytes
+
+
 @lru_cache(maxsize=1)
 def load_encoding(ranks: bytes) -> tiktoken.Encoding:
     """The byte-level BPE of a rank file: base64 token and rank on each line.
@@ -41,13 +50,26 @@ def load_encoding(ranks: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks={base64.b64decode(t): int(r) for t, r in map(bytes.split, ranks.splitlines())}, special_tokens=SPECIAL)
 
 
+@lru_cache(maxsize=1)
+def load_tokenizer(content: bytes) -> Tokenizer:
+    return Tokenizer.from_buffer(content)
+
+
+def token_ids(text: str, vocabulary: Vocabulary) -> np.ndarray:
+    """The ids of a text. tiktoken is the faster library, but gives up on about a million white-space characters in a row."""
+    try:
+        return load_encoding(vocabulary.ranks).encode_to_numpy(text, allowed_special="all")
+    except ValueError:
+        return np.array(load_tokenizer(vocabulary.tokenizer).encode(text, add_special_tokens=False).ids, np.uint32)
+
+
 def cut(tokens: int, capacity: int = CAPACITY) -> list[tuple[int, int]]:
     """(start, length) of the pieces of a document: full ones, and what is left over first."""
     first = tokens % capacity
     return [(0, first)] * (first > 0) + [(at, capacity) for at in range(first, tokens, capacity)]
 
 
-def token_pieces(documents: DataFrame, ranks: bytes, capacity: int = CAPACITY) -> DataFrame:
+def token_pieces(documents: DataFrame, vocabulary: Vocabulary, capacity: int = CAPACITY) -> DataFrame:
     """(doc_id, piece, start, length, ids_crc32, block, nth): the tokenised pieces of every text.
 
     `nth` numbers the pieces of equal length within `block`, the task that cut them.
@@ -55,11 +77,11 @@ def token_pieces(documents: DataFrame, ranks: bytes, capacity: int = CAPACITY) -
     kind = documents.schema["doc_id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding, seen, block = load_encoding(ranks), np.zeros(capacity + 1, np.int64), TaskContext.get().partitionId()
+        seen, block = np.zeros(capacity + 1, np.int64), TaskContext.get().partitionId()
         for batch in batches:
             rows, made = [], []
             for row, text in enumerate(batch.column("text").to_pylist()):
-                ids = np.append(encoding.encode_to_numpy(text or "", allowed_special="all"), END_OF_DOCUMENT).astype("<u4")
+                ids = np.append(token_ids(text or "", vocabulary), END_OF_DOCUMENT).astype("<u4")
                 for piece, (start, length) in enumerate(cut(len(ids), capacity)):
                     rows.append(row)
                     made.append((piece, start, length, zlib.crc32(ids[start : start + length]), block, seen[length]))
@@ -161,13 +183,13 @@ def place(length: np.ndarray, rank: np.ndarray, slots: np.ndarray) -> tuple[np.n
     return sequence + (rank - first) // per, offset + (rank - first) % per * length
 
 
-def pack(documents: DataFrame, ranks: bytes, capacity: int = CAPACITY) -> DataFrame:
+def pack(documents: DataFrame, vocabulary: Vocabulary, capacity: int = CAPACITY) -> DataFrame:
     """Every piece of every document with its place: doc_id, piece, start, length, ids_crc32, sequence_id, offset.
 
     A null or empty text is a piece of one token, the end of the document. Repeated rows are packed
     as often as they occur. Pieces are kept in a table in shared storage, so each is tokenised once.
     """
-    pieces = written(token_pieces(documents, ranks, capacity))
+    pieces = written(token_pieces(documents, vocabulary, capacity))
     sizes = pieces.groupBy("block", "length").agg(F.count("*").alias("n"))
     plan = Plan({r["length"]: r["n"] for r in sizes.groupBy("length").agg(F.sum("n").alias("n")).collect()}, capacity)
     slots = np.array(sorted(plan.slots), np.int64).reshape(-1, 5)
@@ -184,10 +206,13 @@ def pack(documents: DataFrame, ranks: bytes, capacity: int = CAPACITY) -> DataFr
     return ranked.mapInArrow(run, f"doc_id {kind}, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long")
 
 
-def read_ranks(folder: str | None = None) -> bytes:
-    """The rank file in `folder`, by default the one that TOKENIZER_DIR names. Tasks get its content, not its path."""
-    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], RANKS_FILE), "rb") as f:
-        return f.read()
+def read_ranks(folder: str | None = None) -> Vocabulary:
+    """The vocabulary files in `folder`, by default the one that TOKENIZER_DIR names. Tasks get their contents, not their paths."""
+    contents = []
+    for name in (RANKS_FILE, TOKENIZER_FILE):
+        with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as f:
+            contents.append(f.read())
+    return Vocabulary(*contents)
 
 
 def packed_documents(spark: SparkSession, base: str) -> DataFrame:

@@ -187,6 +187,13 @@ def test_packing_round_trip(spark):
     assert pieces.sequence_id.nunique() <= 1.05 * sum(size.values()) / packing.CAPACITY + 1
 
 
+def test_long_white_space_is_packed(spark):
+    text = "a" + " " * 2_000_000 + "b <|endoftext|>"
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    pieces = packing.pack(docs(spark, [(1, text), (2, "short")]), packing.read_ranks())
+    assert pieces.filter("doc_id = 1").groupBy().sum("length").first()[0] == len(tokenizer.encode(text, add_special_tokens=False).ids) + 1
+
+
 def test_model_beats_single_word_counts_on_new_texts(spark):
     rng = random.Random(7)
     follow = {w: rng.sample("abcdefghijklmnop", 2) for w in "abcdefghijklmnop"}
