@@ -53,11 +53,22 @@ SPELLED = re.compile(rf"{ANY_DIGIT}(?:{GAP}(?:{ANY_DIGIT}|[0-9]{{1,4}})(?![^\W_]
 SPELLED_PART = re.compile(rf"{ANY_DIGIT}|[0-9]")
 PLUS = re.compile(r"(?:(?<![^\W_])plus\s{1,3}|\+\s{1,3})$")
 ENDING = r"(?:com|org|net|edu|gov|info|biz|io|co|eu|uk|us|ca|au|de|fr|es|ch|it|nl|pl|mx|br|ar|in|jp|cn|ru)(?![^\W_])"
+#: Any top-level domain; enough where an "at" stands before it and the "dot" is written out too.
+ANY_ENDING = r"[a-z]{2,24}(?![^\W_])"
+#: After these a "dot" is a thing to look at, unless a well-known ending follows.
+DETERMINER = r"(?:the|an?|this|that|each|every|any|some|another|one|no|my|your|his|her|its|our|their)\s"
+BARE_DOT, BRACKETED_DOT = r"\s{1,3}dot\s{1,3}", r"\s{0,3}[\[({<]\s{0,3}(?:dot|\.)\s{0,3}[\])}>]\s{0,3}"
 #: Bracketed forms, and bare words where the rest of an address follows.
-AT = r"\s{0,3}[\[({<]\s{0,3}(?:at|@)\s{0,3}[\])}>]\s{0,3}|(?<=[\w])\s{1,3}at\s{1,3}(?=(?:[\w-]{1,63}\s{1,3}dot\s{1,3}){1,4}" + ENDING + ")"
-DOT = r"\s{0,3}[\[({<]\s{0,3}(?:dot|\.)\s{0,3}[\])}>]\s{0,3}|(?<=[\w])\s{1,3}dot\s{1,3}(?=" + ENDING + r"|[\w-]{1,63}\s{1,3}(?:dot|at)\s)"
+AT = (
+    r"\s{0,3}[\[({<]\s{0,3}(?:at|@)\s{0,3}[\])}>]\s{0,3}|(?<=[\w])\s{1,3}at\s{1,3}(?=(?:[\w-]{1,63}" + BARE_DOT + "){1,4}" + ENDING
+    + "|(?!" + DETERMINER + r")(?:[\w-]{1,63}(?:" + BARE_DOT + "|" + BRACKETED_DOT + ")){1,4}" + ANY_ENDING + ")"
+)
+DOT = BRACKETED_DOT + r"|(?<=[\w])\s{1,3}dot\s{1,3}(?=" + ENDING + r"|[\w-]{1,63}\s{1,3}(?:dot|at)\s)"
 HIDDEN = "[​-‍⁠﻿­]"
 DISGUISE = re.compile(rf"(?P<at>{AT})|(?P<dot>{DOT})|(?P<hidden>{HIDDEN})")
+#: A domain after an @, with dots that are still words.
+NAMED_DOMAIN = re.compile(rf"@[\w-]{{1,63}}(?:(?:\.|{BARE_DOT})[\w-]{{1,63}}){{0,3}}(?:\.|{BARE_DOT}){ANY_ENDING}")
+NAMED_DOT = re.compile(BARE_DOT)
 HAS_DISGUISE = re.compile(rf"[\[({{<]\s{{0,3}}(?:at|@|\.)\s{{0,3}}[\])}}>]|{HIDDEN}")
 
 Span = tuple[int, int, str]
@@ -158,6 +169,7 @@ def disguised(text: str, plain: list[Span]) -> list[Span]:
         rewriting.apply(spelled)
     if named:
         rewriting.apply([(*m.span(), {"at": "@", "dot": ".", "hidden": ""}[m.lastgroup]) for m in DISGUISE.finditer(rewriting.text)])
+        rewriting.apply([(*dot.span(), ".") for m in NAMED_DOMAIN.finditer(rewriting.text) for dot in NAMED_DOT.finditer(rewriting.text, *m.span())])
     taken = sorted((a, b) for a, b, _ in plain)
     found = []
     for start, end, kind in identifiers(rewriting.text):

@@ -43,6 +43,9 @@ def test_disguised_identifiers_map_back_to_the_source():
         "ann dot lee at example dot org": ["ann dot lee at example dot org"],
         "ａｎｎ＠example.org": ["ａｎｎ＠example.org"],
         "call plus one five five five oh one two three four five six": ["plus one five five five oh one two three four five six"],
+        "ask ann at example dot ai or bob (at) example dot dev now": ["ann at example dot ai", "bob (at) example dot dev"],
+        "ann at mail dot example (dot) nz": ["ann at mail dot example (dot) nz"],
+        "ann dot lee at example dot at": ["ann dot lee at example dot at"],
         "look at the dot here": [],
         "meet at nine or ten": [],
     }.items():
