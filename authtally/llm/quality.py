@@ -23,6 +23,10 @@ THRESHOLD = 0.3
 MAX_POSITIVES = 15_000
 MAX_UNLABELLED = 25_000
 BINS = 16
+#: Differences of up to so many standard errors are put down to chance.
+CHANCE = 3.5
+#: The least share of good texts that may pass for all of them.
+NEARLY_ALL = 0.95
 
 #: Byte groups whose shares of a text are features.
 BYTE_GROUPS = (b"abcdefghijklmnopqrstuvwxyz", b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b" ", b"\n", b".,;:'\"-", b"!?", b"|<>[]{}()", b"#$%&*@^~_=+/\\")
@@ -108,14 +112,22 @@ def estimate_prior(positive: np.ndarray, unlabelled: np.ndarray) -> float:
     """Share of positives among the unlabelled, from scores of both (higher: more like a positive).
 
     Above any threshold, unlabelled text holds at least its positives. The smallest ratio of the two
-    tail shares, with a margin for chance, thus bounds the share from above.
+    tail shares, with a margin for chance, thus bounds the share from above. A share close to 1 is
+    taken as 1 where at no threshold more unlabelled texts than positives lie below it, but for chance.
+    A lower one never is: with few texts, much junk can look like chance.
     """
     grid = np.quantile(positive, np.linspace(0.05, 0.95, 91))
     p = 1 - np.searchsorted(np.sort(positive), grid) / len(positive)
     u = 1 - np.searchsorted(np.sort(unlabelled), grid) / len(unlabelled)
     margin = np.sqrt(np.log(40) / 2) * (1 / np.sqrt(len(positive)) + 1 / np.sqrt(len(unlabelled)))
     best = np.argmin((u + margin) / np.maximum(p, 1e-9))
-    return float(np.clip(u[best] / max(p[best], 1e-9), 0.02, 0.98))
+    share = float(np.clip(u[best] / max(p[best], 1e-9), 0.02, 1))
+    low = np.unique(np.quantile(positive, np.concatenate([[0, 0.002, 0.005, 0.01, 0.02], np.linspace(0.05, 0.95, 91)])))
+    below_p, below_u = (np.searchsorted(np.sort(x), low) for x in (positive, unlabelled))
+    pooled = (below_p + below_u + 1) / (len(positive) + len(unlabelled) + 2)
+    error = np.sqrt(pooled * (1 - pooled) * (1 / len(positive) + 1 / len(unlabelled)))
+    by_chance = (below_u / len(unlabelled) - below_p / len(positive) <= CHANCE * error).all()
+    return 1.0 if share >= NEARLY_ALL and by_chance else share
 
 
 def fit(positive: np.ndarray, unlabelled: np.ndarray) -> QualityModel:
@@ -136,7 +148,8 @@ def fit(positive: np.ndarray, unlabelled: np.ndarray) -> QualityModel:
     # Many can have one score, so the cut lies between two.
     scores = np.unique(weights[u].sum(axis=1))
     at = np.searchsorted(scores, np.quantile(weights[u].sum(axis=1), 1 - model.prior, method="lower"))
-    cut = scores[at : at + 2].mean()
+    # Where all are good, no text at all may fall below it, so it is the least sum that any bins can have.
+    cut = scores[at : at + 2].mean() if model.prior < 1 else weights[:-1].reshape(FEATURES, BINS).min(axis=1).sum() - 1e-6
     model.weights, model.intercept = weights[:-1], float(np.log(THRESHOLD / (1 - THRESHOLD)) - cut)
     return model
 

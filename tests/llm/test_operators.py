@@ -94,6 +94,14 @@ def test_held_out_quality(spark):
     assert right >= 0.95 * 500
 
 
+def test_good_texts_are_all_kept(spark):
+    # Sentences are made up for this test; labelled and other texts are of one kind.
+    rng = random.Random(9)
+    rows = [(i, " ".join(rng.choice(["river", "stone", "walks", "under", "light", "and", "the"]) for _ in range(rng.randrange(20, 60))) + ".") for i in range(3000)]
+    labels = spark.createDataFrame([(i, 1) for i in range(0, 3000, 2)], "doc_id long, quality int")
+    assert quality.keep_good(docs(spark, rows), quality.train(docs(spark, rows), labels)).count() == 3000
+
+
 def least_of_group(rows):
     """The least id that links between similar texts lead to, with all pairs compared."""
 
