@@ -249,3 +249,21 @@ def test_quotes_lead_to_their_messages(spark, mark):
     messages = spark.createDataFrame(rows, "message_id string, at long, text string").selectExpr("message_id", "timestamp_seconds(at) as sent_at", "text")
     got = {r["message_id"]: (r["conversation_id"], r["turn"], r["text"]) for r in quotations.conversations(messages).collect()}
     assert got == {"a": ("a", 0, "Shall we meet?"), "b": ("a", 1, "Yes."), "c": ("a", 2, "Good."), "x": ("x", 0, "Alone."), "y": ("y", 0, ""), "z": ("z", 0, "Hm.")}
+
+
+def test_partial_quotes_lead_to_their_messages(spark):
+    # Messages are made up for this test.
+    plan = "We leave on Monday morning. Bring a warm coat,\nas nights are cold.\n\nTickets are with Ann.\nThe train has a dining car."
+    rows = [
+        ("plan", 1, plan),
+        ("food", 2, "Who cooks on the first evening? I can make soup."),
+        ("tickets", 3, "Thanks.\n> Tickets are with Ann.\n> The train has a dining car."),
+        ("between", 4, "> We leave on Monday morning. Bring a warm coat,\nWhich one?\n> The train has a dining car.\nGood."),
+        ("wrapped", 5, "> We leave on Monday\n> morning. Bring a warm\n> coat, as nights are cold.\nFine."),
+        ("two", 6, "> Tickets are with Ann.\nYes.\n> Who cooks on the first evening? I can make soup.\nPlease do."),
+        ("nested", 7, "> Which one?\nThe blue one."),
+        ("other", 8, "> Nobody wrote this long line, which no other message has. Good.\nHm."),
+    ]
+    messages = spark.createDataFrame(rows, "message_id string, at long, text string").selectExpr("message_id", "timestamp_seconds(at) as sent_at", "text")
+    got = {r["message_id"]: r["parent_id"] for r in quotations.conversations(messages).collect()}
+    assert got == {"plan": None, "food": None, "tickets": "plan", "between": "plan", "wrapped": "plan", "two": "food", "nested": "between", "other": None}
