@@ -71,7 +71,7 @@ def current_window_counts(spark: SparkSession, base: str, out_path: str | None =
     out = out_path or job_dir(spark, "current_window_counts")
     counts = _current_counts(inp).select(*COUNT_COLS)
     windows.materialize_counts(counts, out)
-    return read_back(counts, out)
+    return read_back(counts, out).select(*COUNT_COLS)
 
 
 def retain_windows(spark: SparkSession, base: str) -> DataFrame:
