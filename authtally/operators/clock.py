@@ -38,8 +38,8 @@ MAX_BROADCAST_WINDOWS = 2_000_000
 #: Target rows per block for the blocked prefix maximum.
 ROWS_PER_BLOCK = 2_000_000
 
-#: Most blocks whose prefix table may be broadcast.
-MAX_BROADCAST_BLOCKS = 1_000_000
+#: Most blocks that rows are cut into; beyond, blocks hold more rows each.
+MAX_BLOCKS = 10_000
 
 
 def with_window(events: DataFrame, size_ms: int = DAY_MS) -> DataFrame:
@@ -138,36 +138,45 @@ def flag_late(
     return joined.withColumn("is_late", late)
 
 
-def arrival_blocks(events: DataFrame, rows_per_block: int = ROWS_PER_BLOCK) -> tuple[Column, int]:
-    """A column cutting arrivals into about ``rows_per_block``-row ranges, and the block count.
+def equal_blocks(rows: DataFrame, column: str, rows_per_block: int) -> tuple[Column, int]:
+    """A column cutting ``rows`` into ranges of ``column`` with about ``rows_per_block`` rows each, and their number.
 
-    Reads the arrival range and row count (one small aggregate). Ties in
-    arrival always fall in one block.
+    The borders are approximate quantiles, so values may lie as unevenly as they like.
+    Equal values always fall in one block. Null when ``column`` is null.
     """
-    stats = events.agg(
-        F.min("arrival").alias("lo"), F.max("arrival").alias("hi"), F.count(F.lit(1)).alias("n")
-    ).first()
-    if stats is None or not stats["n"]:
-        return F.lit(0).cast("bigint"), 1
-    lo, hi, n = int(stats["lo"]), int(stats["hi"]), int(stats["n"])
-    blocks = max(1, math.ceil(n / rows_per_block))
-    width = max(1, math.ceil((hi - lo + 1) / blocks))
-    return F.floor((F.col("arrival") - F.lit(lo)) / F.lit(width)).cast("bigint"), blocks
+    n = rows.agg(F.count(column)).first()[0]
+    blocks = min(MAX_BLOCKS, max(1, math.ceil(n / rows_per_block)))
+    if blocks == 1:
+        return F.expr(f"if({column} is null, null, 0L)"), 1
+    shares = [i / blocks for i in range(1, blocks)]
+    borders = sorted(set(rows.agg(F.percentile_approx(column, shares, max(10_000, 10 * blocks))).first()[0]))
+    # The number of borders below a value, found by halving steps.
+    steps = [1 << i for i in reversed(range(len(borders).bit_length()))]
+    listed = ", ".join(f"{int(b)}L" for b in borders)
+    search = (
+        f"aggregate(array({', '.join(f'{s}L' for s in steps)}), 0L, (i, step) -> "
+        f"if(i + step <= {len(borders)} and array({listed})[int(i + step - 1)] < {column}, i + step, i))"
+    )
+    return F.expr(f"if({column} is null, null, {search})"), len(borders) + 1
+
+
+def arrival_blocks(events: DataFrame, rows_per_block: int = ROWS_PER_BLOCK) -> tuple[Column, int]:
+    """A column cutting arrivals into ranges of about ``rows_per_block`` rows, and the block count."""
+    return equal_blocks(events, "arrival", rows_per_block)
 
 
 def stream_clock(events: DataFrame, rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
     """Add ``clock_ms``: the highest ``event_ms`` over events with arrival up to each one.
 
     Arrival ties share a clock value. Blocks hold about ``rows_per_block``
-    rows when arrivals are spread evenly, so no task sees the whole stream.
+    rows however arrivals are spread, so no task sees the whole stream.
     """
-    block, blocks = arrival_blocks(events, rows_per_block)
+    block, _ = arrival_blocks(events, rows_per_block)
     blocked = events.withColumn("_block", block)
     block_max = blocked.groupBy("_block").agg(F.max("event_ms").alias("_bmax"))
     before = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    entering = block_max.select("_block", F.max("_bmax").over(before).alias("_enter"))
-    if blocks <= MAX_BROADCAST_BLOCKS:
-        entering = F.broadcast(entering)
+    # One row per block, MAX_BLOCKS at most.
+    entering = F.broadcast(block_max.select("_block", F.max("_bmax").over(before).alias("_enter")))
     within = Window.partitionBy("_block").orderBy("arrival").rangeBetween(Window.unboundedPreceding, 0)
     clocked = blocked.withColumn("_run", F.max("event_ms").over(within))
     out = clocked.join(entering, "_block", "left").withColumn(

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,17 +17,16 @@ def kth_smallest(values: DataFrame, col: str, k: int, values_per_block: int = VA
     range is ranked with a window. Returns None when there are fewer than
     ``k`` values.
     """
-    stats = values.agg(F.min(col).alias("lo"), F.max(col).alias("hi"), F.count(col).alias("n")).first()
-    if stats is None or not stats["n"] or k < 1 or k > stats["n"]:
-        return None
-    lo, hi, n = int(stats["lo"]), int(stats["hi"]), int(stats["n"])
-    blocks = max(1, math.ceil(n / values_per_block))
-    width = max(1, math.ceil((hi - lo + 1) / blocks))
-    blocked = values.select(F.col(col).alias("v"), F.floor((F.col(col) - F.lit(lo)) / F.lit(width)).alias("b"))
+    from authtally.operators.clock import equal_blocks
+
+    block, _ = equal_blocks(values, col, values_per_block)
+    blocked = values.where(F.col(col).isNotNull()).select(F.col(col).alias("v"), block.alias("b"))
     sizes = blocked.groupBy("b").agg(F.count(F.lit(1)).alias("c"))
     upto = Window.orderBy("b").rowsBetween(Window.unboundedPreceding, 0)
     cumulative = sizes.select("b", "c", F.sum("c").over(upto).alias("through"))
-    target = cumulative.where(F.col("through") >= k).orderBy("b").first()
+    target = cumulative.where(F.col("through") >= k).orderBy("b").first() if k >= 1 else None
+    if target is None:
+        return None
     before = int(target["through"]) - int(target["c"])
     inside = blocked.where(F.col("b") == target["b"]).select("v")
     ranked = inside.select("v", F.row_number().over(Window.orderBy("v")).alias("r"))

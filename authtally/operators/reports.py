@@ -83,10 +83,17 @@ def answer_requests(requests: DataFrame, counts: DataFrame, zone: str = "UTC", b
         & (F.col("window_start") >= F.col("lo"))
         & (F.col("window_start") <= F.col("hi"))
     )
-    joined = req.join(c, cond, "left")
+    return render_reports(req.join(c, cond, "left"), zone)
+
+
+def render_reports(counted: DataFrame, zone: str = "UTC") -> DataFrame:
+    """One report per request from ``counted``: request_id, tenant, window_start and event_count.
+
+    A row without a count adds no day; a request keeps at least one row, so that it gets a total of 0.
+    """
     label = day_label(F.col("window_start"), zone)
-    entry = F.when(F.col("window_start").isNotNull(), F.struct(label.alias("k"), F.col("event_count").alias("v")))
-    per_request = joined.groupBy("request_id", "tenant").agg(
+    entry = F.when(F.col("event_count").isNotNull(), F.struct(label.alias("k"), F.col("event_count").alias("v")))
+    per_request = counted.groupBy("request_id", "tenant").agg(
         F.collect_list(entry).alias("entries"),
         F.coalesce(F.sum("event_count"), F.lit(0)).cast("bigint").alias("total"),
     )

@@ -27,6 +27,7 @@ from authtally.functions.wire import be_bytes, utf8_bytes
 from authtally.operators import routing
 from authtally.operators.sinks import write_batch
 from authtally.streaming import exact
+from authtally.streaming.positions import ReadPositions
 
 LOG = logging.getLogger("authtally.final_counts")
 
@@ -34,16 +35,18 @@ LOG = logging.getLogger("authtally.final_counts")
 class LiveTopology:
     """``foreachBatch`` handler running every output of the live topology."""
 
-    def __init__(self, root: str, internal: str = "Acme", excluded: str = "Partner"):
+    def __init__(self, root: str, internal: str = "Acme", excluded: str = "Partner", keep_versions: bool = False):
         self.root = root
         self.rules = (internal, excluded)
-        self.counter = exact.ExactDayCounter(os.path.join(root, "state"))
+        self.counter = exact.ExactDayCounter(os.path.join(root, "state"), keep_versions=keep_versions)
+        self.positions = ReadPositions(os.path.join(root, "state"))
 
     def _write(self, df: DataFrame, name: str, batch_id: int, extra=()) -> bool:
         return write_batch(df, os.path.join(self.root, name), batch_id, extra)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        read = batch.persist()
+        batch = self.positions.fresh(read, batch_id)
         self._write(
             batch.where(F.col("reason").isNotNull()).select("arrival", "topic", "partition", "offset", "reason"),
             "quarantine",
@@ -79,4 +82,4 @@ class LiveTopology:
                     # One partition at a time, so memory stays bounded however many windows close.
                     for row in emitted.select("tenant_id", "event_count").toLocalIterator():
                         LOG.info("tenant %s: %s", row["tenant_id"], row["event_count"])
-        batch.unpersist()
+        read.unpersist()
