@@ -78,14 +78,17 @@ def conform_frame(
     schema_id_col: str,
     schemas: dict[int, RecordSchema],
     outputs: Sequence[tuple[str, str]],
+    json_outputs: Sequence[tuple[str, str]] = (),
 ) -> DataFrame:
-    """Add ``_reason`` and the ``outputs`` text columns to ``df``.
+    """Add ``_reason``, the ``outputs`` text columns and the ``json_outputs`` to ``df``.
 
     ``_reason`` is null for bodies that conform, ``malformed`` when the body
     is not a JSON object, else the first failing field's ``missing``,
     ``null`` or ``wrong_type`` in that schema's field order. It is also null
     when the row's schema id is not in ``schemas``; callers check that first.
-    Output columns are null unless the body conforms.
+    Output columns are null unless the body conforms. ``json_outputs`` hold a
+    field's value as JSON text, so that it keeps its type; they are null where
+    the body lacks the field or the row's schema does not declare it.
 
     Per-field rules become membership tests of the row's schema id in small
     literal lists, and the first failure is a ``coalesce`` over the schema's
@@ -152,5 +155,9 @@ def conform_frame(
     for out_name, field_name in outputs:
         text = texts.get(field_name, "NULL")
         values.append(f"CAST(CASE WHEN _reason IS NULL THEN {text} END AS STRING) AS {out_name}")
+    for out_name, field_name in json_outputs:
+        declared = [k for k, s in schemas.items() if s.field(field_name) is not None]
+        text = f"to_json(_raw{index[field_name]})" if field_name in index else "NULL"
+        values.append(f"CAST(CASE WHEN _reason IS NULL AND {_in(sid, declared)} THEN {text} END AS STRING) AS {out_name}")
     helpers = ["_all", "_doc", "_obj"] + [f"_{p}{i}" for p in ("raw", "cls", "fail") for i in range(n)]
     return staged.selectExpr("*", *values).drop(*helpers)

@@ -71,8 +71,9 @@ def decode_values(
     outputs: Sequence[tuple[str, str]],
     topics: Sequence[str],
     topic_col: str = "topic",
+    json_outputs: Sequence[tuple[str, str]] = (),
 ) -> DataFrame:
-    """Add ``schema_id``, ``reason`` and the ``outputs`` text columns to ``records``.
+    """Add ``schema_id``, ``reason``, the ``outputs`` text columns and the ``json_outputs`` to ``records``.
 
     Only schemas registered under the ``topics`` take part, so the rules
     cover just the fields those versions declare; records of other topics
@@ -91,7 +92,7 @@ def decode_values(
         "*",
         f"CASE WHEN _registered THEN {wire.body_text_sql('value')} END AS _body",
     )
-    staged = cf.conform_frame(staged, "_body", "schema_id", schemas, outputs)
+    staged = cf.conform_frame(staged, "_body", "schema_id", schemas, outputs, json_outputs)
     reason = (
         f"CASE WHEN value IS NULL THEN '{NULL_VALUE}' WHEN NOT _hdr THEN '{BAD_HEADER}' "
         f"WHEN NOT _registered THEN '{UNKNOWN_SCHEMA}' "
@@ -101,7 +102,7 @@ def decode_values(
     # The decoded columns come out of a one-row generator. Filters on them
     # then stay above it instead of being pushed down and inlining the
     # conformance expressions once for every use.
-    fields = ", ".join(f"'{name}', {name}" for name, _ in outputs)
+    fields = ", ".join(f"'{name}', {name}" for name, _ in [*outputs, *json_outputs])
     return staged.selectExpr(
         *[f"`{c}`" for c in records.columns],
         "schema_id",
@@ -140,14 +141,14 @@ def with_event_time(decoded: DataFrame, registry: Registry, time_field: str = TI
     )
 
 
-def decode_auth(records: DataFrame, registry: Registry) -> DataFrame:
+def decode_auth(records: DataFrame, registry: Registry, json_outputs: Sequence[tuple[str, str]] = ()) -> DataFrame:
     """Decode auth topic records and give each its event time.
 
     Adds schema_id, reason, id, event_date, user_id, tenant_id, event_type,
     status, client_ip, time_source, event_ms and event_time. Rows with a null
-    ``reason`` are the valid events.
+    ``reason`` are the valid events. ``json_outputs`` adds fields as JSON text.
     """
-    return with_event_time(decode_values(records, registry, AUTH_FIELDS, AUTH_TOPICS), registry)
+    return with_event_time(decode_values(records, registry, AUTH_FIELDS, AUTH_TOPICS, json_outputs=json_outputs), registry)
 
 
 def decode_users(records: DataFrame, registry: Registry) -> DataFrame:

@@ -2,14 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from authtally.operators.decode import decode_auth
 from authtally.sources.registry import Registry
-from authtally.sources.topics import RECORD_ID, distinct_records
 
 #: Columns of a valid event kept by default.
 EVENT_COLUMNS = (
@@ -39,19 +35,3 @@ def decoded_records(records: DataFrame, registry: Registry, keep_payload: bool =
     if not keep_payload:
         decoded = decoded.drop("value")
     return decoded
-
-
-def valid_events(
-    records: DataFrame,
-    registry: Registry,
-    columns: Sequence[str] = EVENT_COLUMNS,
-    keep_payload: bool = False,
-) -> DataFrame:
-    """Distinct valid auth events with their event time.
-
-    Invalid records are dropped (see ``reject_quarantine`` for their reasons);
-    copies of one (topic, partition, offset) count once.
-    """
-    cols = list(dict.fromkeys([*RECORD_ID, *columns, *(["key", "value"] if keep_payload else [])]))
-    decoded = decoded_records(records, registry, keep_payload=keep_payload)
-    return distinct_records(decoded.where(F.col("reason").isNull()).select(*cols))

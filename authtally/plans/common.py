@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from authtally.functions.eventtime import DAY_MS
 from authtally.operators import clock
+from authtally.operators.copies import without_copies
 from authtally.operators.decode import BAD_EVENT_DATE
-from authtally.operators.events import EVENT_COLUMNS, decoded_records, valid_events
+from authtally.operators.events import EVENT_COLUMNS, decoded_records
 from authtally.session import apply_recommended_conf
 from authtally.sources import tables
 from authtally.sources.registry import Registry, load_registry
@@ -73,7 +74,10 @@ class AuthInputs:
     def valid(self, columns=EVENT_COLUMNS, keep_payload: bool = False) -> DataFrame:
         """Distinct valid events (from the persisted decode unless the payload is needed)."""
         if keep_payload:
-            return valid_events(self.records, self.registry, columns, keep_payload=True)
+            # Copies go before decoding, on the record ids alone, so that payloads are not shuffled.
+            cols = list(dict.fromkeys([*RECORD_ID, *columns, "key", "value"]))
+            decoded = decoded_records(without_copies(self.records), self.registry, keep_payload=True)
+            return decoded.where(F.col("reason").isNull()).select(*cols)
         cols = list(dict.fromkeys([*RECORD_ID, *columns]))
         return distinct_records(self.decoded().where(F.col("reason").isNull()).select(*cols))
 

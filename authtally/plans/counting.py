@@ -6,7 +6,7 @@ tables, and return a DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from authtally.functions.eventtime import DAY_MS, HOUR_MS
@@ -248,8 +248,6 @@ def top_tenants_by_volume(spark: SparkSession, base: str, k: int = 10) -> DataFr
     per_tenant = inp.valid(["tenant_id"]).groupBy("tenant_id").agg(F.count(F.lit(1)).alias("records"))
     # Code point order: compare UTF-8 bytes, which sort like code points.
     top = per_tenant.orderBy(F.col("records").desc(), F.encode("tenant_id", "UTF-8").asc()).limit(k)
-    from pyspark.sql import Window
-
     w = Window.orderBy(F.col("records").desc(), F.encode("tenant_id", "UTF-8").asc())
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "tenant_id", "records")
 
@@ -281,3 +279,21 @@ def new_users_per_tenant_day(spark: SparkSession, base: str) -> DataFrame:
     return first_seen.groupBy("tenant_id", F.to_date("first_seen").alias("day")).agg(
         F.count(F.lit(1)).alias("new_users")
     )
+
+
+def weekly_user_retention(spark: SparkSession, base: str) -> DataFrame:
+    """Per tenant, how many users of each first-login week log in again in later weeks.
+
+    Weeks start on Monday, 00:00 UTC. Logins count once per user and week, so a busy account costs one row per
+    task and week before the shuffle.
+    """
+    inp = auth_inputs(spark, base, need=["tenant_id", "user_id", "status", "event_time"])
+    logins = inp.valid(["tenant_id", "user_id", "status", "event_time"]).where(F.lower("status") == "success")
+    monday = F.to_date(F.date_trunc("week", "event_time")).alias("monday")
+    weeks = logins.select("tenant_id", "user_id", monday).distinct()
+    first = F.min("monday").over(Window.partitionBy("tenant_id", "user_id"))
+    active = weeks.withColumn("cohort_week", first).groupBy("tenant_id", "cohort_week", "monday").agg(F.count(F.lit(1)).alias("active_users"))
+    # Every user is active in the cohort's own week.
+    cohort = F.max(F.when(F.col("monday") == F.col("cohort_week"), F.col("active_users"))).over(Window.partitionBy("tenant_id", "cohort_week"))
+    week = (F.date_diff("monday", "cohort_week") / 7).cast("int").alias("week")
+    return active.select("tenant_id", "cohort_week", week, cohort.alias("cohort_users"), "active_users")

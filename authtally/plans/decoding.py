@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from authtally.functions import conform as cf
 from authtally.functions.wire import body_text_sql, encode_value
 from authtally.operators import sinks
-from authtally.operators.decode import AUTH_FIELDS
+from authtally.operators.bodies import Members
+from authtally.operators.copies import without_copies
+from authtally.operators.decode import NULL_VALUE, decode_values
 from authtally.plans.common import auth_inputs
-from authtally.session import job_dir
+from authtally.session import apply_recommended_conf, job_dir
 from authtally.sources import tables
-from authtally.sources.registry import latest_schemas as latest_of, value_subject
+from authtally.sources.registry import latest_schemas as latest_of, load_registry, value_subject
 from authtally.sources.topics import AUTH_TOPICS, LDAP_TOPIC, RECORD_ID, distinct_records, key_text
 
 DECODED_COLUMNS = [
@@ -63,7 +65,7 @@ def merge_auth_topics(spark: SparkSession, base: str) -> DataFrame:
     scans and a union; no order between the topics is implied.
     """
     records = tables.auth_records(spark, base).where(F.col("topic").isin(*AUTH_TOPICS))
-    return distinct_records(records).select(
+    return without_copies(records).select(
         "arrival", "topic", "offset", key_text("key").alias("key_text"), "timestamp", "value"
     )
 
@@ -161,44 +163,27 @@ def conform_event_json(spark: SparkSession, base: str, subject: str = value_subj
 EMPTY_RECORD_TEXT = "Unable to convert empty record."
 
 
-def _record_json_sql(schema) -> str:
-    """SQL rendering the decoded text columns as a JSON object of ``schema``'s fields."""
-    by_field = {f: c for c, f in AUTH_FIELDS}
-    parts = []
-    for spec in schema.fields:
-        col = by_field.get(spec.name)
-        value = "CAST(NULL AS STRING)" if col is None else col
-        if spec.plain_type in ("long", "int") or (spec.is_union and "long" in spec.types):
-            value = f"CAST({value} AS BIGINT)"
-        parts.append(f"'{spec.name}', {value}")
-    return f"to_json(named_struct({', '.join(parts)}), map('ignoreNullFields', 'false'))"
+def _rendered(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct auth records that are empty or decode: arrival, topic, schema_id, reason and their JSON text."""
+    apply_recommended_conf(spark)
+    registry = load_registry(spark, base)
+    members = Members(registry, AUTH_TOPICS)
+    records = tables.auth_records(spark, base).select("arrival", *RECORD_ID, "value")
+    decoded = decode_values(records, registry, [], AUTH_TOPICS, json_outputs=members.outputs)
+    kept = decoded.where(F.col("reason").isNull() | (F.col("reason") == NULL_VALUE))
+    body = F.when(F.col("reason").isNull(), F.expr(members.own_body()))
+    return distinct_records(kept.select("arrival", *RECORD_ID, "schema_id", "reason", body.alias("json")))
 
 
 def render_records_json(spark: SparkSession, base: str) -> DataFrame:
-    """Records rendered back to JSON text; a null value gives a fixed message."""
-    inp = auth_inputs(spark, base)
-    rows = distinct_records(
-        inp.decoded().where(F.col("reason").isNull() | F.col("reason").isin("bad_event_date", "null_value"))
-        .select(*RECORD_ID, "arrival", "reason", "schema_id", *[c for c, _ in AUTH_FIELDS])
-    )
-    whens = " ".join(
-        f"WHEN schema_id = {sid} THEN {_record_json_sql(s)}" for sid, s in sorted(inp.registry.schemas.items())
-    )
-    return rows.selectExpr(
-        "arrival",
-        f"CASE WHEN reason = 'null_value' THEN {cf.sql_str(EMPTY_RECORD_TEXT)} {whens} END AS json",
-    )
+    """Records rendered back to JSON text with every field of their schema; a null value gives a fixed message."""
+    return _rendered(spark, base).select("arrival", F.coalesce("json", F.lit(EMPTY_RECORD_TEXT)).alias("json"))
 
 
 def encode_auth_records(spark: SparkSession, base: str, schema_id: int = 41, topic: str = LDAP_TOPIC) -> DataFrame:
     """Wire values for records of ``topic`` that decode with ``schema_id``: the inverse of decoding."""
-    inp = auth_inputs(spark, base)
-    schema = inp.registry.schemas[schema_id]
-    rows = inp.decodable(["arrival", "schema_id", *[c for c, _ in AUTH_FIELDS]]).where(
-        (F.col("topic") == topic) & (F.col("schema_id") == schema_id)
-    )
-    body = F.expr(_record_json_sql(schema))
-    return rows.select("arrival", encode_value(F.lit(schema_id), body).alias("value"))
+    rows = _rendered(spark, base).where((F.col("topic") == topic) & (F.col("schema_id") == schema_id) & F.col("reason").isNull())
+    return rows.select("arrival", encode_value(F.lit(schema_id), "json").alias("value"))
 
 
 def default_committed_offsets(records: DataFrame) -> DataFrame:
@@ -228,7 +213,7 @@ def replay_from_offsets(
     """
     from authtally.sources.topics import after_offsets
 
-    records = distinct_records(tables.auth_records(spark, base).select("arrival", *RECORD_ID, "timestamp", "key", "value"))
+    records = without_copies(tables.auth_records(spark, base).select("arrival", *RECORD_ID, "timestamp", "key", "value"))
     positions = committed if committed is not None else default_committed_offsets(records)
     pending = after_offsets(records, positions)
     out = out_path or job_dir(spark, "replay_from_offsets")

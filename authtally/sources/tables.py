@@ -62,3 +62,8 @@ def report_requests(spark: SparkSession, base: str) -> DataFrame:
 
 def user_audits(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "user_audits")
+
+
+def saved_positions(spark: SparkSession, base: str) -> DataFrame:
+    """Positions that the live job saved: save_id, saved_at, topic, partition, offset."""
+    return read_table(spark, base, "saved_positions")

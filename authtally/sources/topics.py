@@ -1,4 +1,4 @@
-"""Topic records: de-duplication of redelivered copies, merging and replay.
+"""Topic records: de-duplication of redelivered copies and replay.
 
 A record is identified by (topic, partition, offset). Redelivery can write the
 same record twice; those copies are one record. Events that a client re-sends
@@ -40,14 +40,6 @@ def key_text(col: str | Column = "key") -> Column:
     return c.cast("string")
 
 
-def merge_topics(*dfs: DataFrame) -> DataFrame:
-    """UNION ALL of several topic reads; duplicates kept, no order implied."""
-    out = dfs[0]
-    for other in dfs[1:]:
-        out = out.unionByName(other, allowMissingColumns=True)
-    return out
-
-
 def after_offsets(records: DataFrame, committed: DataFrame) -> DataFrame:
     """Records past their topic partition's committed offset.
 
