@@ -1,8 +1,12 @@
 """Nearest vectors by cosine, found in a forest of random-projection trees.
 
-Each tree halves the vectors again and again by random hyperplanes. A query walks all trees through
-one shared queue, nearest hyperplanes first, until the leaves it has reached hold enough vectors; the
-vectors of these leaves are then compared with it exactly.
+Each tree halves the vectors again and again by random hyperplanes, until its leaves hold a few
+hundred. A query is first compared with its own leaf in every tree. How near the best of these are
+tells how far behind a hyperplane nearer ones can still lie; the query then visits the leaves of all
+trees within that reach, through one shared queue. Whatever lies in a leaf is compared exactly.
+
+How far to reach for a given distance is learned from sampled vectors and their true neighbours. So
+clustered vectors need few comparisons, and vectors without structure many.
 """
 
 from __future__ import annotations
@@ -18,12 +22,13 @@ from pyspark.sql import functions as F
 from authtally.llm.storage import written
 from authtally.llm.texts import table
 
-TREES, DEPTH = 10, 7
-#: Vectors that the hyperplanes are fitted on; all vectors are indexed.
-SAMPLE = 20_000
-#: The leaves a query reaches hold this share of all vectors, counted in every tree, and at least LEAST of them.
-#: Vectors without structure need this much for 9 in 10 of the nearest; clustered ones do with far less.
-SHARE, LEAST = 0.7, 5_000
+TREES = 10
+#: Trees are as deep as it takes to leave about so many vectors in a leaf, up to MAX_DEPTH.
+LEAF, MAX_DEPTH = 200, 12
+#: Vectors that the hyperplanes are fitted on, and how many of them the reach is learned from; all vectors are indexed.
+SAMPLE, PROBES = 20_000, 500
+#: Share of the sampled neighbours that lie within the learned reach.
+REACHED = 0.95
 NEAREST = 5
 #: Larger leaves are split among tasks in parts of about this size.
 PART = 20_000
@@ -42,13 +47,16 @@ def normalised(vectors: np.ndarray) -> np.ndarray:
 class Forest:
     """Complete trees: node i has the children 2i + 1 and 2i + 2, and leaves follow the last level."""
 
-    def __init__(self, sample: np.ndarray, seed: int = 7):
-        rng, inner = np.random.default_rng(seed), 2**DEPTH - 1
-        self.normal = np.zeros((TREES, inner, sample.shape[1]))
-        self.cut = np.zeros((TREES, inner))
+    def __init__(self, sample: np.ndarray, size: int, seed: int = 7):
+        """Trees for `size` vectors, with hyperplanes between pairs of `sample`."""
+        rng = np.random.default_rng(seed)
+        self.depth = min(MAX_DEPTH, max(0, int(np.ceil(np.log2(max(1, size) / LEAF)))))
+        self.inner = 2**self.depth - 1
+        self.normal = np.zeros((TREES, self.inner, sample.shape[1]))
+        self.cut = np.zeros((TREES, self.inner))
         for tree in range(TREES):
             rows = {0: np.arange(len(sample))}
-            for node in range(inner):
+            for node in range(self.inner):
                 mine = rows.pop(node)
                 a, b = sample[rng.choice(mine, 2)] if len(mine) else np.zeros((2, sample.shape[1]))
                 normal = a - b
@@ -59,38 +67,71 @@ class Forest:
                 cut = np.median(side) if len(mine) else 0.0
                 self.normal[tree, node], self.cut[tree, node] = normal, cut
                 rows[2 * node + 1], rows[2 * node + 2] = mine[side <= cut], mine[side > cut]
+        self.reach = self.learn_reach(sample[:PROBES], sample)
+
+    def at_once(self) -> int:
+        """Vectors whose distances from all hyperplanes are held at a time."""
+        return max(10, 5_000_000 // (TREES * (self.inner + 1)))
 
     def sides(self, vectors: np.ndarray) -> np.ndarray:
         """(vector, tree, node) signed distances from the hyperplanes."""
         return np.einsum("vd,tnd->vtn", vectors, self.normal, optimize=True) - self.cut
 
-    def leaves(self, vectors: np.ndarray) -> np.ndarray:
-        """The leaf of each vector in each tree; leaves are numbered through all trees."""
+    def paths(self, vectors: np.ndarray) -> Iterator[np.ndarray]:
+        """The node of each vector in each tree, level by level down to its leaf."""
         above, node = self.sides(vectors) > 0, np.zeros((len(vectors), TREES), np.int64)
-        for _ in range(DEPTH):
+        yield node
+        for _ in range(self.depth):
             node = 2 * node + 1 + np.take_along_axis(above, node[:, :, None], 2)[:, :, 0]
-        return node - (2**DEPTH - 1) + np.arange(TREES) * 2**DEPTH
-
-    def reach(self, vectors: np.ndarray, held: np.ndarray, enough: float) -> list[list[int]]:
-        """For each vector the leaves it reaches until these hold `enough` vectors, with `held` vectors in each leaf."""
-        inner, out = 2**DEPTH - 1, []
-        for sides in self.sides(vectors).tolist():
-            queue, seen, found = [(0.0, tree, 0) for tree in range(TREES)], 0, []
-            while queue and seen < enough:
+            yield node
+
+    def leaves(self, vectors: np.ndarray) -> np.ndarray:
+        """The leaf of each vector in each tree; leaves are numbered through all trees."""
+        *_, node = self.paths(vectors)
+        return node - self.inner + np.arange(TREES) * 2**self.depth
+
+    def learn_reach(self, probes: np.ndarray, sample: np.ndarray) -> float:
+        """How far behind hyperplanes neighbours lie, as a share of the distance of the farthest of them."""
+        if not self.depth or len(sample) <= NEAREST:
+            return 0.0
+        needed = []
+        for i, probe in enumerate(probes):
+            near = sample @ probe
+            near[i] = -2
+            found = np.argpartition(near, -NEAREST)[-NEAREST:]
+            sides, far = self.sides(probe[None])[0], np.zeros((NEAREST, TREES))
+            nodes = list(self.paths(sample[found]))
+            for node, child in zip(nodes, nodes[1:]):
+                side = np.take_along_axis(sides, node.T, 1).T
+                far = np.where((side > 0) != (child == 2 * node + 2), np.maximum(far, abs(side)), far)
+            needed.append(far.min(axis=1) / max(distance(near[found].min()), 1e-9))
+        return float(np.quantile(needed, REACHED))
+
+    def within(self, vectors: np.ndarray, nearest: np.ndarray) -> list[list[int]]:
+        """For each vector the leaves in reach besides its own, nearest first, given the lowest cosine among the neighbours it has."""
+        out = []
+        for own, sides, cosine in zip(self.leaves(vectors).tolist(), self.sides(vectors).tolist(), nearest.tolist()):
+            limit, queue, found = self.reach * distance(cosine), [(0.0, tree, 0) for tree in range(TREES)], []
+            while queue:
                 far, tree, node = heappop(queue)
-                while node < inner:
+                while node < self.inner:
                     side = sides[tree][node]
                     near = 2 * node + 1 + (side > 0)
-                    heappush(queue, (max(far, abs(side)), tree, 4 * node + 3 - near))
+                    if abs(side) <= limit:
+                        heappush(queue, (max(far, abs(side)), tree, 4 * node + 3 - near))
                     node = near
-                leaf = node - inner + tree * 2**DEPTH
-                if held[leaf]:
+                leaf = node - self.inner + tree * 2**self.depth
+                if leaf != own[tree]:
                     found.append(leaf)
-                    seen += held[leaf]
             out.append(found)
         return out
 
 
+def distance(cosine: float) -> float:
+    """Between two vectors of length 1."""
+    return max(0.0, 2 - 2 * cosine) ** 0.5
+
+
 def best(queries: pa.Table, members: pa.Table, nearest: int) -> tuple[list[int], list[int], list[float]]:
     """(query, member, cosine) of the nearest members of each query, ties to the smaller id."""
     of = lambda t: (t["vec_id"].to_numpy(), normalised(np.array(t["vector"].combine_chunks().flatten(), np.float64).reshape(len(t), -1)))
@@ -113,7 +154,8 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, nearest: int = NEARE
     """(query_id, rank, vec_id, score): the nearest `vectors` (vec_id, vector) of each of `queries` (the same columns).
 
     A vector with the id of the query is not its neighbour. Rows without id, and vectors that are null,
-    zero or not finite throughout, take no part. All vectors need the same number of components.
+    zero or not finite throughout, take no part. Repeated rows of one id count as one neighbour. All
+    vectors need the same number of components.
     """
 
     def clean(rows: DataFrame) -> DataFrame:
@@ -127,36 +169,49 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, nearest: int = NEARE
     sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).toArrow()
     if not len(sample):
         return queries.selectExpr("vec_id as query_id", "1 as rank", "vec_id", "0D as score").filter("false")
-    forest = vectors.sparkSession.sparkContext.broadcast(Forest(normalised(np.array(sample["vector"].to_pylist()))))
+    size = vectors.count()
+    forest = vectors.sparkSession.sparkContext.broadcast(Forest(normalised(np.array(sample["vector"].to_pylist())), size))
+
+    def to_leaves(rows: DataFrame, find) -> DataFrame:
+        """(vec_id, vector, leaf): each row of `rows` once for each leaf that `find` gives for its vector and column `nearest`."""
 
-    def to_leaves(find):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for at in range(0, batch.num_rows, 500):
-                    piece = batch.slice(at, 500)
-                    leaves = find(normalised(np.array(piece.column("vector").to_pylist())))
-                    yield pa.RecordBatch.from_arrays([*piece.columns, pa.array(leaves, pa.list_(pa.int64()))], names=["vec_id", "vector", "leaves"])
+                for at in range(0, batch.num_rows, forest.value.at_once()):
+                    piece = batch.slice(at, forest.value.at_once())
+                    leaves = find(forest.value, normalised(np.array(piece.column("vector").to_pylist())), piece.column("nearest").to_numpy())
+                    yield pa.RecordBatch.from_arrays([*piece.columns[:2], pa.array(leaves, pa.list_(pa.int64()))], names=["vec_id", "vector", "leaves"])
 
-        return run
+        return rows.select("vec_id", "vector", "nearest").mapInArrow(run, "vec_id long, vector array<double>, leaves array<long>")
 
-    columns = "vec_id long, vector array<double>, leaves array<long>"
-    indexed = written(vectors.mapInArrow(to_leaves(lambda x: forest.value.leaves(x).tolist()), columns)).selectExpr("vec_id", "vector", "explode(leaves) as leaf")
-    held = np.zeros(TREES * 2**DEPTH, np.int64)
+    own = lambda trees, x, _: trees.leaves(x).tolist()
+    indexed = written(to_leaves(vectors.withColumn("nearest", F.lit(0.0)), own)).selectExpr("vec_id", "vector", "explode(leaves) as leaf")
+    held = np.zeros(TREES * 2**forest.value.depth, np.int64)
     for row in indexed.groupBy("leaf").count().collect():  # at most one row for each leaf
         held[row["leaf"]] = row["count"]
-    enough = max(LEAST, SHARE * held.sum() / TREES)
-    reached = queries.mapInArrow(to_leaves(lambda x: forest.value.reach(x, held, enough)), columns).selectExpr("vec_id", "vector", "explode(leaves) as leaf")
-    sizes = F.array(*(F.lit(int(1 + n // PART)) for n in held))
-    members = indexed.withColumn("part", F.pmod(F.xxhash64("vec_id"), sizes[F.col("leaf").cast("int")]))
-    asked = reached.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), sizes[F.col("leaf").cast("int")].cast("long") - 1)))
+    parts = vectors.sparkSession.createDataFrame([(leaf, int(1 + n // PART)) for leaf, n in enumerate(held.tolist())], "leaf long, parts int")
+    members = indexed.join(F.broadcast(parts), "leaf").withColumn("part", F.pmod(F.xxhash64("vec_id"), "parts")).drop("parts")
 
     def compare(left: pa.Table, right: pa.Table) -> pa.Table:
         found = best(left, right, nearest) if len(left) and len(right) else ([], [], [])
         return pa.table([pa.array(found[0], pa.int64()), pa.array(found[1], pa.int64()), pa.array(found[2], pa.float64())], names=["query_id", "vec_id", "score"])
 
-    found = asked.groupBy("leaf", "part").cogroup(members.groupBy("leaf", "part")).applyInArrow(compare, "query_id long, vec_id long, score double")
-    ranked = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score")).selectExpr("query_id", "row_number() over (partition by query_id order by score desc, vec_id) as rank", "vec_id", "score")
-    return ranked.filter(f"rank <= {nearest}")
+    def compared(reached: DataFrame) -> DataFrame:
+        asked = reached.selectExpr("vec_id", "vector", "explode(leaves) as leaf").join(F.broadcast(parts), "leaf")
+        asked = asked.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts").cast("long") - 1))).drop("parts")
+        return asked.groupBy("leaf", "part").cogroup(members.groupBy("leaf", "part")).applyInArrow(compare, "query_id long, vec_id long, score double")
+
+    def ranked(found: DataFrame) -> DataFrame:
+        pairs = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+        return pairs.selectExpr("query_id", "row_number() over (partition by query_id order by score desc, vec_id) as rank", "vec_id", "score").filter(f"rank <= {nearest}")
+
+    queries = written(queries)
+    first = written(ranked(compared(to_leaves(queries.withColumn("nearest", F.lit(0.0)), own))))
+    # With fewer neighbours than asked for, everything is in reach.
+    known = first.groupBy("query_id").agg(F.min("score").alias("lowest"), F.count("*").alias("found"))
+    reach = F.when(F.col("found") >= nearest, F.col("lowest")).otherwise(F.lit(float("-inf")))
+    further = queries.join(known, queries["vec_id"] == known["query_id"], "left").select("vec_id", "vector", reach.alias("nearest"))
+    return ranked(first.drop("rank").unionByName(compared(to_leaves(further, lambda trees, x, lowest: trees.within(x, lowest)))))
 
 
 def nearest_embeddings(spark: SparkSession, base: str) -> DataFrame:
