@@ -9,6 +9,7 @@ characters of the source.
 from __future__ import annotations
 
 import re
+import unicodedata
 from bisect import bisect_right
 from collections.abc import Iterator
 
@@ -36,6 +37,8 @@ LOOKALIKES = (
     | dict(zip("АВЕКМНОРСТУХІЈЅ", "ABEKMHOPCTYXIJS"))
     | dict(zip("αικνορτυχ", "aikvoptux"))
     | dict(zip("﹫․‐‑–", "@.---"))
+    # Mathematical letters and digits: bold, italic, script and so on.
+    | {chr(c): plain for c in range(0x1D400, 0x1D800) for plain in [unicodedata.normalize("NFKC", chr(c))] if plain.isascii() and plain.isalnum()}
 )
 LOOKALIKE_TABLE = str.maketrans(LOOKALIKES)
 LOOKALIKE = re.compile(f"[{''.join(map(re.escape, LOOKALIKES))}]")
@@ -63,7 +66,10 @@ AT = (
     r"\s{0,3}[\[({<]\s{0,3}(?:at|@)\s{0,3}[\])}>]\s{0,3}|(?<=[\w])\s{1,3}at\s{1,3}(?=(?:[\w-]{1,63}" + BARE_DOT + "){1,4}" + ENDING
     + "|(?!" + DETERMINER + r")(?:[\w-]{1,63}(?:" + BARE_DOT + "|" + BRACKETED_DOT + ")){1,4}" + ANY_ENDING + ")"
 )
-DOT = BRACKETED_DOT + r"|(?<=[\w])\s{1,3}dot\s{1,3}(?=" + ENDING + r"|[\w-]{1,63}\s{1,3}(?:dot|at)\s)"
+DOT = (
+    BRACKETED_DOT + r"|(?<=[\w])\s{1,3}dot\s{1,3}(?=" + ENDING + r"|[\w-]{1,63}\s{1,3}(?:dot|at)\s|[\w.+-]{1,63}@[\w-]{1,63}(?:\.|\s{1,3}dot\s))"
+    + r"|(?<=[0-9])\s{1,3}dot\s{1,3}(?=[0-9])"
+)
 HIDDEN = "[​-‍⁠﻿­]"
 DISGUISE = re.compile(rf"(?P<at>{AT})|(?P<dot>{DOT})|(?P<hidden>{HIDDEN})")
 #: A domain after an @, with dots that are still words.
@@ -155,7 +161,7 @@ def spelled_digits(text: str) -> list[tuple[int, int, str]]:
 
 
 def disguised(text: str, plain: list[Span]) -> list[Span]:
-    """Identifiers that show only after rewriting and overlap none of the `plain` ones."""
+    """Identifiers that show only after rewriting. One that overlaps `plain` ones counts only if it holds them whole and more."""
     lower = text.encode(errors="replace").translate(LOWER_ASCII).decode()
     alike = not text.isascii() and LOOKALIKE.search(text)
     if alike:
@@ -176,7 +182,7 @@ def disguised(text: str, plain: list[Span]) -> list[Span]:
         a, b, changed = rewriting.source(start, end)
         b = a + len(text[a:b].rstrip())
         i = bisect_right(taken, (b - 1, len(text)))
-        if (changed or text[a:b].translate(LOOKALIKE_TABLE) != text[a:b] or re.search(HIDDEN, text[a:b])) and not any(x[1] > a for x in taken[max(0, i - 4) : i]):
+        if (changed or text[a:b].translate(LOOKALIKE_TABLE) != text[a:b] or re.search(HIDDEN, text[a:b])) and all(a <= x[0] and x[1] <= b and x != (a, b) for x in taken[max(0, i - 4) : i] if x[1] > a):
             found.append((a, b, kind))
     return found
 
