@@ -113,10 +113,12 @@ def linked(messages: DataFrame) -> DataFrame:
     """(message_id, sent_at, own_text, parent_id): the message each one quotes, null where it quotes none.
 
     Where several messages have the quoted text, the parent is the last of them sent before the reply.
-    Of several quoted messages, the parent is the one that most is quoted of. Messages need distinct
-    ids; those without id or time are left out.
+    Of several quoted messages, the parent is the one that most is quoted of. Of rows with one
+    id, the first sent counts; those without id or time are left out.
     """
-    read = written(read_messages(messages.filter("message_id is not null and sent_at is not null")))
+    known = messages.filter("message_id is not null and sent_at is not null").withColumn("text", F.col("text").cast("string"))
+    known = known.groupBy("message_id").agg(F.min(F.struct("sent_at", "text")).alias("m")).select("message_id", "m.*")
+    read = written(read_messages(known))
     replies = read.filter("quoted is not null")
     full = latest_before(replies.selectExpr("quoted as passage", "sent_at", "message_id"), read.selectExpr("said as passage", "sent_at", "message_id"))
     full = written(full.selectExpr("message_id", "original.message_id as parent_id"))

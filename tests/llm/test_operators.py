@@ -46,12 +46,23 @@ def test_disguised_identifiers_map_back_to_the_source():
         "ask ann at example dot ai or bob (at) example dot dev now": ["ann at example dot ai", "bob (at) example dot dev"],
         "ann at mail dot example (dot) nz": ["ann at mail dot example (dot) nz"],
         "ann dot lee at example dot at": ["ann dot lee at example dot at"],
+        "ann dot lee@example.org": ["ann dot lee@example.org", "lee@example.org"],
+        "write ann@mail.example dot org": ["ann@mail.example", "ann@mail.example dot org"],
+        "аnn@example.org": ["аnn@example.org", "nn@example.org"],
+        "𝐚𝐧𝐧@𝐞𝐱𝐚𝐦𝐩𝐥𝐞.𝐨𝐫𝐠": ["𝐚𝐧𝐧@𝐞𝐱𝐚𝐦𝐩𝐥𝐞.𝐨𝐫𝐠"],
+        "host 192 dot 168 dot 0 dot 1 is up": ["192 dot 168 dot 0 dot 1"],
         "look at the dot here": [],
         "meet at nine or ten": [],
     }.items():
         assert [text[s["start"] : s["stop"]] for s in personal_data.find_in_text(text)] == found
 
 
+def test_no_part_of_an_address_stays():
+    # Addresses are made up for this test.
+    for address in ("ann dot lee@example.org", "ann@mail.example dot org", "аnn@example.org", "𝐚𝐧𝐧@example.org", "ann (at) example dot org"):
+        assert personal_data.mask(f"ask {address} now") == "ask [EMAIL] now"
+
+
 def test_plain_identifiers_equal_their_patterns():
     rng = random.Random(5)
     for _ in range(3000):
@@ -234,6 +245,25 @@ def test_nearest_vectors_equal_brute_force(spark):
         assert [r["vec_id"] for r in sorted(got, key=lambda r: r["rank"]) if r["query_id"] == q] == [i for _, i in want]
 
 
+def test_forest_finds_neighbours_with_few_comparisons(spark):
+    rng = np.random.default_rng(5)
+    centres = rng.normal(size=(400, 24))
+    vectors = neighbours.normalised(centres[rng.integers(0, 400, 20_000)] + 0.3 * rng.normal(size=(20_000, 24)))
+    forest = neighbours.Forest(vectors[:5000], len(vectors))
+    leaves, asked = forest.leaves(vectors), np.arange(0, 20_000, 200)
+    cosine = vectors[asked] @ vectors.T
+    cosine[np.arange(100), asked] = -2
+    own = [np.unique(np.concatenate([np.flatnonzero(leaves[:, t] == leaves[q, t]) for t in range(neighbours.TREES)])) for q in asked]
+    lowest = np.array([np.sort(c[o])[-5] for c, o in zip(cosine, own)])
+    seen = [np.union1d(o, np.flatnonzero(np.isin(leaves, more).any(axis=1))) for o, more in zip(own, forest.within(vectors[asked], lowest))]
+    found = [len(np.intersect1d(np.argsort(-c)[:5], s)) for c, s in zip(cosine, seen)]
+    assert sum(found) >= 0.9 * 5 * len(asked) and sum(map(len, seen)) < 0.1 * len(asked) * len(vectors)
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors[:4000])], "vec_id long, vector array<double>")
+    got = neighbours.nearest_vectors(df, df.filter("vec_id % 50 = 0")).collect()
+    best = {i: set(np.argsort(-np.where(np.arange(4000) == i, -2, vectors[:4000] @ vectors[i]))[:5].tolist()) for i in range(0, 4000, 50)}
+    assert len(got) == 400 and sum(r["vec_id"] in best[r["query_id"]] for r in got) >= 0.9 * 400
+
+
 def test_lists_as_of_fetch_time(spark):
     entries = spark.sql("select * from values ('ads', 'bad.example', timestamp'2024-01-10', true), ('ads', 'bad.example', timestamp'2024-02-10', false), ('ads', 'bad.example', timestamp'2024-03-10', true) as t(list_name, domain, dated, listed)")
     captures = spark.sql("select * from values (1, 'http://www.bad.example/x', timestamp'2024-01-09'), (2, 'http://www.bad.example:80/x', timestamp'2024-01-10'), (3, 'https://BAD.example', timestamp'2024-02-10'), (4, 'http://u@bad.example/', timestamp'2024-05-01'), (5, 'http://notbad.example/', timestamp'2024-05-01'), (6, null, timestamp'2024-05-01'), (7, 'http://bad.example/', null) as t(page_id, url, fetched_at)")
@@ -251,6 +281,14 @@ def test_quotes_lead_to_their_messages(spark, mark):
     assert got == {"a": ("a", 0, "Shall we meet?"), "b": ("a", 1, "Yes."), "c": ("a", 2, "Good."), "x": ("x", 0, "Alone."), "y": ("y", 0, ""), "z": ("z", 0, "Hm.")}
 
 
+def test_repeated_messages_count_once(spark):
+    # Messages are made up for this test.
+    rows = [("a", 1, "Shall we meet?")] * 2 + [("b", 2, "Yes.\n> Shall we meet?")] * 2 + [("b", 3, "Later."), ("c", 4, "Good.\n> Yes.")]
+    messages = spark.createDataFrame(rows, "message_id string, at long, text string").selectExpr("message_id", "timestamp_seconds(at) as sent_at", "text")
+    assert sorted((r["message_id"], r["parent_id"]) for r in quotations.conversations(messages).collect()) == [("a", None), ("b", "a"), ("c", "b")]
+    assert quotations.conversations(messages.limit(0)).count() == 0
+
+
 def test_partial_quotes_lead_to_their_messages(spark):
     # Messages are made up for this test.
     plan = "We leave on Monday morning. Bring a warm coat,\nas nights are cold.\n\nTickets are with Ann.\nThe train has a dining car."
