@@ -41,7 +41,8 @@ LOOKALIKES = (
     | {chr(c): plain for c in range(0x1D400, 0x1D800) for plain in [unicodedata.normalize("NFKC", chr(c))] if plain.isascii() and plain.isalnum()}
 )
 LOOKALIKE_TABLE = str.maketrans(LOOKALIKES)
-LOOKALIKE = re.compile(f"[{''.join(map(re.escape, LOOKALIKES))}]")
+#: Mathematical characters as one range: a long list of characters makes every search slow.
+LOOKALIKE = re.compile(f"[{''.join(re.escape(c) for c in LOOKALIKES if c < chr(0x1D400))}\U0001D400-\U0001D7FF]")
 
 DIGIT_WORDS = {
     "zero": "0", "one": "1", "two": "2", "three": "3", "four": "4", "five": "5", "six": "6", "seven": "7", "eight": "8", "nine": "9", "oh": "0",
