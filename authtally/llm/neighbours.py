@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from heapq import heappop, heappush
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +31,8 @@ SAMPLE, PROBES = 20_000, 500
 #: Share of the sampled neighbours that lie within the learned reach.
 REACHED = 0.95
 NEAREST = 5
-#: Larger leaves are split among tasks in parts of about this size.
-PART = 20_000
+#: Neighbouring leaves are searched together: those below one node of this level. Larger groups are split in parts of about PART vectors.
+GROUP_LEVEL, PART = 3, 20_000
 
 
 def usable(vectors: list[list[float] | None]) -> np.ndarray:
@@ -73,6 +74,10 @@ class Forest:
         """Vectors whose distances from all hyperplanes are held at a time."""
         return max(10, 5_000_000 // (TREES * (self.inner + 1)))
 
+    def group(self, leaf: int) -> int:
+        """The group of a leaf; groups are numbered through all trees."""
+        return leaf >> max(0, self.depth - GROUP_LEVEL)
+
     def sides(self, vectors: np.ndarray) -> np.ndarray:
         """(vector, tree, node) signed distances from the hyperplanes."""
         return np.einsum("vd,tnd->vtn", vectors, self.normal, optimize=True) - self.cut
@@ -133,12 +138,18 @@ def distance(cosine: float) -> float:
 
 
 def best(queries: pa.Table, members: pa.Table, nearest: int) -> tuple[list[int], list[int], list[float]]:
-    """(query, member, cosine) of the nearest members of each query, ties to the smaller id."""
+    """(query, member, cosine) of the nearest members of each query in the leaves it reaches, ties to the smaller id."""
     of = lambda t: (t["vec_id"].to_numpy(), normalised(np.array(t["vector"].combine_chunks().flatten(), np.float64).reshape(len(t), -1)))
+    members = members.sort_by("leaf")
     (asked, q), (ids, m) = of(queries), of(members)
+    filled, starts = np.unique(members["leaf"].to_numpy(), return_index=True)
+    places = dict(zip(filled.tolist(), map(slice, starts.tolist(), [*starts[1:].tolist(), len(ids)])))
     out: tuple[list[int], list[int], list[float]] = [], [], []
-    for i, row in zip(asked.tolist(), q):
-        rough = m @ row
+    for i, row, leaves in zip(asked.tolist(), q, queries["leaves"].to_pylist()):
+        rough = np.full(len(ids), -2.0)
+        for leaf in leaves:
+            if leaf in places:
+                rough[places[leaf]] = m[places[leaf]] @ row
         rough[ids == i] = -2
         # Equal vectors must get equal scores, so those that can be among the nearest are summed alike.
         close = np.flatnonzero((rough >= np.partition(rough, -nearest)[-nearest] - 1e-9 if len(rough) > nearest else True) & (rough > -2))
@@ -172,46 +183,48 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, nearest: int = NEARE
     size = vectors.count()
     forest = vectors.sparkSession.sparkContext.broadcast(Forest(normalised(np.array(sample["vector"].to_pylist())), size))
 
-    def to_leaves(rows: DataFrame, find) -> DataFrame:
-        """(vec_id, vector, leaf): each row of `rows` once for each leaf that `find` gives for its vector and column `nearest`."""
+    def to_groups(rows: DataFrame, find) -> DataFrame:
+        """(vec_id, vector, group, leaves): each row of `rows` once for each group with leaves that `find` gives for its vector and column `nearest`."""
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            trees = forest.value
             for batch in batches:
-                for at in range(0, batch.num_rows, forest.value.at_once()):
-                    piece = batch.slice(at, forest.value.at_once())
-                    leaves = find(forest.value, normalised(np.array(piece.column("vector").to_pylist())), piece.column("nearest").to_numpy())
-                    yield pa.RecordBatch.from_arrays([*piece.columns[:2], pa.array(leaves, pa.list_(pa.int64()))], names=["vec_id", "vector", "leaves"])
+                for at in range(0, batch.num_rows, trees.at_once()):
+                    piece = batch.slice(at, trees.at_once())
+                    reached = find(trees, normalised(np.array(piece.column("vector").to_pylist())), piece.column("nearest").to_numpy())
+                    grouped = [[(group, list(leaves)) for group, leaves in groupby(sorted(r), trees.group)] for r in reached]
+                    row = pa.array([i for i, groups in enumerate(grouped) for _ in groups], pa.int64())
+                    columns = zip(*(g for groups in grouped for g in groups)) if len(row) else ([], [])
+                    yield pa.RecordBatch.from_arrays([*(c.take(row) for c in piece.columns[:2]), *map(pa.array, columns, (pa.int64(), pa.list_(pa.int64())))], names=["vec_id", "vector", "group", "leaves"])
 
-        return rows.select("vec_id", "vector", "nearest").mapInArrow(run, "vec_id long, vector array<double>, leaves array<long>")
+        return rows.select("vec_id", "vector", "nearest").mapInArrow(run, "vec_id long, vector array<double>, group long, leaves array<long>")
 
     own = lambda trees, x, _: trees.leaves(x).tolist()
-    indexed = written(to_leaves(vectors.withColumn("nearest", F.lit(0.0)), own)).selectExpr("vec_id", "vector", "explode(leaves) as leaf")
-    held = np.zeros(TREES * 2**forest.value.depth, np.int64)
-    for row in indexed.groupBy("leaf").count().collect():  # at most one row for each leaf
-        held[row["leaf"]] = row["count"]
-    parts = vectors.sparkSession.createDataFrame([(leaf, int(1 + n // PART)) for leaf, n in enumerate(held.tolist())], "leaf long, parts int")
-    members = indexed.join(F.broadcast(parts), "leaf").withColumn("part", F.pmod(F.xxhash64("vec_id"), "parts")).drop("parts")
+    # A vector has one leaf in each tree.
+    indexed = written(to_groups(vectors.withColumn("nearest", F.lit(0.0)), own)).selectExpr("vec_id", "vector", "group", "leaves[0] as leaf")
+    held = indexed.groupBy("group").count().collect()  # at most one row for each group
+    parts = vectors.sparkSession.createDataFrame([(r["group"], 1 + r["count"] // PART) for r in held], "group long, parts long")
+    members = indexed.join(F.broadcast(parts), "group").withColumn("part", F.pmod(F.xxhash64("vec_id"), "parts")).drop("parts")
 
     def compare(left: pa.Table, right: pa.Table) -> pa.Table:
         found = best(left, right, nearest) if len(left) and len(right) else ([], [], [])
         return pa.table([pa.array(found[0], pa.int64()), pa.array(found[1], pa.int64()), pa.array(found[2], pa.float64())], names=["query_id", "vec_id", "score"])
 
     def compared(reached: DataFrame) -> DataFrame:
-        asked = reached.selectExpr("vec_id", "vector", "explode(leaves) as leaf").join(F.broadcast(parts), "leaf")
-        asked = asked.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts").cast("long") - 1))).drop("parts")
-        return asked.groupBy("leaf", "part").cogroup(members.groupBy("leaf", "part")).applyInArrow(compare, "query_id long, vec_id long, score double")
+        asked = reached.join(F.broadcast(parts), "group").withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))).drop("parts")
+        return asked.groupBy("group", "part").cogroup(members.groupBy("group", "part")).applyInArrow(compare, "query_id long, vec_id long, score double")
 
     def ranked(found: DataFrame) -> DataFrame:
         pairs = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
         return pairs.selectExpr("query_id", "row_number() over (partition by query_id order by score desc, vec_id) as rank", "vec_id", "score").filter(f"rank <= {nearest}")
 
     queries = written(queries)
-    first = written(ranked(compared(to_leaves(queries.withColumn("nearest", F.lit(0.0)), own))))
+    first = written(ranked(compared(to_groups(queries.withColumn("nearest", F.lit(0.0)), own))))
     # With fewer neighbours than asked for, everything is in reach.
     known = first.groupBy("query_id").agg(F.min("score").alias("lowest"), F.count("*").alias("found"))
     reach = F.when(F.col("found") >= nearest, F.col("lowest")).otherwise(F.lit(float("-inf")))
     further = queries.join(known, queries["vec_id"] == known["query_id"], "left").select("vec_id", "vector", reach.alias("nearest"))
-    return ranked(first.drop("rank").unionByName(compared(to_leaves(further, lambda trees, x, lowest: trees.within(x, lowest)))))
+    return ranked(first.drop("rank").unionByName(compared(to_groups(further, lambda trees, x, lowest: trees.within(x, lowest)))))
 
 
 def nearest_embeddings(spark: SparkSession, base: str) -> DataFrame:
