@@ -15,8 +15,9 @@ from authtally.plans.common import auth_inputs
 from authtally.session import apply_recommended_conf
 from authtally.sources import tables
 
-#: Most (tenant, day) windows a retained count table may hold and still be broadcast.
-MAX_BROADCAST_COUNTS = 5_000_000
+#: Most (tenant, day) windows a retained count table may hold and still be broadcast, and most bytes.
+MAX_BROADCAST_COUNTS = 1_000_000
+MAX_BROADCAST_BYTES = 64 << 20
 
 
 def retained_counts(spark: SparkSession, base: str, store: str | None = None, dates: tuple[Column, Column] | None = None):
@@ -83,11 +84,11 @@ def tenant_day_report(spark: SparkSession, base: str, zone: str = "UTC", store:
     """Answer every report request: a tenant's day counts over the last N days, with total and JSON.
 
     The retained count table holds at most one row per tenant and day of
-    retention; its size is checked before it is broadcast to the requests.
+    retention; its rows and bytes are checked before it is broadcast to the requests.
     """
     counts, _ = retained_counts(spark, base, store)
-    checked = clock.bounded(counts, MAX_BROADCAST_COUNTS)
-    requests = tables.report_requests(spark, base)
-    return reports.answer_requests(
-        requests, checked.table.select("tenant_id", "window_start", "event_count"), zone, broadcast=checked.broadcastable
-    )
+    checked = clock.bounded(counts.select("tenant_id", "window_start", "event_count"), MAX_BROADCAST_COUNTS)
+    # Names may be long; window and count take 16 bytes.
+    size = checked.table.agg(F.sum(F.octet_length("tenant_id") + 16)).first()[0] if checked.broadcastable else None
+    small = checked.broadcastable and (size or 0) <= MAX_BROADCAST_BYTES
+    return reports.answer_requests(tables.report_requests(spark, base), checked.table, zone, broadcast=small)
