@@ -72,6 +72,18 @@ def _in(schema_id: str, ids) -> str:
     return f"coalesce({schema_id} IN ({_ids(ids)}), false)" if ids else "false"
 
 
+#: SQL: the column ``_all``, made by :func:`parse_sql`, holds one value and nothing after it.
+WHOLE_SQL = "coalesce(try_variant_get(_all, '$[1]', 'string') = '~end~', false) AND try_variant_get(_all, '$[2]', 'variant') IS NULL"
+
+
+def parse_sql(body: str) -> str:
+    """SQL: a body parsed as the first item of an array, null if malformed.
+
+    The parser ignores text after a complete value. Inside an array, ahead of a marker, such text is an error.
+    """
+    return f"try_parse_json(concat('[', {body}, ',\"~end~\"]'))"
+
+
 def conform_frame(
     df: DataFrame,
     body_col: str,
@@ -97,11 +109,9 @@ def conform_frame(
     names = field_names(schemas)
     n = len(names)
     sid = schema_id_col
-    # The parser ignores text after a complete value. Inside an array, ahead of a marker, such text is an error.
-    whole = "coalesce(try_variant_get(_all, '$[1]', 'string') = '~end~', false) AND try_variant_get(_all, '$[2]', 'variant') IS NULL"
-    staged = df.selectExpr("*", f"try_parse_json(concat('[', {body_col}, ',\"~end~\"]')) AS _all").selectExpr("*", "try_variant_get(_all, '$[0]', 'variant') AS _doc")
+    staged = df.selectExpr("*", f"{parse_sql(body_col)} AS _all").selectExpr("*", "try_variant_get(_all, '$[0]', 'variant') AS _doc")
     raws = [f"try_variant_get(_doc, '$[\\'{name}\\']', 'variant') AS _raw{i}" for i, name in enumerate(names)]
-    staged = staged.selectExpr("*", f"(_doc IS NOT NULL AND {body_col} RLIKE '^\\\\s*[{{]' AND {whole}) AS _obj", *raws)
+    staged = staged.selectExpr("*", f"(_doc IS NOT NULL AND {body_col} RLIKE '^\\\\s*[{{]' AND {WHOLE_SQL}) AS _obj", *raws)
     classes = [
         f"CASE WHEN _raw{i} IS NULL THEN NULL ELSE "
         f"regexp_extract(schema_of_variant(_raw{i}), '^[A-Z]+', 0) END AS _cls{i}"

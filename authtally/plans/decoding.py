@@ -5,17 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from authtally.functions import conform as cf
+from authtally.functions import conform as cf, wire
 from authtally.functions.wire import body_text_sql, encode_value
 from authtally.operators import sinks
 from authtally.operators.bodies import Members
 from authtally.operators.copies import without_copies
-from authtally.operators.decode import NULL_VALUE, decode_values
+from authtally.operators.decode import NULL_VALUE, decode_values, registered_sql
 from authtally.plans.common import auth_inputs
 from authtally.session import apply_recommended_conf, job_dir
 from authtally.sources import tables
 from authtally.sources.registry import latest_schemas as latest_of, load_registry, value_subject
-from authtally.sources.topics import AUTH_TOPICS, LDAP_TOPIC, RECORD_ID, distinct_records, key_text
+from authtally.sources.topics import AUTH_TOPICS, LDAP_TOPIC, RECORD_ID, USER_TOPIC, distinct_records, key_text
 
 DECODED_COLUMNS = [
     "arrival",
@@ -222,3 +222,40 @@ def replay_from_offsets(
     saved = written.groupBy("topic", "partition").agg(F.max("offset").alias("committed_offset"))
     sinks.write_table(saved, f"{out}/positions")
     return written.select("arrival", "topic", "partition", "offset")
+
+
+#: SQL: the JSON type of a parsed value, by the name of its VARIANT type.
+_JSON_TYPE = """CASE WHEN t = 'STRING' THEN 'string' WHEN t = 'BOOLEAN' THEN 'boolean' WHEN t = 'VOID' THEN 'null'
+    WHEN t LIKE 'OBJECT%' THEN 'object' WHEN t LIKE 'ARRAY%' THEN 'array' ELSE 'number' END"""
+
+
+def undeclared_fields(spark: SparkSession, base: str) -> DataFrame:
+    """Members that clients send but the record's own schema does not declare, so that decoding drops them.
+
+    Covers both auth topics and the user changelog: every JSON object under a registered schema, whether it conforms
+    or not. One row per topic, schema, member name and JSON type, with the number of records and when the first and
+    the last were sent. Only top-level members are looked at, and names are compared exactly.
+    """
+    apply_recommended_conf(spark)
+    registry = load_registry(spark, base)
+    topics = (*AUTH_TOPICS, USER_TOPIC)
+    columns = [*RECORD_ID, "timestamp", "value"]
+    records = tables.auth_records(spark, base).select(*columns).unionByName(tables.user_records(spark, base).select(*columns))
+    declared = " ".join(
+        f"WHEN {i} THEN array({', '.join(cf.sql_str(f.name) for f in registry.schemas[i].fields)})"
+        for i in sorted({i for topic in topics for i in registry.ids_of(value_subject(topic))})
+    )
+    bodies = (
+        records.where(wire.has_header_sql()).selectExpr(*columns, f"{wire.schema_id_sql()} AS schema_id")
+        .where(registered_sql(registry, "topic", "schema_id", topics))
+        .selectExpr(*RECORD_ID, "timestamp", "schema_id", f"{cf.parse_sql(wire.body_text_sql())} AS _all")
+        .where(cf.WHOLE_SQL).selectExpr(*RECORD_ID, "timestamp", "schema_id", "try_variant_get(_all, '$[0]', 'map<string, variant>') AS members")
+    )
+    members = bodies.selectExpr(*RECORD_ID, "timestamp", "schema_id", "explode(members) AS (field, member)")
+    if declared:
+        members = members.where(f"NOT array_contains(CASE schema_id {declared} END, field)")
+    # Copies of a record are removed only now, when few and narrow rows are left.
+    found = members.selectExpr(*RECORD_ID, "timestamp", "schema_id", "field", "schema_of_variant(member) AS t").distinct()
+    return found.selectExpr("topic", "schema_id", "field", f"{_JSON_TYPE} AS json_type", "timestamp").groupBy("topic", "schema_id", "field", "json_type").agg(
+        F.count(F.lit(1)).alias("records"), F.min("timestamp").alias("first_sent"), F.max("timestamp").alias("last_sent")
+    )
