@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from authtally.llm.storage import discard, written
 from authtally.llm.texts import in_parts, table, utf8, words
 
 WINDOW = 13
@@ -192,16 +193,22 @@ def find_benchmark(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     the merged spans of characters that their phrases take up.
 
     Null and empty texts have no words. An item of fewer than WINDOW words is one phrase.
+
+    A benchmark of over PHRASE_WORDS words is searched for in several passes. Each pass ends in a table in
+    shared storage before the next one starts, so tasks never hold more than one block of phrases.
     """
     key = StructField("doc_id", documents.schema["doc_id"].dataType)
+    context = documents.sparkSession.sparkContext
     found = documents.select("doc_id", F.col("text").cast("string").alias("text"))
     blocks = phrase_blocks(benchmark)
     block = next(blocks)
-    while block is not None:
-        following = next(blocks, None)
-        found = found.mapInArrow(search_shards(documents.sparkSession.sparkContext.broadcast(block), following is None), StructType([key, *StructType.fromDDL(FOUND if following is None else "text string, items array<string>, hits array<long>")]))
+    while (following := next(blocks, None)) is not None:
+        phrases, earlier = context.broadcast(block), found
+        found = written(found.mapInArrow(search_shards(phrases, False), StructType([key, *StructType.fromDDL("text string, items array<string>, hits array<long>")])))
+        phrases.destroy()
+        discard(earlier)
         block = following
-    return found
+    return found.mapInArrow(search_shards(context.broadcast(block), True), StructType([key, *StructType.fromDDL(FOUND)]))
 
 
 def search_shards(phrases, last: bool):

@@ -4,9 +4,13 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+#: The folders that `written` made in this process, by the tables that read them.
+FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that spark.checkpoint.dir names; a local session without one gets a temporary folder."""
@@ -23,4 +27,15 @@ def written(df: DataFrame) -> DataFrame:
     """`df` as a table in shared storage: computed once, and still there when executors are lost."""
     path = f"{shared_folder(df.sparkSession)}/table-{uuid.uuid4().hex}"
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    made = df.sparkSession.read.schema(df.schema).parquet(path)
+    FOLDERS[made] = path
+    return made
+
+
+def discard(df: DataFrame) -> None:
+    """Delete the folder of a table that `written` made, once nothing will read it again; other tables are left alone."""
+    path = FOLDERS.pop(df, None)
+    if path is not None:
+        context = df.sparkSession.sparkContext
+        folder = context._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(context._jsc.hadoopConfiguration()).delete(folder, True)

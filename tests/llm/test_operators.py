@@ -305,3 +305,43 @@ def test_partial_quotes_lead_to_their_messages(spark):
     messages = spark.createDataFrame(rows, "message_id string, at long, text string").selectExpr("message_id", "timestamp_seconds(at) as sent_at", "text")
     got = {r["message_id"]: r["parent_id"] for r in quotations.conversations(messages).collect()}
     assert got == {"plan": None, "food": None, "tickets": "plan", "between": "plan", "wrapped": "plan", "two": "food", "nested": "between", "other": None}
+
+
+def test_contamination_equals_brute_force_in_one_pass_and_in_several(spark, monkeypatch):
+    rng = random.Random(8)
+    passages = [" ".join(rng.choice("abcdefgh") * 2 for _ in range(n)) for n in (40, 20, 13, 5, 3, 30)]
+    items = [*enumerate(passages), (6, None), (7, "?!"), (8, passages[0])]
+    texts = [None, "", "Ü-ü 9", passages[0].upper(), f"{'x y ' * 100}{passages[3]}!", passages[5][:40]]
+    texts += [" ".join(rng.choice([rng.choice(passages)[:60], "z", "q r"]) for _ in range(30)) for _ in range(20)]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    documents = spark.createDataFrame(list(enumerate(texts)) + [(3, texts[3])], "doc_id long, text string")
+
+    def split(text):
+        return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", "".join(c.lower() if c < "\x80" else c for c in text or ""))
+
+    want = []
+    for i, text in [*enumerate(texts), (3, texts[3])]:
+        own, hit, met = split(text), set(), set()
+        for name, item in items:
+            item = split(item)
+            for window in {tuple(item[at : at + 13]) for at in range(max(1, len(item) - 12))} if item else ():
+                for at in range(len(own) - len(window) + 1):
+                    if tuple(own[at : at + len(window)]) == window:
+                        hit.update(range(at, at + len(window)))
+                        met.add(str(name))
+        want.append((i, len(own), len(hit), sorted(met)))
+    assert any(w[2] for w in want)
+    for block in (decontamination.PHRASE_WORDS, 45, 1):
+        monkeypatch.setattr(decontamination, "PHRASE_WORDS", block)
+        got = [(r["doc_id"], r["n_words"], r["n_hit"], r["items"]) for r in decontamination.find_benchmark(documents, benchmark).collect()]
+        assert sorted(got) == sorted(want)
+
+
+def test_benchmark_passages_are_cut_out(spark):
+    passage = " ".join(f"w{i}" for i in range(13))
+    rest = "other words " * 200
+    rows = [(1, f"{rest}| {passage}. {rest}", "a"), (2, passage, "b"), (3, "clean", "c"), (4, None, "d")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, spans string")
+    kept = decontamination.without_benchmark(documents, spark.createDataFrame([(1, passage)], "item_id long, text string"))
+    assert kept.columns == documents.columns
+    assert sorted(map(tuple, kept.collect())) == [(1, f"{rest}| . {rest}", "a"), (3, "clean", "c"), (4, None, "d")]
