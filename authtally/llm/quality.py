@@ -3,11 +3,16 @@
 Good documents are easy to list, bad ones are not. The classifier therefore learns from trusted
 positives and from unlabelled text, with the non-negative unbiased risk of positive-unlabelled
 learning and an estimate of the share of good documents in the unlabelled text.
+
+Shares and counts don't tell whether words are in a sensible order. Shuffled copies of the trusted
+texts show what disorder looks like, and a text that is as disordered is never good.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import random
+import re
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from operator import eq
 
@@ -32,6 +37,26 @@ NEARLY_ALL = 0.95
 BYTE_GROUPS = (b"abcdefghijklmnopqrstuvwxyz", b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b" ", b"\n", b".,;:'\"-", b"!?", b"|<>[]{}()", b"#$%&*@^~_=+/\\")
 FEATURES = len(BYTE_GROUPS) + 6
 BLOCK = 1 << 20
+#: Trusted texts that may be taken for shuffled ones, and the share of shuffled ones that must be told apart for this to count.
+MISTAKEN, TOLD_APART = 0.002, 0.5
+SPACE = re.compile(rb"([ \t\n\v\f\r]+)")
+#: Small letters, sentence ends and white space, each as one sign; anything else as another.
+SENTENCE_SIGNS = bytes(97 if 97 <= b <= 122 else 46 if b in b".!?" else 32 if b in b" \t\n\v\f\r" else 65 for b in range(256))
+
+
+def disorder(texts: list[bytes]) -> np.ndarray:
+    """How often sentences begin with a small letter, from 0 to 1; texts of one sentence are close to 0."""
+    signs = [t.translate(SENTENCE_SIGNS) for t in texts]
+    return np.array([s.count(b". a") / (s.count(b". ") + 1) for s in signs])
+
+
+def shuffled(text: bytes) -> bytes:
+    """The words of a text in random order, the same one each time, with its white space in place."""
+    parts = SPACE.split(text)
+    words = parts[::2]
+    random.Random(len(text)).shuffle(words)
+    parts[::2] = words
+    return b"".join(parts)
 
 
 def text_features(texts: list[bytes]) -> np.ndarray:
@@ -60,18 +85,24 @@ def text_features(texts: list[bytes]) -> np.ndarray:
 
 @dataclass
 class QualityModel:
-    """An additive model: each feature adds the weight of the bin its value falls into."""
+    """An additive model: each feature adds the weight of the bin its value falls into.
+
+    Texts of more than `most_disorder` score below THRESHOLD, and the less the more disordered they are.
+    """
 
     edges: np.ndarray
     weights: np.ndarray
     intercept: float
     prior: float
+    most_disorder: float = 1.0
 
     def bins(self, features: np.ndarray) -> np.ndarray:
         return np.stack([np.searchsorted(e, f, side="right") + i * BINS for i, (e, f) in enumerate(zip(self.edges, features.T))], axis=1)
 
     def score(self, texts: list[bytes]) -> np.ndarray:
-        return sigmoid(self.weights[self.bins(text_features(texts))].sum(axis=1) + self.intercept)
+        scores = sigmoid(self.weights[self.bins(text_features(texts))].sum(axis=1) + self.intercept)
+        found = disorder(texts)
+        return np.where(found > self.most_disorder, np.minimum(scores, THRESHOLD * (1 - found)), scores)
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
@@ -154,15 +185,28 @@ def fit(positive: np.ndarray, unlabelled: np.ndarray) -> QualityModel:
     return model
 
 
-def features_of(rows: DataFrame) -> np.ndarray:
-    """Features of a bounded sample of texts, computed by the tasks that read them."""
+def disorder_limit(trusted: np.ndarray, mixed: np.ndarray) -> float:
+    """Half-way between what hardly any trusted text exceeds and most shuffled ones do; 1 (no limit) where these overlap."""
+    if not len(trusted):
+        return 1.0
+    low, high = np.quantile(trusted, 1 - MISTAKEN, method="higher"), np.quantile(mixed, 1 - TOLD_APART)
+    return float(low + high) / 2 if low < high else 1.0
+
+
+def numbers_of(rows: DataFrame, make: Callable[[list[bytes]], np.ndarray], size: int) -> np.ndarray:
+    """The `size` numbers that `make` gives each text of a bounded sample, computed by the tasks that read them."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([pa.array(list(text_features(utf8(batch))), pa.list_(pa.float64()))], names=["f"])
+            yield pa.RecordBatch.from_arrays([pa.array(list(make(utf8(batch))), pa.list_(pa.float64()))], names=["f"])
 
     found = rows.select("text").mapInArrow(run, "f array<double>").toArrow()["f"].combine_chunks()
-    made = np.asarray(found.flatten()).reshape(-1, FEATURES)
+    return np.asarray(found.flatten()).reshape(-1, size)
+
+
+def features_of(rows: DataFrame) -> np.ndarray:
+    """Features of a bounded sample of texts."""
+    made = numbers_of(rows, text_features, FEATURES)
     # An order that does not depend on that of tasks, and in which every other row is a fair half.
     return made[np.lexsort(made.T)][np.random.default_rng(0).permutation(len(made))]
 
@@ -175,7 +219,10 @@ def train(documents: DataFrame, labels: DataFrame) -> QualityModel:
     positive = labelled_sample(documents, labels.filter("quality = 1"), "quality", MAX_POSITIVES)
     chosen = documents.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_UNLABELLED).distinct()
     unlabelled = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id", "left_semi")
-    return fit(features_of(positive), features_of(unlabelled))
+    model = fit(features_of(positive), features_of(unlabelled))
+    if model.prior < 1:  # otherwise all texts are good
+        model.most_disorder = disorder_limit(*numbers_of(positive, lambda texts: np.stack([disorder(texts), disorder(list(map(shuffled, texts)))], axis=1), 2).T)
+    return model
 
 
 def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:

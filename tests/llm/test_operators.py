@@ -105,6 +105,20 @@ def test_held_out_quality(spark):
     assert right >= 0.95 * 500
 
 
+def test_shuffled_words_are_no_good_text(spark):
+    # Sentences are made up for this test.
+    rng = random.Random(4)
+    sentence = lambda: " ".join(rng.choice(["river", "stone", "walks", "under", "light", "and", "the"]) for _ in range(rng.randrange(4, 12))).capitalize() + "."
+    good = [" ".join(sentence() for _ in range(12)) for _ in range(900)]
+    rows = [*enumerate(good), *((i, "BUY!!! NOW### " * 20) for i in range(900, 1200))]
+    model = quality.train(docs(spark, rows), spark.createDataFrame([(i, 1) for i in range(400)], "doc_id long, quality int"))
+    fresh = [text.encode() for text in good[400:]]
+    mixed = [quality.shuffled(text) for text in fresh]
+    assert sorted(mixed[0].split()) == sorted(fresh[0].split())
+    assert (model.score(fresh) >= quality.THRESHOLD).mean() > 0.98
+    assert (model.score(mixed) < quality.THRESHOLD).mean() > 0.9
+
+
 def test_good_texts_are_all_kept(spark):
     # Sentences are made up for this test; labelled and other texts are of one kind.
     rng = random.Random(9)
