@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from authtally.llm import decontamination, near_duplicates, packing, personal_data, quality
-from authtally.llm.storage import written
+from authtally.llm.storage import discard, written
 from authtally.llm.texts import fold, table
 
 
@@ -52,8 +52,9 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over the table `documents`, each written to shared storage before the next reads it."""
+    """All stages over the table `documents`, each written to shared storage before the next reads it and deleted after that."""
     docs = table(spark, sf_dir, "documents")
     for _, stage in STAGES[:-1]:
-        docs = written(stage(spark, docs, sf_dir))
+        earlier, docs = docs, written(stage(spark, docs, sf_dir))
+        discard(earlier)
     return STAGES[-1][1](spark, docs, sf_dir)
