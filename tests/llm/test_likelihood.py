@@ -59,3 +59,13 @@ def test_equal_passages_are_cut_alike():
         found.append(set(hashed.tolist()))
         assert first[0] == 0 and (np.diff(first) > 0).all()
     assert len(found[0] & found[1]) >= min(map(len, found)) - 6 and len(found[0] & found[1]) > 3
+
+
+def test_every_bit_teaches_the_mixing_weights():
+    rng = np.random.default_rng(3)
+    slots = [rng.integers(0, 1 << likelihood.SLOT_BITS, 1001).astype(np.uint32) for _ in range(likelihood.CONTEXTS)]
+    counts, lessons = np.zeros((likelihood.CONTEXTS, 1 << likelihood.SLOT_BITS, 2), np.uint32), likelihood.Lessons()
+    lessons.learn(counts, slots, np.ones(1001, np.int8))
+    assert lessons.used.sum() == 1001
+    assert all(counts[k, :, 1].sum() == 1001 and not counts[k, :, 0].any() for k in range(likelihood.CONTEXTS))
+    assert (likelihood.from_planes(likelihood.planes(counts[0].reshape(-1))) == counts[0].reshape(-1)).all()
