@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from authtally.functions.eventtime import DAY_MS, HOUR_MS, window_start_ms
 from authtally.operators import changelog, clock
 from authtally.plans.common import auth_inputs
+from authtally.session import shared_dir
 from authtally.sources import tables
 
 SUCCESS, FAILURE = "success", "failure"
@@ -29,14 +30,18 @@ def failure_bursts(spark: SparkSession, base: str, multiple: int = 3) -> DataFra
     )
 
 
-def runs_before_success(attempts: DataFrame, min_failures: int = 3, rows_per_block: int = clock.ROWS_PER_BLOCK) -> DataFrame:
+def runs_before_success(
+    attempts: DataFrame, min_failures: int = 3, rows_per_block: int = clock.ROWS_PER_BLOCK, times: DataFrame | None = None
+) -> DataFrame:
     """Successes that directly follow at least ``min_failures`` failures of the same user, with the run's length and start.
 
     ``attempts`` has arrival, user_id, tenant_id, event_ms and the boolean ``succeeded``. One service account may
     hold a large share of them, so time is cut into blocks. Runs that lie within a block are complete; only the
-    piece before a block's first success and the one after its last are joined to their neighbours.
+    piece before a block's first success and the one after its last are joined to their neighbours. Blocks are cut
+    by the event_ms of ``times``, by default the attempts; rows that are cheaper to read and lie alike do as well.
     """
-    block, _ = clock.equal_blocks(attempts, "event_ms", rows_per_block)
+    shared_dir(attempts.sparkSession)
+    block, _ = clock.equal_blocks(attempts if times is None else times, "event_ms", rows_per_block)
     before = Window.partitionBy("user_id", "block").orderBy("event_ms", "arrival").rowsBetween(Window.unboundedPreceding, -1)
     won = F.when(F.col("succeeded"), 1).otherwise(0)
     numbered = attempts.withColumn("block", block).withColumn("piece", F.coalesce(F.sum(won).over(before), F.lit(0)))
@@ -53,7 +58,9 @@ def runs_before_success(attempts: DataFrame, min_failures: int = 3, rows_per_blo
         "block", "piece",
     )
     inner = (F.col("piece") > 0) & F.col("success").isNotNull()
-    # At most two pieces per user and block are left.
+    # Most successes follow no run, so little is left. It is read twice, the attempts only once.
+    pieces = pieces.where(~inner | (F.col("failures") >= min_failures)).checkpoint()
+    # At most two of these pieces per user and block are left.
     earlier = Window.partitionBy("user_id").orderBy("block", "piece").rowsBetween(Window.unboundedPreceding, -1)
     outer = summed(pieces.where(~inner).withColumn("run", F.count("success").over(earlier)), "run")
     columns = ["user_id", "failures", "first_ms", "success"]
@@ -72,14 +79,14 @@ def success_after_failures(
     A re-sent event is no second attempt: of events with one id, the first to arrive counts.
     """
     inp = auth_inputs(spark, base, need=["id", "user_id", "tenant_id", "status"])
-    events = inp.valid(["arrival", "id", "user_id", "tenant_id", "status", "event_ms"]).where("user_id is not null")
+    events = inp.decoded().where(F.col("reason").isNull() & F.col("user_id").isNotNull())
     no_id = F.when(F.col("id").isNull(), F.col("arrival")).alias("no_id")
-    first = events.groupBy("id", no_id).agg(F.min_by(F.struct("arrival", "user_id", "tenant_id", "status", "event_ms"), "arrival").alias("e"))
-    status = F.lower("e.status")
-    attempts = first.where(status.isin(SUCCESS, FAILURE)).select(
-        "e.arrival", "e.user_id", "e.tenant_id", "e.event_ms", (status == SUCCESS).alias("succeeded")
-    )
-    return runs_before_success(attempts, min_failures, rows_per_block)
+    status = F.lower("status")
+    succeeded = F.when(status.isin(SUCCESS, FAILURE), status == SUCCESS).alias("succeeded")
+    # Redelivered copies have the id and arrival of their record, so they go here too.
+    first = events.groupBy("id", no_id).agg(F.min(F.struct("arrival", "event_ms", "user_id", "tenant_id", succeeded)).alias("e"))
+    attempts = first.where("e.succeeded is not null").select("e.*")
+    return runs_before_success(attempts, min_failures, rows_per_block, inp.valid_with_copies())
 
 
 def dormant_users(spark: SparkSession, base: str, now: str | None = None, days: int = 30) -> DataFrame:

@@ -66,6 +66,21 @@ def test_runs_across_blocks_of_two_rows(spark):
         assert got == {2: (2, stamp(0)), 12: (9, stamp(30)), 19: (3, stamp(160))}
 
 
+def test_attempts_are_read_once(spark):
+    # Attempts are made up for this test.
+    attempts = spark.createDataFrame([(i, "u", "t", i * 10, i % 4 == 3) for i in range(40)], "arrival bigint, user_id string, tenant_id string, event_ms bigint, succeeded boolean")
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    got = security.runs_before_success(attempts.mapInArrow(counted, attempts.schema), 3, 7, times=attempts).collect()
+    assert sorted(r["arrival"] for r in got) == list(range(3, 40, 4)) and {r["failures"] for r in got} == {3}
+    assert read.value == 40
+
+
 def test_dormant_users(spark, odd, valid):
     latest = {}
     for v in model.user_versions(odd):
