@@ -4,7 +4,9 @@ import json
 import os
 import shutil
 
+from authtally.operators.decode import AUTH_FIELDS, decode_auth
 from authtally.plans import counting, decoding, rewriting
+from authtally.sources.registry import load_registry
 from tests import model
 
 FIELDS = ["id", "eventDate", "userId", "tenantId", "eventType", "status", "clientIp"]
@@ -45,6 +47,14 @@ def test_upgraded_records_and_laws(spark, odd, tmp_path):
     assert rows(spark.read.parquet(str(tmp_path / "again" / "topics")).select(*columns)) == rows(spark.read.parquet(f"{out}/topics").select(*columns))
 
 
+def test_upgraded_events_are_read_back_without_parsing(spark, odd, tmp_path):
+    got = rewriting.upgrade_auth_topics(spark, odd, str(tmp_path / "out"))
+    assert all(os.path.dirname(f).endswith("/out/events") for f in got.inputFiles())
+    columns = ["arrival", "topic", "schema_id", *(c for c, _ in AUTH_FIELDS)]
+    decoded = decode_auth(spark.read.parquet(str(tmp_path / "out" / "topics")), load_registry(spark, odd))
+    assert rows(got.select(*columns)) == rows(decoded.select(*columns)) != []
+
+
 def test_erased_users_and_laws(spark, odd, tmp_path):
     latest = {}
     for v in model.user_versions(odd):
