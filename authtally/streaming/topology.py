@@ -27,6 +27,7 @@ from authtally.functions.wire import be_bytes, utf8_bytes
 from authtally.operators import routing
 from authtally.operators.sinks import write_batch
 from authtally.streaming import exact
+from authtally.streaming.batches import stored
 from authtally.streaming.positions import ReadPositions
 
 LOG = logging.getLogger("authtally.final_counts")
@@ -45,8 +46,10 @@ class LiveTopology:
         return write_batch(df, os.path.join(self.root, name), batch_id, extra)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        read = batch.persist()
-        batch = self.positions.fresh(read, batch_id)
+        with stored(batch) as read:
+            self._take(self.positions.fresh(read, batch_id), batch_id)
+
+    def _take(self, batch: DataFrame, batch_id: int) -> None:
         self._write(
             batch.where(F.col("reason").isNotNull()).select("arrival", "topic", "partition", "offset", "reason"),
             "quarantine",
@@ -82,4 +85,3 @@ class LiveTopology:
                     # One partition at a time, so memory stays bounded however many windows close.
                     for row in emitted.select("tenant_id", "event_count").toLocalIterator():
                         LOG.info("tenant %s: %s", row["tenant_id"], row["event_count"])
-        read.unpersist()
