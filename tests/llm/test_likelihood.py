@@ -69,3 +69,18 @@ def test_every_bit_teaches_the_mixing_weights():
     assert lessons.used.sum() == 1001
     assert all(counts[k, :, 1].sum() == 1001 and not counts[k, :, 0].any() for k in range(likelihood.CONTEXTS))
     assert (likelihood.from_planes(likelihood.planes(counts[0].reshape(-1))) == counts[0].reshape(-1)).all()
+
+
+def test_bits_get_the_odds_that_all_contexts_add_up_to():
+    rng = np.random.default_rng(5)
+    counts = rng.integers(0, 300, (likelihood.CONTEXTS, 1 << likelihood.SLOT_BITS, 2)).astype(np.float32)
+    lessons = np.vstack([rng.random((likelihood.CONTEXTS, likelihood.GATES)), np.ones(likelihood.GATES)])
+    slots = [rng.integers(0, 1 << likelihood.SLOT_BITS, 9000).astype(np.uint32) for _ in range(likelihood.CONTEXTS)]
+    bits = rng.integers(0, 2, 9000).astype(np.int8)
+    expected = []
+    for *at, bit in zip(*slots, bits):
+        seen = [counts[k, s] for k, s in enumerate(at)]
+        depth = [min(7, math.floor(math.log2(n.sum() + 1))) for n in seen]
+        odds = sum(lessons[k, 8 * depth[1] + depth[2]] * math.log((n[1] + 0.2) / (n[0] + 0.2)) for k, n in enumerate(seen))
+        expected.append(-math.log1p(math.exp(-odds if bit else odds)))
+    assert likelihood.Mixer(counts, lessons).log_likelihood(slots, bits) == pytest.approx(expected, rel=1e-4, abs=1e-5)
