@@ -19,7 +19,7 @@ from authtally.sources.registry import Registry, load_registry
 from authtally.sources.topics import RECORD_ID, distinct_records
 
 
-#: Decoded inputs persisted by the most recent job. A new job releases the
+#: Rows persisted by the most recent job. A new job releases the
 #: older ones: a DataFrame still built on them stays correct and recomputes
 #: from the scan, so caches never pile up in a long-running application.
 _LIVE_CACHES: list[DataFrame] = []
@@ -30,6 +30,16 @@ def _release_older_caches() -> None:
         _LIVE_CACHES.pop().unpersist(blocking=False)
 
 
+def keep(rows: DataFrame) -> DataFrame:
+    """Persist rows that a job reads several times, until the next job begins.
+
+    Spark does not share a shuffle between uses that start from persisted rows,
+    so what is built on them would be computed anew for each use.
+    """
+    _LIVE_CACHES.append(rows.persist(StorageLevel.MEMORY_AND_DISK))
+    return _LIVE_CACHES[-1]
+
+
 #: Columns every job's decoded rows carry: record identity, verdict and time.
 CORE_COLUMNS = (*RECORD_ID, "arrival", "reason", "event_ms")
 

@@ -8,12 +8,20 @@ from pyspark.sql import functions as F
 from authtally.functions.eventtime import HOUR_MS
 from authtally.operators.as_of import totals_as_of
 from authtally.operators.clock import ROWS_PER_BLOCK, equal_blocks
-from authtally.plans.common import auth_inputs
+from authtally.plans.common import auth_inputs, keep
 from authtally.sources import tables
 
 PARTITION = ["topic", "partition"]
 #: Offsets of one topic partition that one task puts in order.
 OFFSETS_PER_BLOCK = 1_000_000
+HOUR_US = HOUR_MS * 1000
+
+
+def _newest_as_of(shown: DataFrame, asked: DataFrame, keys: list[str]) -> DataFrame:
+    """``asked`` with ``newest_ms``: the newest event with the same keys that showed by ``at_us``."""
+    hour = F.floor(F.col("at_us") / F.lit(HOUR_US)).cast("bigint").alias("_block")
+    # Hours are totalled from the events themselves, so that only one row per hour and task is shuffled for them.
+    return totals_as_of(shown, asked, keys, "at_us", "newest_ms", F.max, HOUR_US, shown.select(*keys, hour, "newest_ms"))
 
 
 def report_request_latency(spark: SparkSession, base: str) -> DataFrame:
@@ -26,15 +34,15 @@ def report_request_latency(spark: SparkSession, base: str) -> DataFrame:
     accepted = inp.accepted(["arrival", *PARTITION, "offset", "tenant_id", "event_ms"])
     # The first save at or beyond a record's offset, found by counting offsets backwards.
     saves = tables.saved_positions(spark, base).select(*PARTITION, (-F.col("offset")).alias("back"), F.unix_micros("saved_at").alias("saved_us"))
-    records = accepted.select(*PARTITION, (-F.col("offset")).alias("back"), "tenant_id", "event_ms")
+    records = keep(accepted.select(*PARTITION, (-F.col("offset")).alias("back"), "tenant_id", "event_ms"))
     counted = totals_as_of(saves, records, PARTITION, "back", "saved_us", F.min, OFFSETS_PER_BLOCK)
-    shown = counted.where("saved_us is not null").select(
+    shown = keep(counted.where("saved_us is not null").select(
         "tenant_id", F.greatest(F.col("saved_us"), F.col("event_ms") * 1000).alias("at_us"), F.col("event_ms").alias("newest_ms")
-    )
+    ))
     requests = tables.report_requests(spark, base).where("tenant is not null and days is not null")
     asked = requests.select("request_id", F.col("tenant").alias("tenant_id"), F.unix_micros("asked_at").alias("at_us"))
-    any_tenant = totals_as_of(shown, asked, [], "at_us", "newest_ms", F.max, HOUR_MS * 1000).withColumnRenamed("newest_ms", "any_ms")
-    both = totals_as_of(shown, any_tenant, ["tenant_id"], "at_us", "newest_ms", F.max, HOUR_MS * 1000)
+    any_tenant = keep(_newest_as_of(shown, asked, []).withColumnRenamed("newest_ms", "any_ms"))
+    both = _newest_as_of(shown, any_tenant, ["tenant_id"])
     asked_ms = F.floor(F.col("at_us") / F.lit(1000))
     return both.select(
         "request_id",

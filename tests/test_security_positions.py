@@ -1,11 +1,14 @@
 """Bursts, guessed passwords, unused accounts, freshness and read-once checks against plain loops on the odd tables."""
 
 import datetime as dt
+import os
+import shutil
 from collections import Counter, defaultdict
 
 import pytest
 
 from authtally.plans import counting, positions, security
+from authtally.plans.common import AuthInputs
 from tests import model
 
 UTC = dt.timezone.utc
@@ -123,6 +126,38 @@ def test_report_request_latency(spark, odd, valid):
     assert want and rows(positions.report_request_latency(spark, odd)) == ordered(want)
 
 
+def test_request_latency_computes_accepted_events_once(spark, odd, valid, monkeypatch):
+    read, accepted = spark.sparkContext.accumulator(0), AuthInputs.accepted
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    def watched(self, columns):
+        events = accepted(self, columns)
+        return events.mapInArrow(counted, events.schema)
+
+    monkeypatch.setattr(AuthInputs, "accepted", watched)
+    assert positions.report_request_latency(spark, odd).collect()
+    assert read.value == sum(not e["late"] for e in valid)
+
+
+def test_request_latency_of_repeated_and_incomplete_requests(spark, odd, tmp_path):
+    for name in ("auth_records", "schema_versions", "saved_positions"):
+        shutil.copy(os.path.join(odd, f"{name}.parquet"), tmp_path)
+    known = {r["request_id"]: r for r in positions.report_request_latency(spark, odd).collect()}
+    requests = spark.read.parquet(os.path.join(odd, "report_requests.parquet"))
+    none = requests.where("tenant is not null and days is not null").limit(1)
+    # Made up for this test: every request comes twice, one has no time and one was asked before anything was saved.
+    early = none.selectExpr("-1L as request_id", "tenant", "days", "timestamp'1999-01-01' as asked_at")
+    untimed = none.selectExpr("-2L as request_id", "tenant", "days", "cast(null as timestamp) as asked_at")
+    kept = ["request_id", "tenant", "days", "asked_at"]
+    requests.select(kept).unionByName(requests.select(kept)).unionByName(early).unionByName(untimed).write.parquet(str(tmp_path / "report_requests.parquet"))
+    empty = [(i, None, None, None, None) for i in (-1, -2)]
+    assert rows(positions.report_request_latency(spark, str(tmp_path))) == ordered([tuple(r) for r in known.values()] * 2 + empty)
+
+
 @pytest.mark.parametrize("rows_per_block", [500, 2_000_000])
 def test_counted_once_audit(spark, odd, valid, rows_per_block):
     last, ranges = {}, defaultdict(list)
