report_request_latency: decode each record once

Symptom: Two stages sometimes decoded all records at the same time, so the input was read twice.
Evidence: The stream clock reads the persisted records twice in one plan. While they are not filled yet, each use starts a job of its own, and executors do not see each other's blocks in the making. 115,232 records: 271,013 rows read, 1785 CPU seconds a GB.
Fix: Fill persisted rows before their first use.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1490 -> 1074 s, shuffle 5.65 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 3.13 -> 2.78 GB, longest task 40 -> 52 s, peak JVM execution memory of a task 369 -> 134 MB; at 6 GB of input CPU 7084 -> 4387 s, shuffle 33.09 -> 8.84 GB, spill 0.00 -> 0.00 GB, read 26.00 -> 16.62 GB, longest task 57 -> 46 s, peak JVM execution memory of a task 604 -> 503 MB; with hot keys, at 1 GB of input CPU 1597 -> 1017 s, shuffle 5.65 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 3.22 -> 2.78 GB, longest task 45 -> 43 s, peak JVM execution memory of a task 369 -> 134 MB.

@@ -34,10 +34,14 @@ def keep(rows: DataFrame) -> DataFrame:
     """Persist rows that a job reads several times, until the next job begins.
 
     Spark does not share a shuffle between uses that start from persisted rows,
-    so what is built on them would be computed anew for each use.
+    so what is built on them would be computed anew for each use. The rows are
+    computed right here: two uses that begin together would each do it, on
+    different executors.
     """
-    _LIVE_CACHES.append(rows.persist(StorageLevel.MEMORY_AND_DISK))
-    return _LIVE_CACHES[-1]
+    kept = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    _LIVE_CACHES.append(kept)
+    kept.count()
+    return kept
 
 
 #: Columns every job's decoded rows carry: record identity, verdict and time.

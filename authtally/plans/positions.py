@@ -31,6 +31,7 @@ def report_request_latency(spark: SparkSession, base: str) -> DataFrame:
     Both together mean that the later of the two moments has passed, so each request needs one look-up in time.
     """
     inp = auth_inputs(spark, base, need=["tenant_id"])
+    inp.decoded().count()  # Fills the persisted rows; the clock reads them twice at once, and would decode them twice.
     accepted = inp.accepted(["arrival", *PARTITION, "offset", "tenant_id", "event_ms"])
     # The first save at or beyond a record's offset, found by counting offsets backwards.
     saves = tables.saved_positions(spark, base).select(*PARTITION, (-F.col("offset")).alias("back"), F.unix_micros("saved_at").alias("saved_us"))

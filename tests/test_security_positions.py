@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from authtally.plans import counting, positions, security
-from authtally.plans.common import AuthInputs
+from authtally.plans.common import AuthInputs, keep
 from tests import model
 
 UTC = dt.timezone.utc
@@ -126,6 +126,20 @@ def test_report_request_latency(spark, odd, valid):
     assert want and rows(positions.report_request_latency(spark, odd)) == ordered(want)
 
 
+def test_kept_rows_are_computed_before_their_first_use(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    rows_of = spark.range(50)
+    kept = keep(rows_of.mapInArrow(counted, rows_of.schema))
+    assert read.value == 50
+    assert kept.unionByName(kept).count() == 100 and read.value == 50
+
+
 def test_request_latency_computes_accepted_events_once(spark, odd, valid, monkeypatch):
     read, accepted = spark.sparkContext.accumulator(0), AuthInputs.accepted
 
